@@ -1,0 +1,24 @@
+"""Size-checked broadcast of dimension tables.
+
+Games of one season and players of one position are small next to the play
+tables, so joining them by broadcast avoids shuffling the facts. The size is
+proven before the hint is given: the rows are counted with a bounded scan
+(``limit(max_rows + 1)``). Beyond the bound the plain DataFrame is returned and
+Spark falls back to a shuffle join, which adaptive execution can still turn
+into a broadcast at run time and whose skewed partitions it can split.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimensions are projected to a few narrow columns before they are broadcast;
+# a million such rows stay well under a hundred megabytes per executor.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Return ``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
