@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstats.plans import catalog, leaderboards, players, teams
+from gridstats.session import job_dir
 from gridstats.sources.tables import read_tables
 
 DEFAULT_YEAR = 2018
@@ -174,6 +175,10 @@ def latest_week(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEA
 # Reference SQL of each job at its default parameters ------------------------
 
 _PLAYER_DEFAULTS = {"year": DEFAULT_YEAR, "season_type": DEFAULT_SEASON_TYPE, "week": 0}
+_LATEST_WEEK_SQL = (
+    f"(SELECT COALESCE(MAX(week), 0) FROM game WHERE season_year = {DEFAULT_YEAR} "
+    f"AND season_type = '{DEFAULT_SEASON_TYPE}')"
+)
 
 
 def _board_sql(stat: str, position: str) -> tuple[str, dict]:
@@ -198,6 +203,15 @@ REFERENCE_SQL: dict[str, tuple[str, dict]] = {
     "team_down_conversion": ("team_down_conversion", dict(_PLAYER_DEFAULTS)),
     "all_position_leaderboards": ("all_position_leaderboards",
                                   {**_PLAYER_DEFAULTS, "position": DEFAULT_POSITION}),
+    "missing_teams": ("missing_teams", {}),
+    "seed_missing_teams": ("seed_missing_teams", {}),
+    "rename_team_codes": ("rename_team_codes", {}),
+    "load_play_by_play": ("load_play_by_play", {}),
+    "refresh_weeks": ("refresh_weeks", {}),
+    "materialize_weekly_tables": ("materialize_weekly_tables", {}),
+    "dedupe_player_plays": ("dedupe_player_plays", {}),
+    "weekly_report": ("weekly_report", {**_PLAYER_DEFAULTS, "position": "RB", "week": _LATEST_WEEK_SQL}),
+    "nightly_report_job": ("weekly_report", {**_PLAYER_DEFAULTS, "position": "RB", "week": _LATEST_WEEK_SQL}),
     **{
         f"top_{stat}_{position.lower()}": _board_sql(stat, position)
         for stat in catalog.BOARDS
@@ -214,3 +228,97 @@ def reference_sql_for(name: str) -> str | None:
         return None
     template, params = REFERENCE_SQL[name]
     return reference_sql(template, **params)
+
+
+# Maintenance ----------------------------------------------------------------
+
+def missing_teams(spark: SparkSession, source_dir: str, *, candidates=None) -> DataFrame:
+    from gridstats.plans import maintenance
+
+    team = read_tables(spark, source_dir, ("team",)).team
+    cands = maintenance.candidate_frame(spark, candidates or maintenance.DEFAULT_TEAM_CANDIDATES)
+    return maintenance.missing_teams(team, cands)
+
+
+def seed_missing_teams(spark: SparkSession, source_dir: str, *, candidates=None,
+                       store_dir: str | None = None) -> DataFrame:
+    from gridstats.plans import maintenance
+
+    store = store_dir or job_dir(spark, "seed_missing_teams", source_dir)
+    team = read_tables(spark, source_dir, ("team",)).team
+    cands = maintenance.candidate_frame(spark, candidates or maintenance.DEFAULT_TEAM_CANDIDATES)
+    return maintenance.seed_missing_teams(spark, team, cands, f"{store}/team")
+
+
+def rename_team_codes(spark: SparkSession, source_dir: str, *, mapping=None,
+                      store_dir: str | None = None) -> DataFrame:
+    from gridstats.plans import maintenance
+
+    store = store_dir or job_dir(spark, "rename_team_codes", source_dir)
+    tables = read_tables(spark, source_dir, ("game", "play", "play_player"))
+    return maintenance.rename_team_codes(tables, mapping or maintenance.DEFAULT_CODE_MAP, store)
+
+
+def load_play_by_play(spark: SparkSession, source_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    from gridstats.plans import maintenance
+
+    store = store_dir or job_dir(spark, "load_play_by_play", source_dir)
+    return maintenance.load_play_by_play(spark, source_dir, store)
+
+
+def refresh_weeks(spark: SparkSession, source_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    from gridstats.plans import maintenance
+
+    store = store_dir or job_dir(spark, "refresh_weeks", source_dir)
+    delivery = read_tables(spark, source_dir, ("game", "play", "agg_play", "play_player"))
+    return maintenance.refresh_weeks(spark, delivery, store)
+
+
+def materialize_weekly_tables(spark: SparkSession, source_dir: str, *,
+                              store_dir: str | None = None) -> DataFrame:
+    from gridstats.plans import maintenance
+
+    store = store_dir or job_dir(spark, "materialize_weekly_tables", source_dir)
+    return maintenance.materialize_weekly_tables(read_tables(spark, source_dir), store)
+
+
+def dedupe_player_plays(spark: SparkSession, source_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    from gridstats.plans import maintenance
+
+    store = store_dir or job_dir(spark, "dedupe_player_plays", source_dir)
+    pp = read_tables(spark, source_dir, ("play_player",)).play_player
+    return maintenance.write_deduped_player_plays(pp, f"{store}/play_player")
+
+
+# Reports --------------------------------------------------------------------
+
+def weekly_report(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
+                  week: int | None = None, season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
+    """The weekly report; ``week`` defaults to the season's latest scheduled week."""
+    from gridstats.plans import reports
+
+    if week is None:
+        week = latest_week(spark, source_dir, year=year, season_type=season_type)
+    return reports.weekly_report(read_tables(spark, source_dir), year=year, week=week,
+                                 season_type=season_type)
+
+
+def weekly_report_html(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
+                       week: int | None = None, season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
+    from gridstats.plans import reports
+
+    return reports.report_html(weekly_report(spark, source_dir, year=year, week=week,
+                                             season_type=season_type))
+
+
+def nightly_report_job(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
+                       week: int | None = None, season_type: str = DEFAULT_SEASON_TYPE,
+                       store_dir: str | None = None) -> DataFrame:
+    from gridstats.plans import reports
+
+    if week is None:
+        week = latest_week(spark, source_dir, year=year, season_type=season_type)
+    store = store_dir or job_dir(spark, "nightly_report_job", source_dir)
+    delivery = read_tables(spark, source_dir)
+    return reports.nightly_report_job(spark, delivery, store, year=year, week=week,
+                                      season_type=season_type)
