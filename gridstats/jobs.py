@@ -172,6 +172,50 @@ def latest_week(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEA
     return int(row["week"]) if row and row["week"] is not None else 0
 
 
+# Data quality ------------------------------------------------------------------
+
+def orphan_player_plays(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gridstats.plans import quality
+
+    return quality.orphan_player_plays(read_tables(spark, source_dir))
+
+
+def plays_missing_counters(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gridstats.plans import quality
+
+    return quality.plays_missing_counters(read_tables(spark, source_dir))
+
+
+def namesake_players(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gridstats.plans import quality
+
+    return quality.namesake_players(read_tables(spark, source_dir, ("player",)).player)
+
+
+def unknown_possession_plays(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gridstats.plans import quality
+
+    return quality.unknown_possession_plays(read_tables(spark, source_dir))
+
+
+def counter_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gridstats.plans import quality
+
+    return quality.counter_consistency(read_tables(spark, source_dir))
+
+
+def late_arriving_plays(spark: SparkSession, source_dir: str, *, lag_hours: float = 24) -> DataFrame:
+    from gridstats.plans import quality
+
+    return quality.late_arriving_plays(read_tables(spark, source_dir), lag_hours=lag_hours)
+
+
+def validate_play_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gridstats.plans import quality
+
+    return quality.validate_play_keys(read_tables(spark, source_dir))
+
+
 # Reference SQL of each job at its default parameters ------------------------
 
 _PLAYER_DEFAULTS = {"year": DEFAULT_YEAR, "season_type": DEFAULT_SEASON_TYPE, "week": 0}
@@ -210,6 +254,13 @@ REFERENCE_SQL: dict[str, tuple[str, dict]] = {
     "refresh_weeks": ("refresh_weeks", {}),
     "materialize_weekly_tables": ("materialize_weekly_tables", {}),
     "dedupe_player_plays": ("dedupe_player_plays", {}),
+    "orphan_player_plays": ("orphan_player_plays", {}),
+    "plays_missing_counters": ("plays_missing_counters", {}),
+    "namesake_players": ("namesake_players", {}),
+    "unknown_possession_plays": ("unknown_possession_plays", {}),
+    "counter_consistency": ("counter_consistency", {}),
+    "late_arriving_plays": ("late_arriving_plays", {"lag_hours": 24}),
+    "validate_play_keys": ("validate_play_keys", {}),
     "weekly_report": ("weekly_report", {**_PLAYER_DEFAULTS, "position": "RB", "week": _LATEST_WEEK_SQL}),
     "nightly_report_job": ("weekly_report", {**_PLAYER_DEFAULTS, "position": "RB", "week": _LATEST_WEEK_SQL}),
     **{

@@ -21,3 +21,13 @@ def test_job_matches_reference_sql(spark, sf_mid, name):
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
     assert_matches_sql(df, jobs.reference_sql_for(name), odd_dir)
+
+
+QUALITY = ["orphan_player_plays", "plays_missing_counters", "namesake_players", "unknown_possession_plays",
+           "counter_consistency", "late_arriving_plays", "validate_play_keys"]
+
+
+@pytest.mark.parametrize("name", QUALITY)
+def test_quality_checks_match_reference_sql_on_odd_rows(spark, odd_dir, name):
+    df = getattr(jobs, name)(spark, odd_dir)
+    assert_matches_sql(df, jobs.reference_sql_for(name), odd_dir)
