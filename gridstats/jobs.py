@@ -216,6 +216,49 @@ def validate_play_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.validate_play_keys(read_tables(spark, source_dir))
 
 
+# Usage boards -------------------------------------------------------------------
+
+def fantasy_points_week(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR, week: int = 0,
+                        season_type: str = DEFAULT_SEASON_TYPE, weights=None) -> DataFrame:
+    from gridstats.plans import usage
+
+    return usage.fantasy_points_week(read_tables(spark, source_dir), year=year, week=week,
+                                     season_type=season_type,
+                                     weights=weights or usage.DEFAULT_FANTASY_WEIGHTS)
+
+
+def situational_usage(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
+                      position: str = DEFAULT_POSITION, week: int = 0,
+                      season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
+    from gridstats.plans import usage
+
+    return usage.situational_usage(read_tables(spark, source_dir), year=year, position=position, week=week,
+                                   season_type=season_type)
+
+
+def target_share(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR, week: int = 0,
+                 season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
+    from gridstats.plans import usage
+
+    return usage.target_share(read_tables(spark, source_dir), year=year, week=week, season_type=season_type)
+
+
+def snap_share(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR, week: int = 0,
+               season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
+    from gridstats.plans import usage
+
+    return usage.snap_share(read_tables(spark, source_dir), year=year, week=week, season_type=season_type)
+
+
+def weekly_change_leaders(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
+                          position: str = DEFAULT_POSITION,
+                          season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
+    from gridstats.plans import usage
+
+    return usage.weekly_change_leaders(read_tables(spark, source_dir), year=year, position=position,
+                                       season_type=season_type)
+
+
 # Reference SQL of each job at its default parameters ------------------------
 
 _PLAYER_DEFAULTS = {"year": DEFAULT_YEAR, "season_type": DEFAULT_SEASON_TYPE, "week": 0}
@@ -261,6 +304,11 @@ REFERENCE_SQL: dict[str, tuple[str, dict]] = {
     "counter_consistency": ("counter_consistency", {}),
     "late_arriving_plays": ("late_arriving_plays", {"lag_hours": 24}),
     "validate_play_keys": ("validate_play_keys", {}),
+    "fantasy_points_week": ("fantasy_points_week", {**_PLAYER_DEFAULTS, "position": "*"}),
+    "situational_usage": ("situational_usage", {**_PLAYER_DEFAULTS, "position": DEFAULT_POSITION}),
+    "target_share": ("target_share", {**_PLAYER_DEFAULTS, "position": "*"}),
+    "snap_share": ("snap_share", {**_PLAYER_DEFAULTS, "position": "*"}),
+    "weekly_change_leaders": ("weekly_change_leaders", {**_PLAYER_DEFAULTS, "position": DEFAULT_POSITION}),
     "weekly_report": ("weekly_report", {**_PLAYER_DEFAULTS, "position": "RB", "week": _LATEST_WEEK_SQL}),
     "nightly_report_job": ("weekly_report", {**_PLAYER_DEFAULTS, "position": "RB", "week": _LATEST_WEEK_SQL}),
     **{

@@ -1,0 +1,31 @@
+-- Share of the team's scrimmage snaps (plays with a down) on which each player was credited.
+WITH rows AS ({player_usage_rows}),
+mine AS (
+  SELECT DISTINCT full_name, team, year, week, gsis_id, play_id, down FROM rows WHERE down IS NOT NULL
+),
+player_snaps AS (
+  SELECT full_name, team, year, week, COUNT(*) AS snaps,
+         COUNT(*) FILTER (WHERE down = 1) AS d1, COUNT(*) FILTER (WHERE down = 2) AS d2,
+         COUNT(*) FILTER (WHERE down = 3) AS d3, COUNT(*) FILTER (WHERE down = 4) AS d4
+  FROM mine GROUP BY full_name, team, year, week
+),
+team_snaps AS (
+  SELECT p.pos_team AS team, g.season_year AS year, g.week, COUNT(*) AS team_snaps,
+         COUNT(*) FILTER (WHERE p.down = 1) AS t1, COUNT(*) FILTER (WHERE p.down = 2) AS t2,
+         COUNT(*) FILTER (WHERE p.down = 3) AS t3, COUNT(*) FILTER (WHERE p.down = 4) AS t4
+  FROM play p
+  JOIN agg_play ap ON p.gsis_id = ap.gsis_id AND p.drive_id = ap.drive_id AND p.play_id = ap.play_id
+  JOIN game g ON g.gsis_id = p.gsis_id
+  WHERE p.pos_team <> 'UNK' AND p.down IS NOT NULL
+    AND g.season_year = {year} AND g.season_type = '{season_type}' AND ({week} <= 0 OR g.week = {week})
+  GROUP BY ALL
+)
+SELECT s.full_name, s.team, s.year, s.week, CAST(s.snaps AS BIGINT) AS snaps,
+       CAST(COALESCE(t.team_snaps, 0) AS BIGINT) AS team_snaps,
+       CAST(s.snaps AS DOUBLE) / NULLIF(t.team_snaps, 0) AS snap_share,
+       CAST(s.d1 AS DOUBLE) / NULLIF(t.t1, 0) AS down1_share,
+       CAST(s.d2 AS DOUBLE) / NULLIF(t.t2, 0) AS down2_share,
+       CAST(s.d3 AS DOUBLE) / NULLIF(t.t3, 0) AS down3_share,
+       CAST(s.d4 AS DOUBLE) / NULLIF(t.t4, 0) AS down4_share
+FROM player_snaps s
+LEFT JOIN team_snaps t ON t.team = s.team AND t.year = s.year AND t.week = s.week
