@@ -259,6 +259,82 @@ def weekly_change_leaders(spark: SparkSession, source_dir: str, *, year: int = D
                                        season_type=season_type)
 
 
+# League tables -------------------------------------------------------------------
+
+def season_standings(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
+                     season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
+    from gridstats.plans import league
+
+    return league.season_standings(read_tables(spark, source_dir, ("game",)).game, year=year,
+                                   season_type=season_type)
+
+
+def game_box_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gridstats.plans import league
+
+    return league.game_box_score(read_tables(spark, source_dir))
+
+
+def team_strength_ratings(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
+                          season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
+    from gridstats.plans import league
+
+    return league.team_strength_ratings(read_tables(spark, source_dir, ("game",)).game, year=year,
+                                        season_type=season_type)
+
+
+def opponent_adjusted_offense(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
+                              season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
+    from gridstats.plans import league
+
+    return league.opponent_adjusted_offense(read_tables(spark, source_dir), year=year,
+                                            season_type=season_type)
+
+
+# Change feeds --------------------------------------------------------------------
+
+def apply_roster_changes(spark: SparkSession, source_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    from gridstats.plans import roster
+
+    store = store_dir or job_dir(spark, "apply_roster_changes", source_dir)
+    tables = read_tables(spark, source_dir, ("player", "roster_change"))
+    return roster.store_roster_changes(spark, tables.player, tables.roster_change, f"{store}/player")
+
+
+def player_roster_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gridstats.plans import roster
+
+    tables = read_tables(spark, source_dir, ("player", "roster_change"))
+    return roster.player_roster_history(tables.player, tables.roster_change)
+
+
+def upsert_game_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gridstats.plans import roster
+
+    tables = read_tables(spark, source_dir, ("game", "game_feed"))
+    return roster.upsert_game_state(tables.game, tables.game_feed)
+
+
+# Sketches and text ------------------------------------------------------------------
+
+def approx_distinct_players_per_team(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gridstats.plans import approx
+
+    return approx.approx_distinct_players_per_team(read_tables(spark, source_dir))
+
+
+def approx_carry_yards_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gridstats.plans import approx
+
+    return approx.approx_carry_yards_quantiles(read_tables(spark, source_dir))
+
+
+def description_play_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gridstats.plans import descriptions
+
+    return descriptions.description_play_facts(read_tables(spark, source_dir, ("play",)).play)
+
+
 # Reference SQL of each job at its default parameters ------------------------
 
 _PLAYER_DEFAULTS = {"year": DEFAULT_YEAR, "season_type": DEFAULT_SEASON_TYPE, "week": 0}
@@ -309,6 +385,12 @@ REFERENCE_SQL: dict[str, tuple[str, dict]] = {
     "target_share": ("target_share", {**_PLAYER_DEFAULTS, "position": "*"}),
     "snap_share": ("snap_share", {**_PLAYER_DEFAULTS, "position": "*"}),
     "weekly_change_leaders": ("weekly_change_leaders", {**_PLAYER_DEFAULTS, "position": DEFAULT_POSITION}),
+    "season_standings": ("season_standings", dict(_PLAYER_DEFAULTS)),
+    "game_box_score": ("game_box_score", {}),
+    "apply_roster_changes": ("apply_roster_changes", {}),
+    "player_roster_history": ("player_roster_history", {}),
+    "upsert_game_state": ("upsert_game_state", {}),
+    "description_play_facts": ("description_play_facts", {}),
     "weekly_report": ("weekly_report", {**_PLAYER_DEFAULTS, "position": "RB", "week": _LATEST_WEEK_SQL}),
     "nightly_report_job": ("weekly_report", {**_PLAYER_DEFAULTS, "position": "RB", "week": _LATEST_WEEK_SQL}),
     **{

@@ -31,3 +31,13 @@ QUALITY = ["orphan_player_plays", "plays_missing_counters", "namesake_players",
 def test_quality_checks_match_reference_sql_on_odd_rows(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
     assert_matches_sql(df, jobs.reference_sql_for(name), odd_dir)
+
+
+FEEDS = ["apply_roster_changes", "player_roster_history", "upsert_game_state", "game_box_score",
+         "season_standings", "description_play_facts"]
+
+
+@pytest.mark.parametrize("name", FEEDS)
+def test_feed_merges_match_reference_sql_on_odd_rows(spark, odd_dir, name):
+    df = getattr(jobs, name)(spark, odd_dir)
+    assert_matches_sql(df, jobs.reference_sql_for(name), odd_dir)
