@@ -335,6 +335,18 @@ def description_play_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     return descriptions.description_play_facts(read_tables(spark, source_dir, ("play",)).play)
 
 
+# Models --------------------------------------------------------------------------
+
+def first_down_model(spark: SparkSession, source_dir: str, *, test_year: int = 2023,
+                     model_dir: str | None = None) -> DataFrame:
+    """Train on seasons before ``test_year`` and score its plays; the model and metrics are saved."""
+    from gridstats.plans import models
+
+    target = model_dir or job_dir(spark, "first_down_model", source_dir)
+    return models.first_down_model(read_tables(spark, source_dir, ("play", "game")), test_year=test_year,
+                                   model_dir=target)
+
+
 # Reference SQL of each job at its default parameters ------------------------
 
 _PLAYER_DEFAULTS = {"year": DEFAULT_YEAR, "season_type": DEFAULT_SEASON_TYPE, "week": 0}
