@@ -347,6 +347,36 @@ def first_down_model(spark: SparkSession, source_dir: str, *, test_year: int = 2
                                    model_dir=target)
 
 
+# Streams -------------------------------------------------------------------------
+
+def live_scoreboard_stream(spark: SparkSession, source_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Run the scoreboard stream over the delivered feed until caught up; return the scoreboard."""
+    from gridstats.streaming import scoreboard
+
+    store = store_dir or job_dir(spark, "live_scoreboard_stream", source_dir)
+    game = read_tables(spark, source_dir, ("game",)).game
+    scoreboard.run_live_scoreboard(spark, game, source_dir, store).awaitTermination()
+    return scoreboard.read_scoreboard(spark, store)
+
+
+def live_team_week_stream(spark: SparkSession, source_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    from gridstats.streaming import weekly
+
+    store = store_dir or job_dir(spark, "live_team_week_stream", source_dir)
+    tables = read_tables(spark, source_dir, ("agg_play", "game"))
+    weekly.run_live_team_week(spark, tables.agg_play, tables.game, source_dir, store).awaitTermination()
+    return weekly.read_team_week(spark, store)
+
+
+def live_player_week_stream(spark: SparkSession, source_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    from gridstats.streaming import weekly
+
+    store = store_dir or job_dir(spark, "live_player_week_stream", source_dir)
+    tables = read_tables(spark, source_dir, ("play", "game", "player"))
+    weekly.run_live_player_week(spark, tables.play, tables.game, tables.player, source_dir, store).awaitTermination()
+    return weekly.read_player_week(spark, store)
+
+
 # Reference SQL of each job at its default parameters ------------------------
 
 _PLAYER_DEFAULTS = {"year": DEFAULT_YEAR, "season_type": DEFAULT_SEASON_TYPE, "week": 0}
@@ -403,6 +433,9 @@ REFERENCE_SQL: dict[str, tuple[str, dict]] = {
     "player_roster_history": ("player_roster_history", {}),
     "upsert_game_state": ("upsert_game_state", {}),
     "description_play_facts": ("description_play_facts", {}),
+    "live_scoreboard_stream": ("live_scoreboard_stream", {}),
+    "live_team_week_stream": ("live_team_week_stream", {}),
+    "live_player_week_stream": ("live_player_week_stream", {}),
     "weekly_report": ("weekly_report", {**_PLAYER_DEFAULTS, "position": "RB", "week": _LATEST_WEEK_SQL}),
     "nightly_report_job": ("weekly_report", {**_PLAYER_DEFAULTS, "position": "RB", "week": _LATEST_WEEK_SQL}),
     **{
