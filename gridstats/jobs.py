@@ -16,6 +16,9 @@ from gridstats.plans import catalog, leaderboards, players, teams
 from gridstats.session import job_dir
 from gridstats.sources.tables import read_tables
 
+PLAYER_INPUTS = ("game", "play", "agg_play", "play_player", "player")
+TEAM_INPUTS = ("game", "play", "agg_play")
+
 DEFAULT_YEAR = 2018
 DEFAULT_SEASON_TYPE = "Regular"
 DEFAULT_POSITION = "RB"
@@ -26,38 +29,38 @@ DEFAULT_POSITION = "RB"
 def player_plays(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
                  season_type: str = DEFAULT_SEASON_TYPE, position: str = DEFAULT_POSITION,
                  week: int = 0) -> DataFrame:
-    return players.player_plays(read_tables(spark, source_dir), year=year, season_type=season_type,
+    return players.player_plays(read_tables(spark, source_dir, PLAYER_INPUTS), year=year, season_type=season_type,
                                 position=position, week=week)
 
 
 def player_week_totals(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
                        position: str = DEFAULT_POSITION, week: int = 0,
                        season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
-    return players.player_week_totals(read_tables(spark, source_dir), year=year, position=position,
+    return players.player_week_totals(read_tables(spark, source_dir, PLAYER_INPUTS), year=year, position=position,
                                       week=week, season_type=season_type)
 
 
 def player_week_all_weeks(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
                           position: str = "WR", season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
-    return players.player_week_totals(read_tables(spark, source_dir), year=year, position=position,
+    return players.player_week_totals(read_tables(spark, source_dir, PLAYER_INPUTS), year=year, position=position,
                                       week=0, season_type=season_type)
 
 
 def player_season_totals(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
                          position: str = DEFAULT_POSITION,
                          season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
-    return players.player_season_totals(read_tables(spark, source_dir), year=year, position=position,
+    return players.player_season_totals(read_tables(spark, source_dir, PLAYER_INPUTS), year=year, position=position,
                                         season_type=season_type)
 
 
 def player_game_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return players.player_game_totals(read_tables(spark, source_dir))
+    return players.player_game_totals(read_tables(spark, source_dir, PLAYER_INPUTS))
 
 
 def depth_of_reception(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
                        position: str = "WR", week: int = 0,
                        season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
-    return players.depth_of_reception(read_tables(spark, source_dir), year=year, position=position,
+    return players.depth_of_reception(read_tables(spark, source_dir, PLAYER_INPUTS), year=year, position=position,
                                       week=week, season_type=season_type)
 
 
@@ -65,42 +68,42 @@ def depth_of_reception(spark: SparkSession, source_dir: str, *, year: int = DEFA
 
 def team_plays(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
                season_type: str = DEFAULT_SEASON_TYPE, week: int = 0) -> DataFrame:
-    return teams.team_plays(read_tables(spark, source_dir), year=year, season_type=season_type,
+    return teams.team_plays(read_tables(spark, source_dir, TEAM_INPUTS), year=year, season_type=season_type,
                             week=week).drop("season_type")
 
 
 def team_week_totals(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
                      week: int = 0, season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
-    return teams.team_week_totals(read_tables(spark, source_dir), year=year, week=week,
+    return teams.team_week_totals(read_tables(spark, source_dir, TEAM_INPUTS), year=year, week=week,
                                   season_type=season_type)
 
 
 def team_offense_ranking(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
                          week: int = 0, season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
-    return teams.team_offense_ranking(read_tables(spark, source_dir), year=year, week=week,
+    return teams.team_offense_ranking(read_tables(spark, source_dir, TEAM_INPUTS), year=year, week=week,
                                       season_type=season_type)
 
 
 def team_offense_all_weeks(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
                            season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
-    return teams.team_offense_ranking(read_tables(spark, source_dir), year=year, week=0,
+    return teams.team_offense_ranking(read_tables(spark, source_dir, TEAM_INPUTS), year=year, week=0,
                                       season_type=season_type)
 
 
 def team_season_totals(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
                        season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
-    return teams.team_season_totals(read_tables(spark, source_dir), year=year, season_type=season_type)
+    return teams.team_season_totals(read_tables(spark, source_dir, TEAM_INPUTS), year=year, season_type=season_type)
 
 
 def team_defense_allowed(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
                          week: int = 0, season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
-    return teams.team_defense_allowed(read_tables(spark, source_dir), year=year, week=week,
+    return teams.team_defense_allowed(read_tables(spark, source_dir, TEAM_INPUTS), year=year, week=week,
                                       season_type=season_type)
 
 
 def team_down_conversion(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
                          week: int = 0, season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
-    return teams.team_down_conversion(read_tables(spark, source_dir), year=year, week=week,
+    return teams.team_down_conversion(read_tables(spark, source_dir, TEAM_INPUTS), year=year, week=week,
                                       season_type=season_type)
 
 
@@ -110,7 +113,7 @@ def leaderboard(spark: SparkSession, source_dir: str, *, stat: str, position: st
                 year: int = DEFAULT_YEAR, week: int = 0,
                 season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
     """Top 30 player-weeks of ``position`` by ``stat`` (see :mod:`gridstats.plans.catalog`)."""
-    return leaderboards.weekly_stat(read_tables(spark, source_dir), year=year, week=week,
+    return leaderboards.weekly_stat(read_tables(spark, source_dir, PLAYER_INPUTS), year=year, week=week,
                                     position=position, stat=stat, season_type=season_type)
 
 
@@ -158,7 +161,7 @@ top_receiving_yac_yds_wr = _board("receiving_yac_yds", "WR")
 def all_position_leaderboards(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
                               week: int = 0, position: str = DEFAULT_POSITION,
                               season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
-    return leaderboards.all_leaderboards(read_tables(spark, source_dir), year=year, week=week,
+    return leaderboards.all_leaderboards(read_tables(spark, source_dir, PLAYER_INPUTS), year=year, week=week,
                                          position=position, season_type=season_type)
 
 
@@ -177,13 +180,13 @@ def latest_week(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEA
 def orphan_player_plays(spark: SparkSession, source_dir: str) -> DataFrame:
     from gridstats.plans import quality
 
-    return quality.orphan_player_plays(read_tables(spark, source_dir))
+    return quality.orphan_player_plays(read_tables(spark, source_dir, ("play_player", "play", "game", "player")))
 
 
 def plays_missing_counters(spark: SparkSession, source_dir: str) -> DataFrame:
     from gridstats.plans import quality
 
-    return quality.plays_missing_counters(read_tables(spark, source_dir))
+    return quality.plays_missing_counters(read_tables(spark, source_dir, TEAM_INPUTS))
 
 
 def namesake_players(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -195,19 +198,19 @@ def namesake_players(spark: SparkSession, source_dir: str) -> DataFrame:
 def unknown_possession_plays(spark: SparkSession, source_dir: str) -> DataFrame:
     from gridstats.plans import quality
 
-    return quality.unknown_possession_plays(read_tables(spark, source_dir))
+    return quality.unknown_possession_plays(read_tables(spark, source_dir, ("play", "game")))
 
 
 def counter_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     from gridstats.plans import quality
 
-    return quality.counter_consistency(read_tables(spark, source_dir))
+    return quality.counter_consistency(read_tables(spark, source_dir, ("play_player", "agg_play")))
 
 
 def late_arriving_plays(spark: SparkSession, source_dir: str, *, lag_hours: float = 24) -> DataFrame:
     from gridstats.plans import quality
 
-    return quality.late_arriving_plays(read_tables(spark, source_dir), lag_hours=lag_hours)
+    return quality.late_arriving_plays(read_tables(spark, source_dir, ("play", "game")), lag_hours=lag_hours)
 
 
 def validate_play_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -222,7 +225,7 @@ def fantasy_points_week(spark: SparkSession, source_dir: str, *, year: int = DEF
                         season_type: str = DEFAULT_SEASON_TYPE, weights=None) -> DataFrame:
     from gridstats.plans import usage
 
-    return usage.fantasy_points_week(read_tables(spark, source_dir), year=year, week=week,
+    return usage.fantasy_points_week(read_tables(spark, source_dir, PLAYER_INPUTS), year=year, week=week,
                                      season_type=season_type,
                                      weights=weights or usage.DEFAULT_FANTASY_WEIGHTS)
 
@@ -232,7 +235,7 @@ def situational_usage(spark: SparkSession, source_dir: str, *, year: int = DEFAU
                       season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
     from gridstats.plans import usage
 
-    return usage.situational_usage(read_tables(spark, source_dir), year=year, position=position, week=week,
+    return usage.situational_usage(read_tables(spark, source_dir, PLAYER_INPUTS), year=year, position=position, week=week,
                                    season_type=season_type)
 
 
@@ -240,14 +243,14 @@ def target_share(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YE
                  season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
     from gridstats.plans import usage
 
-    return usage.target_share(read_tables(spark, source_dir), year=year, week=week, season_type=season_type)
+    return usage.target_share(read_tables(spark, source_dir, PLAYER_INPUTS), year=year, week=week, season_type=season_type)
 
 
 def snap_share(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR, week: int = 0,
                season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
     from gridstats.plans import usage
 
-    return usage.snap_share(read_tables(spark, source_dir), year=year, week=week, season_type=season_type)
+    return usage.snap_share(read_tables(spark, source_dir, PLAYER_INPUTS), year=year, week=week, season_type=season_type)
 
 
 def weekly_change_leaders(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
@@ -255,7 +258,7 @@ def weekly_change_leaders(spark: SparkSession, source_dir: str, *, year: int = D
                           season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
     from gridstats.plans import usage
 
-    return usage.weekly_change_leaders(read_tables(spark, source_dir), year=year, position=position,
+    return usage.weekly_change_leaders(read_tables(spark, source_dir, PLAYER_INPUTS), year=year, position=position,
                                        season_type=season_type)
 
 
@@ -272,7 +275,7 @@ def season_standings(spark: SparkSession, source_dir: str, *, year: int = DEFAUL
 def game_box_score(spark: SparkSession, source_dir: str) -> DataFrame:
     from gridstats.plans import league
 
-    return league.game_box_score(read_tables(spark, source_dir))
+    return league.game_box_score(read_tables(spark, source_dir, TEAM_INPUTS))
 
 
 def team_strength_ratings(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
@@ -287,7 +290,7 @@ def opponent_adjusted_offense(spark: SparkSession, source_dir: str, *, year: int
                               season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
     from gridstats.plans import league
 
-    return league.opponent_adjusted_offense(read_tables(spark, source_dir), year=year,
+    return league.opponent_adjusted_offense(read_tables(spark, source_dir, TEAM_INPUTS), year=year,
                                             season_type=season_type)
 
 
@@ -320,13 +323,13 @@ def upsert_game_state(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_distinct_players_per_team(spark: SparkSession, source_dir: str) -> DataFrame:
     from gridstats.plans import approx
 
-    return approx.approx_distinct_players_per_team(read_tables(spark, source_dir))
+    return approx.approx_distinct_players_per_team(read_tables(spark, source_dir, ("play_player", "game")))
 
 
 def approx_carry_yards_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     from gridstats.plans import approx
 
-    return approx.approx_carry_yards_quantiles(read_tables(spark, source_dir))
+    return approx.approx_carry_yards_quantiles(read_tables(spark, source_dir, ("play_player", "player", "game")))
 
 
 def description_play_facts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -505,7 +508,7 @@ def materialize_weekly_tables(spark: SparkSession, source_dir: str, *,
     from gridstats.plans import maintenance
 
     store = store_dir or job_dir(spark, "materialize_weekly_tables", source_dir)
-    return maintenance.materialize_weekly_tables(read_tables(spark, source_dir), store)
+    return maintenance.materialize_weekly_tables(read_tables(spark, source_dir, PLAYER_INPUTS), store)
 
 
 def dedupe_player_plays(spark: SparkSession, source_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -525,7 +528,7 @@ def weekly_report(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_Y
 
     if week is None:
         week = latest_week(spark, source_dir, year=year, season_type=season_type)
-    return reports.weekly_report(read_tables(spark, source_dir), year=year, week=week,
+    return reports.weekly_report(read_tables(spark, source_dir, PLAYER_INPUTS), year=year, week=week,
                                  season_type=season_type)
 
 

@@ -99,12 +99,14 @@ CHECKED_COUNTERS = ("rushing_att", "rushing_yds", "receiving_yds", "receiving_ta
 def counter_consistency(tables: PlayTables) -> DataFrame:
     """Plays whose play-level counters disagree with the sum over their players.
 
-    Player rows are de-duplicated (exact repeats once) and summed per play
-    with partial aggregation; one row per (play, counter) that differs, or
-    whose play value is NULL.
+    Player rows are de-duplicated (exact repeats once) and summed per play;
+    one row per (play, counter) that differs, or whose play value is NULL.
+    Player rows are hash-partitioned once on the play key: the de-duplication,
+    the per-play sums and the join to ``agg_play`` all reuse that partitioning.
     """
     pp, agg_play = tables.require("play_player", "agg_play")
-    sums = pp.dropDuplicates().groupBy("gsis_id", "play_id").agg(
+    keyed = pp.repartition("gsis_id", "play_id")
+    sums = keyed.dropDuplicates().groupBy("gsis_id", "play_id").agg(
         *[F.sum(c).alias(f"_sum_{c}") for c in CHECKED_COUNTERS]
     )
     joined = agg_play.select("gsis_id", "play_id", *CHECKED_COUNTERS).join(

@@ -1,8 +1,10 @@
 """Live scoreboard from the score feed.
 
-Exact repeats are dropped by ``event_id`` within a watermark on arrival time
-(copies share their arrival time, so state for an event can be released once
-the stream has moved on). Per game, a streaming aggregate keeps the newest
+Exact repeats are dropped by ``event_id``. By default this keeps every seen
+id in the de-duplication state, so no event is ever dropped whatever order
+the files arrive in; when a feed is known to arrive in ``received_at`` order,
+``repeat_window`` bounds that state with a watermark on arrival time (copies
+share their arrival time). Per game, a streaming aggregate keeps the newest
 event by (updated_at, event_id), so a late, older event never overwrites a
 newer one, and counts distinct events. Each micro-batch upserts the changed
 games, joined to the schedule, into the stored scoreboard.
@@ -20,11 +22,13 @@ from gridstats.streaming.sources import read_stream
 SCOREBOARD_COLUMNS = (
     "gsis_id", "home_team", "away_team", "home_score", "away_score", "quarter", "finished", "updated_at", "events",
 )
-REPEAT_WINDOW = "2 days"
 
 
-def scoreboard_updates(feed: DataFrame) -> DataFrame:
-    deduped = feed.withWatermark("received_at", REPEAT_WINDOW).dropDuplicatesWithinWatermark(["event_id"])
+def scoreboard_updates(feed: DataFrame, repeat_window: str | None = None) -> DataFrame:
+    if repeat_window:
+        deduped = feed.withWatermark("received_at", repeat_window).dropDuplicatesWithinWatermark(["event_id"])
+    else:
+        deduped = feed.dropDuplicates(["event_id"])
     return deduped.groupBy("gsis_id").agg(
         F.max(F.struct("updated_at", "event_id", "home_score", "away_score", "quarter", "finished")).alias("e"),
         F.count(F.lit(1)).alias("events"),
@@ -33,7 +37,7 @@ def scoreboard_updates(feed: DataFrame) -> DataFrame:
 
 def run_live_scoreboard(
     spark: SparkSession, game: DataFrame, feed_dir: str, store_dir: str, *, file_glob: str | None = None,
-    available_now: bool = True,
+    max_files_per_trigger: int | None = None, available_now: bool = True, repeat_window: str | None = None,
 ):
     """Start (or resume) the scoreboard stream; returns the streaming query."""
     path = f"{store_dir}/scoreboard"
@@ -47,7 +51,9 @@ def run_live_scoreboard(
         )
         upsert_partitions(rows, path, ["gsis_id"], "bucket")
 
-    updates = scoreboard_updates(read_stream(spark, feed_dir, "game_feed", file_glob=file_glob))
+    updates = scoreboard_updates(read_stream(spark, feed_dir, "game_feed", file_glob=file_glob,
+                                             max_files_per_trigger=max_files_per_trigger),
+                                 repeat_window=repeat_window)
     writer = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", f"{store_dir}/_checkpoints/scoreboard"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

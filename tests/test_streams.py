@@ -20,3 +20,32 @@ def test_stream_result_matches_sql_and_restart_is_a_no_op(spark, odd_dir, name):
     before = sorted(first.collect())
     again = getattr(jobs, name)(spark, odd_dir, store_dir=store)
     assert sorted(again.collect()) == before
+
+
+
+def _deliver(table, landing: str, parts: range, size: int) -> None:
+    """Write slices of an Arrow ``table`` (in arrival order) as separate delivery files."""
+    import pyarrow.parquet as pq
+
+    for i in parts:
+        pq.write_table(table.slice(i * size, size), f"{landing}/delivery-{i:03d}.parquet")
+
+
+def test_scoreboard_over_many_batches_with_a_restart(spark, odd_dir):
+    from gridstats.sources.tables import read_tables
+    from gridstats.streaming import scoreboard
+
+    feed = read_tables(spark, odd_dir, ("game_feed",)).game_feed.toArrow()
+    game = read_tables(spark, odd_dir, ("game",)).game
+    landing = tempfile.mkdtemp(prefix="gridstats-landing-")
+    store = tempfile.mkdtemp(prefix="gridstats-stream-")
+    size = -(-feed.num_rows // 6)
+    _deliver(feed, landing, range(0, 3), size)
+    scoreboard.run_live_scoreboard(spark, game, landing, store, file_glob="*.parquet",
+                                   max_files_per_trigger=1).awaitTermination()
+    # The rest arrives later; the restarted stream resumes from its checkpoint.
+    _deliver(feed, landing, range(3, 6), size)
+    scoreboard.run_live_scoreboard(spark, game, landing, store, file_glob="*.parquet",
+                                   max_files_per_trigger=1).awaitTermination()
+    result = scoreboard.read_scoreboard(spark, store)
+    assert_matches_sql(result, jobs.reference_sql_for("live_scoreboard_stream"), odd_dir)
