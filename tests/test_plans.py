@@ -76,3 +76,25 @@ def test_results_do_not_depend_on_input_partitioning(spark, sf_mid):
         agg_play=tables.agg_play.repartition(7, "play_id"),
     )
     assert sorted(players.player_week_totals(shuffled, year=2018, position="WR").collect()) == base
+
+
+def test_rollups_over_the_store_prune_week_partitions(spark, sf_mid):
+    import tempfile
+
+    from gridstats.plans import players
+    from gridstats.sources.tables import read_store
+
+    store = tempfile.mkdtemp(prefix="gridstats-store-")
+    jobs.load_play_by_play(spark, sf_mid, store_dir=store).collect()
+    stored = read_store(spark, store)
+    df = players.player_week_totals(stored, year=2018, position="RB", week=3)
+    plan = plan_text(df)
+    assert "PartitionFilters: [isnotnull(season_year" in plan
+    assert "(week#" in plan and "= 3)" in plan
+    raw = players.player_week_totals(read_tables(spark, sf_mid), year=2018, position="RB", week=3)
+    # The store keeps one copy of repeated player rows, so compare on the de-duplicated input.
+    deduped = read_tables(spark, sf_mid)
+    deduped = deduped.with_tables(play_player=deduped.play_player.dropDuplicates())
+    expected = sorted(players.player_week_totals(deduped, year=2018, position="RB", week=3).collect())
+    assert sorted(df.collect()) == expected
+    assert raw.count() == len(expected)
