@@ -19,28 +19,41 @@ def latest_roster_change(roster_change: DataFrame) -> DataFrame:
     )
 
 
-def apply_roster_changes(player: DataFrame, roster_change: DataFrame) -> DataFrame:
-    """Player rows with team, position and status from their latest change.
+def _merge_latest(players: DataFrame, latest: DataFrame) -> DataFrame:
+    """All player columns with team, position and status taken from the latest change.
 
-    A change with a NULL team keeps the player's team. Players without
-    changes are unchanged; changes of unknown players are ignored.
+    A change with a NULL team keeps the player's team; players without a
+    change keep every value. ``changed_at`` of the applied change is added.
     """
-    latest = latest_roster_change(roster_change)
-    merged = player.join(latest, "player_id", "left")
+    merged = players.join(latest, "player_id", "left")
     has = F.col("c").isNotNull()
+    updated = {
+        "team": F.when(has, F.coalesce(F.col("c.team"), F.col("team"))).otherwise(F.col("team")),
+        "position": F.when(has, F.col("c.position")).otherwise(F.col("position")),
+        "status": F.when(has, F.col("c.status")).otherwise(F.col("status")),
+    }
     return merged.select(
-        "player_id", "full_name",
-        F.when(has, F.coalesce(F.col("c.team"), F.col("team"))).otherwise(F.col("team")).alias("team"),
-        F.when(has, F.col("c.position")).otherwise(F.col("position")).alias("position"),
-        F.when(has, F.col("c.status")).otherwise(F.col("status")).alias("status"),
+        *[updated[c].alias(c) if c in updated else F.col(c) for c in players.columns],
         F.col("c.changed_at").alias("changed_at"),
     )
 
 
+MERGED_COLUMNS = ("player_id", "full_name", "team", "position", "status", "changed_at")
+
+
+def apply_roster_changes(player: DataFrame, roster_change: DataFrame) -> DataFrame:
+    """Player rows with team, position and status from their latest change.
+
+    A change with a NULL team keeps the player's team. Players without
+    changes are unchanged; changes of unknown players are ignored.
+    """
+    return _merge_latest(player, latest_roster_change(roster_change)).select(*MERGED_COLUMNS)
+
+
 def store_roster_changes(spark: SparkSession, player: DataFrame, roster_change: DataFrame, path: str) -> DataFrame:
     """Merge into the stored player table at ``path`` (seeded from ``player`` on first use).
 
-    The merged result is materialized with ``checkpoint`` before it
+    The merged table is materialized with ``checkpoint`` before it
     overwrites the table it was read from; applying the same changes again
     reproduces the same rows.
     """
@@ -50,20 +63,10 @@ def store_roster_changes(spark: SparkSession, player: DataFrame, roster_change:
     if stored is None:
         player.write.mode("overwrite").parquet(path)
         stored = spark.read.parquet(path)
-    base = stored.select(*player.columns) if set(player.columns) <= set(stored.columns) else stored
-    latest = latest_roster_change(roster_change)
-    merged = base.join(latest, "player_id", "left").select(
-        *[
-            F.when(F.col("c").isNotNull(), F.coalesce(F.col("c.team"), F.col("team"))).otherwise(F.col("team")).alias(c)
-            if c == "team" else
-            F.when(F.col("c").isNotNull(), F.col(f"c.{c}")).otherwise(F.col(c)).alias(c)
-            if c in ("position", "status") else F.col(c)
-            for c in base.columns
-        ],
-        F.col("c.changed_at").alias("changed_at"),
-    ).checkpoint(eager=True)
+    merged = _merge_latest(stored.select(*player.columns), latest_roster_change(roster_change))
+    merged = merged.checkpoint(eager=True)
     merged.drop("changed_at").write.mode("overwrite").parquet(path)
-    return merged.select("player_id", "full_name", "team", "position", "status", "changed_at")
+    return merged.select(*MERGED_COLUMNS)
 
 
 def player_roster_history(player: DataFrame, roster_change: DataFrame) -> DataFrame:

@@ -10,5 +10,5 @@ SELECT p.player_id, p.full_name,
        CASE WHEN l.player_id IS NULL THEN p.team ELSE COALESCE(l.team, p.team) END AS team,
        CASE WHEN l.player_id IS NULL THEN p.position ELSE l.position END AS position,
        CASE WHEN l.player_id IS NULL THEN p.status ELSE l.status END AS status,
-       l.changed_at
+       CAST(l.changed_at AS TIMESTAMP) AS changed_at
 FROM player p LEFT JOIN latest l ON l.player_id = p.player_id

@@ -5,7 +5,7 @@ ranked AS (
          COUNT(DISTINCT event_id) OVER (PARTITION BY gsis_id) AS events
   FROM events
 )
-SELECT r.gsis_id, g.home_team, g.away_team, r.home_score, r.away_score, r.quarter, r.finished, r.updated_at,
+SELECT r.gsis_id, g.home_team, g.away_team, r.home_score, r.away_score, r.quarter, r.finished, CAST(r.updated_at AS TIMESTAMP) AS updated_at,
        CAST(r.events AS BIGINT) AS events
 FROM ranked r JOIN game g ON g.gsis_id = r.gsis_id
 WHERE r.n = 1

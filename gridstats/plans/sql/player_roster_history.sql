@@ -2,6 +2,6 @@
 WITH changes AS (
   SELECT DISTINCT * FROM roster_change WHERE player_id IN (SELECT player_id FROM player)
 )
-SELECT change_id, player_id, team, position, status, changed_at AS valid_from,
-       LEAD(changed_at) OVER (PARTITION BY player_id ORDER BY changed_at, change_id) AS valid_to
+SELECT change_id, player_id, team, position, status, CAST(changed_at AS TIMESTAMP) AS valid_from,
+       CAST(LEAD(changed_at) OVER (PARTITION BY player_id ORDER BY changed_at, change_id) AS TIMESTAMP) AS valid_to
 FROM changes

@@ -5,12 +5,12 @@ WITH newest AS (
     FROM game_feed
   ) f WHERE n = 1
 )
-SELECT g.gsis_id, g.start_time, g.week, g.day_of_week, g.season_year, g.season_type,
+SELECT g.gsis_id, CAST(g.start_time AS TIMESTAMP) AS start_time, g.week, g.day_of_week, g.season_year, g.season_type,
        CASE WHEN f.gsis_id IS NULL THEN g.finished ELSE f.finished END AS finished,
        g.home_team,
        CASE WHEN f.gsis_id IS NULL THEN g.home_score ELSE f.home_score END AS home_score,
        g.away_team,
        CASE WHEN f.gsis_id IS NULL THEN g.away_score ELSE f.away_score END AS away_score,
-       g.time_inserted,
-       CASE WHEN f.gsis_id IS NULL THEN g.time_updated ELSE greatest(g.time_updated, f.updated_at) END AS time_updated
+       CAST(g.time_inserted AS TIMESTAMP) AS time_inserted,
+       CAST(CASE WHEN f.gsis_id IS NULL THEN g.time_updated ELSE greatest(g.time_updated, f.updated_at) END AS TIMESTAMP) AS time_updated
 FROM game g LEFT JOIN newest f ON f.gsis_id = g.gsis_id
