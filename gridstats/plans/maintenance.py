@@ -338,18 +338,17 @@ def materialize_weekly_tables(tables: PlayTables, store_dir: str) -> DataFrame:
     season_type, week); NULL positions form their own group. Returns, per
     week present in either table, the number of stored rows of each.
     """
-    rows = player_plans.player_plays(tables, year=None, season_type=None, position=None, week=0)
-    player_week = player_plans.rollup_player_plays(
-        rows.withColumnRenamed("year", "season_year"),
-        ("full_name", "team", "position", "season_year", "season_type", "week"),
-    )
+    player_week = player_plans.player_rollup(
+        tables, keys=("full_name", "team", "position", "year", "season_type", "week"),
+        year=None, season_type=None, position=None, week=0,
+    ).withColumnRenamed("year", "season_year")
     team_rows = team_plans.team_plays(tables, year=None, season_type=None, week=0)
     team_week = team_plans.rollup_team_plays(
         team_rows.withColumnRenamed("year", "season_year"), ("pos_team", "season_year", "season_type", "week")
     )
     write_table(player_week, f"{store_dir}/player_week", partitioned=True)
     write_table(team_week, f"{store_dir}/team_week", partitioned=True)
-    spark = rows.sparkSession
+    spark = player_week.sparkSession
     stored_players = spark.read.parquet(f"{store_dir}/player_week").groupBy(*WEEK).agg(
         F.count(F.lit(1)).alias("player_rows"))
     stored_teams = spark.read.parquet(f"{store_dir}/team_week").groupBy(*WEEK).agg(

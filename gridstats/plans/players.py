@@ -9,6 +9,10 @@ Plan shape (one season at a time)::
     agg_play[season, air yards] ─ shuffle(gsis_id, play_id) ──┘
       → partial sum → shuffle(full_name, team, year, week) → final sum → ratios
 
+When the player table is too large to broadcast, the rollups sum per player
+id and game first and join names to those sums, so no raw row is shuffled by
+player id (where the unidentified-player placeholder would be a hot key).
+
 Play flags and air yards belong to the play, so every offensive player on it
 is credited with them in full. Rollups group by player *name*, so namesakes on
 one team merge; repeated input rows count every time.
@@ -20,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridstats.functions.ratios import ratio
-from gridstats.operators.broadcast import broadcast_if_small
+from gridstats.operators.broadcast import BROADCAST_MAX_ROWS, broadcast_if_small, fits_broadcast
 from gridstats.operators.keys import residual_equal
 from gridstats.plans import context
 from gridstats.sources.schemas import PLAYER_COUNTERS, PLAYER_PLAY_FLAGS
@@ -59,37 +63,38 @@ def derived_columns() -> dict[str, Column]:
     }
 
 
-def player_plays(
+def _people(player: DataFrame, position: str | None) -> DataFrame:
+    people = player.select("player_id", "full_name", "position")
+    if position is not None:
+        people = people.where(F.col("position") == F.lit(position))
+    return people
+
+
+def _play_rows(
     tables: PlayTables,
     *,
     year: int | None,
-    season_type: str | None = "Regular",
-    position: str | None = None,
-    week: int = 0,
+    season_type: str | None,
+    week: int,
+    people: DataFrame | None,
     play_columns: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Offensive player-play rows with game, player, play and air-yard context.
+    """Offensive player-play rows with game and play context.
 
-    ``None`` for ``year``, ``season_type`` or ``position`` means no filter on
-    it. ``play_columns`` names extra ``play`` columns to carry along (such as
-    ``down`` and ``yardline`` for situational boards).
+    With ``people`` (a broadcast dimension) rows are cut to those players and
+    carry their name and position before the play-key shuffle; without it
+    rows keep only ``player_id``.
     """
-    game, play, agg_play, play_player, player = tables.require(
-        "game", "play", "agg_play", "play_player", "player"
-    )
+    game, play, agg_play, play_player = tables.require("game", "play", "agg_play", "play_player")
     games = context.season_games(
         game, year=year, season_type=season_type, week=week,
         columns=("gsis_id", "season_year", "season_type", "week"),
     )
-    people = player.select("player_id", "full_name", "position")
-    if position is not None:
-        people = people.where(F.col("position") == F.lit(position))
-    people = broadcast_if_small(people)
-
     pp = context.restrict_to_season(
         play_player, games, year=year, season_type=season_type, week=week
     ).select("gsis_id", "play_id", "player_id", "team", *PLAYER_COUNTERS)
-    pp = pp.join(people, "player_id", "inner")
+    if people is not None:
+        pp = pp.join(people, "player_id", "inner")
 
     plays = context.restrict_to_season(
         play, games, year=year, season_type=season_type, week=week
@@ -110,7 +115,29 @@ def player_plays(
     # Season and week are attached last, from the broadcast games, after the
     # facts are cut to the season.
     rows = rows.join(games, "gsis_id", "inner")
-    rows = rows.withColumnsRenamed({"season_year": "year"}).withColumns(derived_columns())
+    return rows.withColumnsRenamed({"season_year": "year"}).withColumns(derived_columns())
+
+
+def player_plays(
+    tables: PlayTables,
+    *,
+    year: int | None,
+    season_type: str | None = "Regular",
+    position: str | None = None,
+    week: int = 0,
+    play_columns: tuple[str, ...] = (),
+) -> DataFrame:
+    """Offensive player-play rows with game, player, play and air-yard context.
+
+    ``None`` for ``year``, ``season_type`` or ``position`` means no filter on
+    it. ``play_columns`` names extra ``play`` columns to carry along (such as
+    ``down`` and ``yardline`` for situational boards). The player table is
+    broadcast after a size check; beyond the bound it is joined by a shuffle
+    on ``player_id``, whose hot keys adaptive execution splits.
+    """
+    people = broadcast_if_small(_people(tables.require("player")[0], position))
+    rows = _play_rows(tables, year=year, season_type=season_type, week=week, people=people,
+                      play_columns=play_columns)
     return rows.select(*PLAYER_PLAY_COLUMNS, *play_columns)
 
 
@@ -130,6 +157,41 @@ def rollup_player_plays(rows: DataFrame, keys: tuple[str, ...], *, zero_div: str
     return sums.select(*sums.columns, *ratio_columns(zero_div=zero_div))
 
 
+def player_rollup(
+    tables: PlayTables,
+    *,
+    keys: tuple[str, ...],
+    year: int | None,
+    season_type: str | None,
+    position: str | None,
+    week: int = 0,
+    zero_div: str = "null",
+    games_played: bool = False,
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Sum the 28 measures of named offensive player-plays per ``keys``, with ratios.
+
+    ``keys`` are drawn from full_name, team, position, year, season_type and
+    week. When the (position-filtered) player table is small enough it is
+    broadcast and joined to the raw rows, so only that position's rows are
+    shuffled. Otherwise rows are first summed per player id and game --
+    partial aggregation collapses every hot id, such as the unidentified
+    player, to one row per game -- and names are joined to those sums.
+    """
+    people = _people(tables.require("player")[0], position)
+    extra = [F.countDistinct("gsis_id").alias("games_played")] if games_played else []
+    if fits_broadcast(people, max_broadcast_rows):
+        rows = _play_rows(tables, year=year, season_type=season_type, week=week, people=F.broadcast(people))
+        return rollup_player_plays(rows, keys, zero_div=zero_div, extra=extra)
+    rows = _play_rows(tables, year=year, season_type=season_type, week=week, people=None)
+    per_game = rows.groupBy("player_id", "team", "year", "season_type", "week", "gsis_id").agg(
+        *[F.sum(m).alias(m) for m in MEASURES]
+    )
+    named = per_game.join(people, "player_id", "inner").where(F.col("full_name").isNotNull())
+    sums = named.groupBy(*keys).agg(*extra, *sum_measures())
+    return sums.select(*sums.columns, *ratio_columns(zero_div=zero_div))
+
+
 def player_week_totals(
     tables: PlayTables,
     *,
@@ -138,31 +200,24 @@ def player_week_totals(
     week: int = 0,
     season_type: str = "Regular",
     zero_div: str = "null",
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Weekly totals and efficiency ratios per (full_name, team, year, week).
 
     ``week <= 0`` keeps every week of the season, each as its own row; it
     does not form season totals (see :func:`player_season_totals`).
     """
-    rows = player_plays(tables, year=year, season_type=season_type, position=position, week=week)
-    return rollup_player_plays(rows, WEEK_KEYS, zero_div=zero_div)
+    return player_rollup(tables, keys=WEEK_KEYS, year=year, season_type=season_type, position=position,
+                         week=week, zero_div=zero_div, max_broadcast_rows=max_broadcast_rows)
 
 
 def player_season_totals(
-    tables: PlayTables, *, year: int, position: str | None, season_type: str = "Regular"
+    tables: PlayTables, *, year: int, position: str | None, season_type: str = "Regular",
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Season totals per (full_name, team, year) with games played."""
-    rows = player_plays(tables, year=year, season_type=season_type, position=position, week=0)
-    return rollup_player_plays(
-        rows, ("full_name", "team", "year"),
-        extra=[F.countDistinct("gsis_id").alias("games_played")],
-    )
-
-
-GAME_TOTAL_MEASURES = (
-    "receiving_tar", "receiving_rec", "receiving_yds", "receiving_yac_yds", "receiving_tds",
-    "rushing_att", "rushing_yds", "rushing_tds", "total_yds", "total_tds", "first_down",
-)
+    return player_rollup(tables, keys=("full_name", "team", "year"), year=year, season_type=season_type,
+                         position=position, week=0, games_played=True, max_broadcast_rows=max_broadcast_rows)
 
 
 def player_game_totals(tables: PlayTables) -> DataFrame:

@@ -98,3 +98,30 @@ def test_rollups_over_the_store_prune_week_partitions(spark, sf_mid):
     expected = sorted(players.player_week_totals(deduped, year=2018, position="RB", week=3).collect())
     assert sorted(df.collect()) == expected
     assert raw.count() == len(expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_large_player_table_path_gives_the_same_rollups(spark, data_root, folder):
+    from gridstats.plans import players
+
+    tables = read_tables(spark, f"{data_root}/{folder}")
+    for position in ("RB", "WR"):
+        small = sorted(players.player_week_totals(tables, year=2018, position=position).collect())
+        large = sorted(players.player_week_totals(tables, year=2018, position=position,
+                                                  max_broadcast_rows=0).collect())
+        assert large == small
+    season = sorted(players.player_season_totals(tables, year=2018, position="RB").collect())
+    season_large = sorted(players.player_season_totals(tables, year=2018, position="RB",
+                                                       max_broadcast_rows=0).collect())
+    assert season_large == season
+
+
+def test_large_player_table_path_joins_names_after_aggregating(spark, sf_mid, no_auto_broadcast):
+    from gridstats.plans import players
+
+    plan = plan_text(players.player_week_totals(read_tables(spark, sf_mid), year=2018, position="RB",
+                                                max_broadcast_rows=0), "simple")
+    lines = plan.splitlines()
+    join_at = next(i for i, line in enumerate(lines) if "SortMergeJoin [player_id" in line)
+    # Below the player join sits the per-game aggregate, not raw play rows.
+    assert any("HashAggregate(keys=[player_id" in line for line in lines[join_at:])
