@@ -57,6 +57,17 @@ def player_game_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return players.player_game_totals(read_tables(spark, source_dir, PLAYER_INPUTS))
 
 
+def player_season_report(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
+                         name: str | None = None, season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
+    """Week-by-week and season totals of the player called ``name``.
+
+    Without a name it reports on the season's total-yards leader.
+    """
+    tables = read_tables(spark, source_dir, PLAYER_INPUTS)
+    wanted = name if name is not None else players.season_leader_name(tables, year=year, season_type=season_type)
+    return players.player_season_report(tables, year=year, name=wanted, season_type=season_type)
+
+
 def depth_of_reception(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
                        position: str = "WR", week: int = 0,
                        season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
@@ -401,6 +412,7 @@ REFERENCE_SQL: dict[str, tuple[str, dict]] = {
     "player_week_all_weeks": ("player_week_totals", {**_PLAYER_DEFAULTS, "position": "WR"}),
     "player_season_totals": ("player_season_totals", {**_PLAYER_DEFAULTS, "position": DEFAULT_POSITION}),
     "player_game_totals": ("player_game_totals", {}),
+    "player_season_report": ("player_season_report", dict(_PLAYER_DEFAULTS)),
     "depth_of_reception": ("depth_of_reception", {**_PLAYER_DEFAULTS, "position": "WR"}),
     "team_plays": ("team_plays", dict(_PLAYER_DEFAULTS)),
     "team_week_totals": ("team_week_totals", dict(_PLAYER_DEFAULTS)),

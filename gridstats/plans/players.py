@@ -262,17 +262,40 @@ def normalized_name(col: Column) -> Column:
     return F.lower(F.regexp_replace(F.trim(col), r"\s+", " "))
 
 
+def season_leader_name(tables: PlayTables, *, year: int, season_type: str = "Regular") -> DataFrame:
+    """One-row frame ``(name)``: the normalized name of the season's total-yards leader.
+
+    Ties break by name and team ascending. It gives
+    :func:`player_season_report` a player to report on when none is named,
+    without leaving Spark.
+    """
+    season = player_rollup(tables, keys=("full_name", "team", "year"), year=year, season_type=season_type,
+                           position=None)
+    return (
+        season.orderBy(F.col("total_yds").desc(), "full_name", "team")
+        .limit(1)
+        .select(normalized_name(F.col("full_name")).alias("name"))
+    )
+
+
 def player_season_report(
-    tables: PlayTables, *, year: int, name: str, season_type: str = "Regular"
+    tables: PlayTables, *, year: int, name: str | DataFrame, season_type: str = "Regular"
 ) -> DataFrame:
     """One player's season: a row per week plus a season total row (week NULL).
 
-    The name matches case-insensitively after trimming and collapsing blanks;
-    accents must match. Several players of that name or one player on several
-    teams give one block per (full_name, team).
+    ``name`` is a player name, or a frame with a ``name`` column of names
+    already normalized. The name matches case-insensitively after trimming and
+    collapsing blanks; accents must match. Several players of that name or one
+    player on several teams give one block per (full_name, team).
     """
-    wanted = " ".join(name.split()).lower()
-    players = tables.player.where(normalized_name(F.col("full_name")) == F.lit(wanted))
+    player = tables.require("player")[0]
+    if isinstance(name, str):
+        wanted = player.sparkSession.createDataFrame([(" ".join(name.split()).lower(),)], "name string")
+    else:
+        wanted = name.select("name")
+    players = player.join(
+        F.broadcast(wanted), normalized_name(player["full_name"]) == wanted["name"], "left_semi"
+    )
     rows = player_plays(
         tables.with_tables(player=players), year=year, season_type=season_type, position=None, week=0
     ).where(F.col("full_name").isNotNull())

@@ -181,3 +181,29 @@ def test_all_boards_equal_single_boards(tables):
             for c in catalog.ALL_STATS:
                 shown = c in catalog.companions(stat, "RB")
                 assert getattr(a, c) == (getattr(b, c) if shown else None)
+
+
+def test_player_season_report_weeks_and_total(tables):
+    # "  ash " matches both Ash ids after trimming and ignoring case; they merge as one name on AAA.
+    rows = players.player_season_report(tables, year=2018, name="  ash ").collect()
+    by_week = {r.week: r for r in rows}
+    assert set(by_week) == {1, 2, None}
+    assert all((r.full_name, r.team, r.year) == ("Ash", "AAA", 2018) for r in rows)
+    assert (by_week[1].rushing_att, by_week[1].rushing_yds, by_week[1].total_tds) == (2, 15, 1)
+    assert (by_week[2].rushing_att, by_week[2].rushing_yds) == (1, 7)
+    assert (by_week[None].rushing_att, by_week[None].total_yds, by_week[None].total_tds) == (3, 22, 1)
+    assert by_week[None].receiving_tar == 0
+
+
+def test_player_season_report_accents_count_and_no_match_is_empty(tables, spark):
+    renamed = tables.player.replace("Birch", "Bírch", subset=["full_name"])
+    accented = tables.with_tables(player=renamed)
+    assert players.player_season_report(accented, year=2018, name="birch").count() == 0
+    rows = players.player_season_report(accented, year=2018, name="BÍRCH").collect()
+    assert {(r.full_name, r.week) for r in rows} == {("Bírch", 1), ("Bírch", None)}
+    assert players.player_season_report(tables, year=2018, name="Nobody").count() == 0
+
+
+def test_season_leader_name_breaks_ties_by_name(tables):
+    # Ash (AAA) totals 22 yards in the 2018 regular season, ahead of Birch's 15.
+    assert players.season_leader_name(tables, year=2018).collect()[0].name == "ash"
