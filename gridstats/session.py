@@ -35,14 +35,20 @@ def build_session(master: str | None = None, *, shuffle_partitions: int | None =
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, which all executors can reach.
 
-    Jobs store tables, stream checkpoints and lineage cuts below it. When the
-    session names none (a local run), a fresh temporary folder is created and
-    registered as the checkpoint folder.
+    Jobs store tables, stream checkpoints and lineage cuts below it. It is
+    read from the session (``spark.checkpoint.dir``). Only a local-mode
+    session without one gets a fresh temporary folder; on a cluster a
+    machine-local folder would be lost with its executor, so an unset
+    setting is an error there.
     """
-    current = spark.sparkContext.getCheckpointDir()
+    current = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on a shared file system")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gridstats-"))
         current = spark.sparkContext.getCheckpointDir()
+    elif not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")
 
 
