@@ -21,7 +21,7 @@ from gridstats.operators.broadcast import broadcast_if_small
 from gridstats.plans import players as player_plans
 from gridstats.plans import teams as team_plans
 from gridstats.sources import schemas
-from gridstats.sources.tables import PlayTables, table_path
+from gridstats.sources.tables import PlayTables, table_path, write_partitioned
 
 # Club codes the league introduced when three clubs moved; the team table of a
 # fresh database predates them.
@@ -232,11 +232,11 @@ LOAD_ORDER = ("game", "play", "agg_play", "play_player", "player", "team")
 PARTITIONED = ("game", "play", "agg_play", "play_player")
 
 
-def write_table(df: DataFrame, path: str, *, partitioned: bool, mode: str = "overwrite") -> None:
-    writer = df.write.mode(mode)
+def write_table(df: DataFrame, path: str, *, partitioned: bool) -> None:
     if partitioned:
-        writer = writer.partitionBy(*WEEK)
-    writer.parquet(path)
+        write_partitioned(df, path, WEEK)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def load_play_by_play(spark: SparkSession, source_dir: str, store_dir: str) -> DataFrame:
@@ -249,7 +249,7 @@ def load_play_by_play(spark: SparkSession, source_dir: str, store_dir: str) -> D
     stored, quarantined = split_delivery(tables)
     for name in LOAD_ORDER:
         write_table(stored[name], f"{store_dir}/{name}", partitioned=name in PARTITIONED)
-    quarantined.write.mode("overwrite").partitionBy("table_name").parquet(f"{store_dir}/_quarantine")
+    write_partitioned(quarantined, f"{store_dir}/_quarantine", ("table_name",))
 
     read_counts = None
     for name in LOAD_ORDER:
@@ -309,8 +309,7 @@ def refresh_weeks(spark: SparkSession, delivery: PlayTables, store_dir: str) ->
     }
     for name in ("play", "agg_play", "play_player", "game"):
         rows = stamped[name].join(accepted, WEEK, "left_semi")
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*WEEK).parquet(f"{store_dir}/{name}"))
+        write_partitioned(rows, f"{store_dir}/{name}", WEEK, dynamic=True)
 
     def per_week(df: DataFrame, alias: str) -> DataFrame:
         return df.groupBy(*WEEK).agg(F.count(F.lit(1)).alias(alias))

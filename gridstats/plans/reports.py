@@ -19,7 +19,7 @@ from gridstats.plans import catalog
 from gridstats.plans.maintenance import refresh_weeks
 from gridstats.plans.players import WEEK_KEYS, player_week_totals
 from gridstats.plans.teams import REPORT_COLUMNS, team_offense_ranking
-from gridstats.sources.tables import PlayTables, read_store
+from gridstats.sources.tables import PlayTables, read_store, write_partitioned
 
 # Report sections in display order: (section, ranked stat) for the player boards.
 PLAYER_SECTIONS = (
@@ -150,11 +150,9 @@ def nightly_report_job(
     html_path = f"{store_dir}/weekly_report_html"
     report = report.withColumns(stamp).checkpoint(eager=True)
     parts = ("report_year", "report_season_type", "report_week")
-    (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).parquet(report_path))
+    write_partitioned(report, report_path, parts, dynamic=True)
     docs = report_html(report.drop(*parts)).withColumns(stamp)
-    (docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).parquet(html_path))
+    write_partitioned(docs, html_path, parts, dynamic=True)
     stored_report = spark.read.parquet(report_path).where(
         (F.col("report_year") == int(year)) & (F.col("report_season_type") == season_type)
         & (F.col("report_week") == int(week))

@@ -101,3 +101,22 @@ def read_jdbc(
             )
         loaded[name] = reader.load()
     return PlayTables(**loaded)
+
+
+def write_partitioned(
+    df: DataFrame, path: str, partition_cols: tuple[str, ...] | list[str], *, dynamic: bool = False
+) -> None:
+    """Overwrite ``path`` with ``df`` partitioned by ``partition_cols``.
+
+    Rows are first rebalanced on the partition columns, so each partition is
+    written by a few tasks rather than by every task that holds some of its
+    rows: adaptive execution splits large partitions and merges small ones to
+    the advisory partition size, which keeps the file count near data size /
+    file size instead of tasks x partitions. ``dynamic`` replaces only the
+    partitions present in ``df`` and keeps the others; otherwise the whole
+    table is replaced, whatever the session's default mode.
+    """
+    cols = list(partition_cols)
+    (df.hint("rebalance", *cols).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+     .partitionBy(*cols).parquet(path))

@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridstats.sources.tables import write_partitioned
+
 
 def upsert_partitions(updates: DataFrame, path: str, keys: Sequence[str], partition_col: str) -> None:
     spark = updates.sparkSession
@@ -29,5 +31,4 @@ def upsert_partitions(updates: DataFrame, path: str, keys: Sequence[str], partit
         merged = updates
     # Materialize before overwriting the partitions the merge read from.
     merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    write_partitioned(merged, path, (partition_col,), dynamic=True)

@@ -54,6 +54,28 @@ def test_load_accounts_for_every_row_and_rerun_gives_same_store(spark, odd_dir):
     assert first == second
 
 
+def test_full_load_replaces_weeks_the_new_delivery_lacks(spark, sf_small):
+    store = _store()
+    jobs.load_play_by_play(spark, sf_small, store_dir=store).collect()
+    # A smaller delivery: the same tables cut to the 2018 season.
+    delivery = _store()
+    tables = read_tables(spark, sf_small)
+    season = tables.game.where(F.col("season_year") == 2018)
+    season.write.parquet(f"{delivery}/game.parquet")
+    for name in ("play", "agg_play", "play_player"):
+        getattr(tables, name).join(season.select("gsis_id"), "gsis_id", "left_semi").write.parquet(
+            f"{delivery}/{name}.parquet")
+    for name in ("player", "team"):
+        getattr(tables, name).write.parquet(f"{delivery}/{name}.parquet")
+    jobs.load_play_by_play(spark, delivery, store_dir=store).collect()
+    for name in ("game", "play", "play_player"):
+        years = {r[0] for r in spark.read.parquet(f"{store}/{name}").select("season_year").distinct().collect()}
+        assert years == {2018}, name
+    # One file per week partition, not one per writing task and week.
+    weeks = spark.read.parquet(f"{store}/play_player").select("season_year", "season_type", "week").distinct()
+    assert len(spark.read.parquet(f"{store}/play_player").inputFiles()) == weeks.count()
+
+
 def test_refresh_rejects_week_missing_a_stored_game(spark, sf_mid):
     store = _store()
     full = read_tables(spark, sf_mid, ("game", "play", "agg_play", "play_player"))
