@@ -2,9 +2,12 @@
 
 Trained with Spark ML's distributed logistic regression on plays of the
 seasons before ``test_year`` and applied to the plays of ``test_year`` and
-later. Features: down (one-hot); the yards needed -- distance to go, or to
-the goal line when nearer -- raw, logged and bucketed; and the distance to
-the goal line, bucketed, with an indicator for unknown field position.
+later. The model reads down, distance to go and distance to the goal line,
+and fits on the yards the offense needs: the distance to go, or to the goal
+line when that is nearer (a touchdown is a first down). Those yards enter
+bucketed (one level per yard up to 15, then ranges) and logged. Down, and
+field position beyond the yards needed, were tried as further terms: on
+held-out seasons they add variance and no accuracy, so they are left out.
 """
 
 from __future__ import annotations
@@ -22,11 +25,11 @@ from gridstats.functions.yardline import distance_to_goal
 from gridstats.operators.broadcast import broadcast_if_small
 from gridstats.sources.tables import PlayTables
 
-FEATURES = ("down_vec", "need_vec", "goal_vec", "need", "log_need", "togo", "to_goal", "to_goal_known", "goal_to_go")
+FEATURES = ("need_vec", "log_need")
 
-# Bucket edges for yards needed (1..11 each, then ranges) and for yards to the goal line.
-TOGO_EDGES = (-float("inf"), 1.5, 2.5, 3.5, 4.5, 5.5, 6.5, 7.5, 8.5, 9.5, 10.5, 11.5, 15.5, 20.5, float("inf"))
-GOAL_EDGES = (-float("inf"), 2.5, 5.5, 10.5, 20.5, 40.5, float("inf"))
+# Bucket edges for the yards needed: one bucket per yard from 1 to 15, then 16-17, 18-20, 21-25 and 26+.
+NEED_EDGES = (-float("inf"), 1.5, 2.5, 3.5, 4.5, 5.5, 6.5, 7.5, 8.5, 9.5, 10.5, 11.5, 12.5, 13.5, 14.5, 15.5,
+              17.5, 20.5, 25.5, float("inf"))
 
 
 def scrimmage_plays(tables: PlayTables) -> DataFrame:
@@ -38,28 +41,19 @@ def scrimmage_plays(tables: PlayTables) -> DataFrame:
         & F.coalesce(F.col("note") != F.lit("2PT"), F.lit(True))
     ).select("gsis_id", "play_id", "down", "yards_to_go", "yardline", "first_down").join(seasons, "gsis_id", "inner")
     to_goal = distance_to_goal(F.col("yardline"))
+    # Yards the offense needs: the distance to go, or to the goal line when that is nearer.
+    need = F.least(F.col("yards_to_go"), F.coalesce(to_goal, F.col("yards_to_go")))
     return rows.withColumns({
-        "down_idx": F.least(F.greatest(F.col("down"), F.lit(1)), F.lit(4)).cast("double"),
-        "togo": F.col("yards_to_go").cast("double"),
-        "log_togo": F.log1p(F.greatest(F.col("yards_to_go"), F.lit(0)).cast("double")),
-        "to_goal": F.coalesce(to_goal, F.lit(50)).cast("double"),
-        "to_goal_raw": F.coalesce(to_goal, F.lit(50)).cast("double"),
-        # Yards the offense needs: the distance to go, or to the goal line when that is nearer.
-        "need": F.least(F.col("yards_to_go"), F.coalesce(to_goal, F.col("yards_to_go"))).cast("double"),
-        "log_need": F.log1p(F.greatest(
-            F.least(F.col("yards_to_go"), F.coalesce(to_goal, F.col("yards_to_go"))), F.lit(0)).cast("double")),
-        "to_goal_known": to_goal.isNotNull().cast("double"),
-        "goal_to_go": F.coalesce(to_goal <= F.col("yards_to_go"), F.lit(False)).cast("double"),
+        "need": need.cast("double"),
+        "log_need": F.log1p(F.greatest(need, F.lit(0)).cast("double")),
         "label": F.col("first_down").cast("double"),
     })
 
 
 def _pipeline() -> Pipeline:
     return Pipeline(stages=[
-        Bucketizer(splitsArray=[list(TOGO_EDGES), list(GOAL_EDGES)], inputCols=["need", "to_goal_raw"],
-                   outputCols=["need_bin", "goal_bin"]),
-        OneHotEncoder(inputCols=["down_idx", "need_bin", "goal_bin"], outputCols=["down_vec", "need_vec", "goal_vec"],
-                      dropLast=False),
+        Bucketizer(splits=list(NEED_EDGES), inputCol="need", outputCol="need_bin"),
+        OneHotEncoder(inputCols=["need_bin"], outputCols=["need_vec"], dropLast=False),
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=1e-4),
     ])

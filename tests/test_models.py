@@ -5,13 +5,16 @@ from __future__ import annotations
 import json
 import tempfile
 
+import pytest
+
 from gridstats.plans import models
 from gridstats.sources.tables import read_tables
 
 
-def test_first_down_model_quality_on_held_out_seasons(spark, data_root):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_first_down_model_quality_on_held_out_seasons(spark, data_root, scale):
     model_dir = tempfile.mkdtemp(prefix="gridstats-model-")
-    tables = read_tables(spark, f"{data_root}/sf0.1", ("play", "game"))
+    tables = read_tables(spark, f"{data_root}/{scale}", ("play", "game"))
     scored = models.first_down_model(tables, test_year=2023, model_dir=model_dir)
     assert scored.columns == ["gsis_id", "play_id", "down", "yards_to_go", "p_first_down"]
     bounds = scored.agg({"p_first_down": "min"}).first()[0], scored.agg({"p_first_down": "max"}).first()[0]
