@@ -19,8 +19,9 @@ def _finished_games(sf_dir, year=2018, season_type="Regular"):
     ).fetchall()
 
 
-def test_strength_ratings_match_brute_force_fit(spark, data_root):
-    sf = f"{data_root}/sf0.1"
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_strength_ratings_match_brute_force_fit(spark, data_root, scale):
+    sf = f"{data_root}/{scale}"
     games = _finished_games(sf)
     teams = sorted({g[0] for g in games} | {g[1] for g in games})
     idx = {t: i for i, t in enumerate(teams)}
@@ -73,8 +74,9 @@ def test_opponent_adjusted_offense_centres_on_league_average(spark, data_root):
     assert abs(off_mean - league) < 0.1 * abs(league) + 0.5
 
 
-def test_approx_distinct_players_within_five_percent(spark, data_root):
-    sf = f"{data_root}/sf0.1"
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approx_distinct_players_within_five_percent(spark, data_root, scale):
+    sf = f"{data_root}/{scale}"
     exact = dict(
         ((t, y), (n, c)) for t, y, n, c in duckdb.sql(
             f"SELECT pp.team, g.season_year, COUNT(DISTINCT pp.player_id), COUNT(*) "
@@ -92,8 +94,9 @@ def test_approx_distinct_players_within_five_percent(spark, data_root):
     assert within >= 0.95 * len(got)
 
 
-def test_carry_quantiles_within_one_percent_of_rank(spark, data_root):
-    sf = f"{data_root}/sf0.1"
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_carry_quantiles_within_one_percent_of_rank(spark, data_root, scale):
+    sf = f"{data_root}/{scale}"
     values = {}
     for pos, year, yds in duckdb.sql(
         f"SELECT pr.position, g.season_year, pp.rushing_yds FROM read_parquet('{sf}/play_player.parquet') pp "
