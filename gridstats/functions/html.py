@@ -12,8 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Characters replaced in cell text, in the order applied ('&' must come first).
-HTML_ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#39;"))
+# Characters replaced in element text, in the order applied ('&' must come first).
+# Quotes need no escaping outside attribute values, and no text goes into attributes.
+HTML_ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"))
 
 
 def escape(col: Column) -> Column:

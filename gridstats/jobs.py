@@ -534,22 +534,37 @@ def dedupe_player_plays(spark: SparkSession, source_dir: str, *, store_dir: str
 # Reports --------------------------------------------------------------------
 
 def weekly_report(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
-                  week: int | None = None, season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
-    """The weekly report; ``week`` defaults to the season's latest scheduled week."""
+                  week: int | None = None, season_type: str = DEFAULT_SEASON_TYPE,
+                  store_dir: str | None = None) -> DataFrame:
+    """Build and store the weekly report; ``week`` defaults to the season's latest scheduled week.
+
+    The report is written below ``store_dir`` (``weekly_report``, partitioned
+    by report season and week), replacing an earlier run of the same week,
+    and the stored rows are returned.
+    """
     from gridstats.plans import reports
 
     if week is None:
         week = latest_week(spark, source_dir, year=year, season_type=season_type)
-    return reports.weekly_report(read_tables(spark, source_dir, PLAYER_INPUTS), year=year, week=week,
-                                 season_type=season_type)
+    report = reports.weekly_report(read_tables(spark, source_dir, PLAYER_INPUTS), year=year, week=week,
+                                   season_type=season_type)
+    store = store_dir or job_dir(spark, "weekly_report", source_dir)
+    return reports.store_report(report, store, year=year, week=week, season_type=season_type)
 
 
 def weekly_report_html(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
-                       week: int | None = None, season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
+                       week: int | None = None, season_type: str = DEFAULT_SEASON_TYPE,
+                       store_dir: str | None = None) -> DataFrame:
+    """Render and store one HTML document per section of the weekly report (``weekly_report_html``)."""
     from gridstats.plans import reports
 
-    return reports.report_html(weekly_report(spark, source_dir, year=year, week=week,
-                                             season_type=season_type))
+    if week is None:
+        week = latest_week(spark, source_dir, year=year, season_type=season_type)
+    report = reports.weekly_report(read_tables(spark, source_dir, PLAYER_INPUTS), year=year, week=week,
+                                   season_type=season_type)
+    store = store_dir or job_dir(spark, "weekly_report_html", source_dir)
+    return reports.store_report_html(reports.report_html(report), store, year=year, week=week,
+                                     season_type=season_type)
 
 
 def nightly_report_job(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,

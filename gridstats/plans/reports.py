@@ -77,52 +77,100 @@ def weekly_report(tables: PlayTables, *, year: int, week: int, season_type: str
     return player_sections(weekly).unionByName(team_section(ranking)).select(*REPORT_COLUMNS_OUT)
 
 
-def _measure_position() -> Column:
-    """Display position of each (section, measure): the section's own column order."""
-    layout = [(section, catalog.board_columns(stat, REPORT_POSITION)) for section, stat in PLAYER_SECTIONS]
-    layout.append((TEAM_SECTION, REPORT_COLUMNS))
-    pairs = [
-        x for section, names in layout for i, m in enumerate(names)
-        for x in (F.lit(f"{section}/{m}"), F.lit(i))
+# Report measures shown as ratios (two decimals); every other measure is a count.
+RATIO_MEASURES = (
+    "yards_per_carry", "yards_per_tar", "avg_depth_of_tar", "yards_per_rec", "avg_depth_of_rec",
+    "rush_pct", "pass_pct",
+)
+
+
+def section_layout() -> list[tuple[str, tuple[str, ...], tuple[str, ...]]]:
+    """(section, key columns, measure columns) of every section, as its board shows them."""
+    layout = [
+        (section, ("full_name", "team", "year", "week"), catalog.board_columns(stat, REPORT_POSITION))
+        for section, stat in PLAYER_SECTIONS
     ]
-    return F.create_map(*pairs)
+    layout.append((TEAM_SECTION, ("pos_team", "year", "week"), tuple(REPORT_COLUMNS)))
+    return sorted(layout, key=lambda entry: SECTION_ORDER.index(entry[0]))
+
+
+def _literal_map(pairs) -> Column:
+    return F.create_map(*[F.lit(x) for pair in pairs for x in pair])
+
+
+def _cell(text: Column) -> Column:
+    return F.concat(F.lit("<td>"), F.coalesce(html.escape(text), F.lit("")), F.lit("</td>"))
 
 
 def report_html(report: DataFrame) -> DataFrame:
-    """One HTML document per report section: section, html.
+    """One HTML document per report section: section, entries, html.
 
-    Each document is a table with rank, name, team, year and week followed by
-    the section's measures; ratios show two decimals.
+    Each document holds one table: a header naming the board's columns in
+    board order (keys, rank, ranked stat, companions), then one row per
+    entry in rank order. Ratios show two decimals rounded half away from
+    zero, counts show as integers, NULL cells are empty.
     """
-    position = _measure_position()
+    layout = section_layout()
+    position = _literal_map((f"{section}/{m}", i) for section, _, measures in layout for i, m in enumerate(measures))
+    headers = _literal_map(
+        (section, html.header_html((*keys, "rank", *measures))) for section, keys, measures in layout
+    )
     cells = report.withColumn("pos", position[F.concat_ws("/", "section", "measure")])
     per_row = cells.groupBy("section", "rank", "name", "team", "year", "week").agg(
         F.array_sort(F.collect_list(F.struct("pos", "measure", "value"))).alias("ms")
     )
-    value_cells = F.transform("ms", lambda m: F.concat(
-        F.lit("<td>"),
-        F.coalesce(F.format_string("%.2f", F.round(m["value"], 2)), F.lit("")),
-        F.lit("</td>"),
+    value_cells = F.transform("ms", lambda m: _cell(
+        F.when(m["measure"].isin(*RATIO_MEASURES), F.format_string("%.2f", F.round(m["value"], 2)))
+        .otherwise(m["value"].cast("bigint").cast("string"))
     ))
-    key_cells = [
-        F.concat(F.lit("<td>"), F.coalesce(html.escape(F.col(c).cast("string")), F.lit("")), F.lit("</td>"))
-        for c in ("rank", "name", "team", "year", "week")
-    ]
+    key_cells = F.when(
+        F.col("section") == TEAM_SECTION,
+        F.concat(*[_cell(F.col(c).cast("string")) for c in ("team", "year", "week")]),
+    ).otherwise(F.concat(*[_cell(F.col(c).cast("string")) for c in ("name", "team", "year", "week")]))
     rows = per_row.select(
-        "section", "rank", "ms",
-        F.concat(F.lit("<tr>"), *key_cells, F.array_join(value_cells, ""), F.lit("</tr>")).alias("tr"),
+        "section", "rank",
+        F.concat(F.lit("<tr>"), key_cells, _cell(F.col("rank").cast("string")), F.array_join(value_cells, ""),
+                 F.lit("</tr>")).alias("tr"),
     )
     docs = rows.groupBy("section").agg(
+        F.count(F.lit(1)).cast("int").alias("entries"),
         F.array_sort(F.collect_list(F.struct("rank", "tr"))).alias("trs"),
-        F.min_by("ms", "rank").alias("first_ms"),
-    )
-    header = F.concat(
-        F.lit("<tr><th>rank</th><th>name</th><th>team</th><th>year</th><th>week</th>"),
-        F.array_join(F.transform("first_ms", lambda m: F.concat(F.lit("<th>"), m["measure"], F.lit("</th>"))), ""),
-        F.lit("</tr>"),
     )
     body = F.array_join(F.transform("trs", lambda r: r["tr"]), "")
-    return docs.select("section", html.document(F.col("section"), header, body).alias("html"))
+    return docs.select(
+        "section", "entries", html.document(F.col("section"), headers[F.col("section")], body).alias("html")
+    )
+
+
+REPORT_PARTITIONS = ("report_year", "report_season_type", "report_week")
+
+
+def _week_stamp(year: int, week: int, season_type: str) -> dict[str, Column]:
+    return {"report_year": F.lit(int(year)), "report_season_type": F.lit(season_type),
+            "report_week": F.lit(int(week))}
+
+
+def _stored_week(spark: SparkSession, path: str, year: int, week: int, season_type: str) -> DataFrame:
+    return spark.read.parquet(path).where(
+        (F.col("report_year") == int(year)) & (F.col("report_season_type") == season_type)
+        & (F.col("report_week") == int(week))
+    ).drop(*REPORT_PARTITIONS)
+
+
+def store_report(report: DataFrame, store_dir: str, *, year: int, week: int, season_type: str) -> DataFrame:
+    """Write the week's report below ``store_dir``, replacing an earlier run of that week; return it as stored."""
+    path = f"{store_dir}/weekly_report"
+    write_partitioned(report.withColumns(_week_stamp(year, week, season_type)), path, REPORT_PARTITIONS,
+                      dynamic=True)
+    return _stored_week(report.sparkSession, path, year, week, season_type).select(*REPORT_COLUMNS_OUT)
+
+
+def store_report_html(docs: DataFrame, store_dir: str, *, year: int, week: int, season_type: str) -> DataFrame:
+    """Write one HTML document per section below ``store_dir``, replacing an earlier run of that week."""
+    path = f"{store_dir}/weekly_report_html"
+    write_partitioned(docs.withColumns(_week_stamp(year, week, season_type)), path, REPORT_PARTITIONS,
+                      dynamic=True)
+    return _stored_week(docs.sparkSession, path, year, week, season_type).select("section", "entries", "html")
 
 
 def nightly_report_job(
@@ -143,19 +191,7 @@ def nightly_report_job(
     refresh_weeks(spark, delivery, store_dir).collect()
     stored = read_store(spark, store_dir, ("game", "play", "agg_play", "play_player"))
     tables = stored.with_tables(player=delivery.player, team=delivery.team)
-    report = weekly_report(tables, year=year, week=week, season_type=season_type)
-    stamp = {"report_year": F.lit(int(year)), "report_season_type": F.lit(season_type),
-             "report_week": F.lit(int(week))}
-    report_path = f"{store_dir}/weekly_report"
-    html_path = f"{store_dir}/weekly_report_html"
-    report = report.withColumns(stamp).checkpoint(eager=True)
-    parts = ("report_year", "report_season_type", "report_week")
-    write_partitioned(report, report_path, parts, dynamic=True)
-    docs = report_html(report.drop(*parts)).withColumns(stamp)
-    write_partitioned(docs, html_path, parts, dynamic=True)
-    stored_report = spark.read.parquet(report_path).where(
-        (F.col("report_year") == int(year)) & (F.col("report_season_type") == season_type)
-        & (F.col("report_week") == int(week))
-    )
-    return stored_report.select(*REPORT_COLUMNS_OUT)
-
+    report = weekly_report(tables, year=year, week=week, season_type=season_type).checkpoint(eager=True)
+    stored = store_report(report, store_dir, year=year, week=week, season_type=season_type)
+    store_report_html(report_html(report), store_dir, year=year, week=week, season_type=season_type)
+    return stored
