@@ -264,13 +264,26 @@ def snap_share(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR
     return usage.snap_share(read_tables(spark, source_dir, PLAYER_INPUTS), year=year, week=week, season_type=season_type)
 
 
+def latest_played_week(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
+                       season_type: str = DEFAULT_SEASON_TYPE) -> int:
+    """The last week of the season with a scored game (0 when there is none)."""
+    game = read_tables(spark, source_dir, ("game",)).game
+    row = game.where(
+        (F.col("season_year") == year) & (F.col("season_type") == season_type) & F.col("home_score").isNotNull()
+    ).agg(F.max("week").alias("week")).first()
+    return int(row["week"]) if row and row["week"] is not None else 0
+
+
 def weekly_change_leaders(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
-                          position: str = DEFAULT_POSITION,
+                          week: int | None = None, position: str = DEFAULT_POSITION,
                           season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
+    """Change boards of ``week`` (default: the season's latest played week) over each player's previous week."""
     from gridstats.plans import usage
 
-    return usage.weekly_change_leaders(read_tables(spark, source_dir, PLAYER_INPUTS), year=year, position=position,
-                                       season_type=season_type)
+    if week is None:
+        week = latest_played_week(spark, source_dir, year=year, season_type=season_type)
+    return usage.weekly_change_leaders(read_tables(spark, source_dir, PLAYER_INPUTS), year=year, week=week,
+                                       position=position, season_type=season_type)
 
 
 # League tables -------------------------------------------------------------------
@@ -400,6 +413,12 @@ _LATEST_WEEK_SQL = (
 )
 
 
+_LATEST_PLAYED_WEEK_SQL = (
+    f"(SELECT COALESCE(MAX(week), 0) FROM game WHERE season_year = {DEFAULT_YEAR} "
+    f"AND season_type = '{DEFAULT_SEASON_TYPE}' AND home_score IS NOT NULL)"
+)
+
+
 def _board_sql(stat: str, position: str) -> tuple[str, dict]:
     companion_list = "".join(f", {c}" for c in catalog.companions(stat, position))
     return "leaderboard", {**_PLAYER_DEFAULTS, "position": position, "stat": stat,
@@ -441,7 +460,8 @@ REFERENCE_SQL: dict[str, tuple[str, dict]] = {
     "situational_usage": ("situational_usage", {**_PLAYER_DEFAULTS, "position": DEFAULT_POSITION}),
     "target_share": ("target_share", {**_PLAYER_DEFAULTS, "position": "*"}),
     "snap_share": ("snap_share", {**_PLAYER_DEFAULTS, "position": "*"}),
-    "weekly_change_leaders": ("weekly_change_leaders", {**_PLAYER_DEFAULTS, "position": DEFAULT_POSITION}),
+    "weekly_change_leaders": ("weekly_change_leaders", {**_PLAYER_DEFAULTS, "position": DEFAULT_POSITION,
+                                                        "change_week": _LATEST_PLAYED_WEEK_SQL}),
     "season_standings": ("season_standings", dict(_PLAYER_DEFAULTS)),
     "game_box_score": ("game_box_score", {}),
     "apply_roster_changes": ("apply_roster_changes", {}),

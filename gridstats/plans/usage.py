@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from gridstats.functions.ratios import ratio
 from gridstats.functions.yardline import GOAL_LINE_YARDS, RED_ZONE_YARDS, distance_to_goal
-from gridstats.operators.topk import order_desc
 from gridstats.plans.players import WEEK_KEYS, player_plays, player_week_totals
 from gridstats.plans.teams import team_plays
 from gridstats.sources.tables import PlayTables
@@ -131,39 +130,47 @@ def snap_share(tables: PlayTables, *, year: int, week: int = 0, season_type: str
     )
 
 
-# Stats whose week-over-week change is ranked: board name -> player-week column.
-CHANGE_MEASURES = {
-    "carries": "rushing_att",
-    "targets": "receiving_tar",
-    "receptions": "receiving_rec",
-    "total_yds": "total_yds",
-}
+# Stats whose week-over-week change is ranked, as player-week columns.
+CHANGE_STATS = ("rushing_att", "receiving_tar", "receiving_rec", "total_yds")
 
 
 def weekly_change_leaders(
-    tables: PlayTables, *, year: int, position: str | None, season_type: str = "Regular", limit: int = 30
+    tables: PlayTables, *, year: int, week: int, position: str | None, season_type: str = "Regular",
+    limit: int = 30,
 ) -> DataFrame:
-    """Largest gains from a player's previous played week of the season, per measure.
-
-    Changes compare each player-week (name and team) with the same player's
-    previous week that has a row in the season; a player's first week has
-    no change. One board per measure, ranked 1..limit by change descending.
+    """Largest changes of ``week`` over each player's previous played week, per stat.
+
+    For each (full_name, team) with a row in ``week``, the previous row is its
+    latest row with a smaller week of the same season; players without one
+    are left out. One board per stat, ranked 1..limit by change descending,
+    ties by name and team. The season's player-week rollup is computed once;
+    the previous row is found by a grouped ``max_by`` over earlier weeks, so
+    no player's history is gathered into one task.
     """
+    if int(week) <= 0:
+        raise ValueError("week must be a played week (> 0)")
     weekly = player_week_totals(tables, year=year, position=position, week=0, season_type=season_type)
-    history = Window.partitionBy("full_name", "team", "year").orderBy("week")
-    cols = [F.lag("week").over(history).alias("prev_week")]
-    cols += [F.lag(c).over(history).alias(f"_prev_{c}") for c in CHANGE_MEASURES.values()]
-    with_prev = weekly.select(*WEEK_KEYS, *CHANGE_MEASURES.values(), *cols).where(F.col("prev_week").isNotNull())
+    keys = ("full_name", "team")
+    current = weekly.where(F.col("week") == F.lit(int(week))).select(*keys, *CHANGE_STATS)
+    earlier = weekly.where(F.col("week") < F.lit(int(week))).groupBy(*keys).agg(
+        F.max_by(F.struct(F.col("week").alias("prev_week"), *CHANGE_STATS), F.col("week")).alias("p")
+    )
+    paired = current.join(earlier, list(keys), "inner")
     boards = F.array(*[
         F.struct(
-            F.lit(measure).alias("measure"), F.col(c).alias("value"), F.col(f"_prev_{c}").alias("prev_value"),
-            (F.col(c) - F.col(f"_prev_{c}")).alias("change"),
+            F.lit(stat).alias("stat"), F.col(stat).alias("current"), F.col(f"p.{stat}").alias("previous"),
+            (F.col(stat) - F.col(f"p.{stat}")).alias("change"),
         )
-        for measure, c in CHANGE_MEASURES.items()
+        for stat in CHANGE_STATS
     ])
-    long = with_prev.select(*WEEK_KEYS, "prev_week", F.explode(boards).alias("b")).select(
-        *WEEK_KEYS, "prev_week", "b.*"
+    long = paired.select(*keys, F.col("p.prev_week").alias("prev_week"), F.explode(boards).alias("b")).select(
+        *keys, "prev_week", "b.*"
+    )
+    window = Window.partitionBy("stat").orderBy(
+        F.col("change").desc_nulls_last(), F.col("full_name").asc(), F.col("team").asc()
     )
-    window = Window.partitionBy("measure").orderBy(*order_desc("change", WEEK_KEYS))
     ranked = long.withColumn("rank", F.row_number().over(window).cast("int")).where(F.col("rank") <= limit)
-    return ranked.select("measure", "rank", *WEEK_KEYS, "prev_week", "value", "prev_value", "change")
+    return ranked.select(
+        "stat", "rank", *keys, "prev_week",
+        *[F.col(c).cast("bigint").alias(c) for c in ("current", "previous", "change")],
+    )

@@ -12,7 +12,7 @@ import math
 import pytest
 from pyspark.sql import types as T
 
-from gridstats.plans import catalog, leaderboards, players, teams
+from gridstats.plans import catalog, leaderboards, players, teams, usage
 from gridstats.sources import schemas
 from gridstats.sources.tables import PlayTables
 
@@ -207,3 +207,14 @@ def test_player_season_report_accents_count_and_no_match_is_empty(tables, spark)
 def test_season_leader_name_breaks_ties_by_name(tables):
     # Ash (AAA) totals 22 yards in the 2018 regular season, ahead of Birch's 15.
     assert players.season_leader_name(tables, year=2018).collect()[0].name == "ash"
+
+
+def test_weekly_change_leaders_compare_with_previous_played_week(tables):
+    rows = {r.stat: r for r in usage.weekly_change_leaders(tables, year=2018, week=2, position="RB").collect()}
+    assert set(rows) == {"rushing_att", "receiving_tar", "receiving_rec", "total_yds"}
+    ash = rows["total_yds"]
+    assert (ash.full_name, ash.team, ash.prev_week, ash.current, ash.previous, ash.change, ash.rank) == (
+        "Ash", "AAA", 1, 7, 15, -8, 1)
+    assert (rows["rushing_att"].current, rows["rushing_att"].previous, rows["rushing_att"].change) == (1, 2, -1)
+    # Week 1 has no earlier week, so nobody has a change to report.
+    assert usage.weekly_change_leaders(tables, year=2018, week=1, position="RB").count() == 0

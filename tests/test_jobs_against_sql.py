@@ -17,7 +17,8 @@ def test_job_matches_reference_sql(spark, sf_mid, name):
 
 
 @pytest.mark.parametrize("name", ["player_week_totals", "team_week_totals", "all_position_leaderboards",
-                                  "player_game_totals", "player_season_report"])
+                                  "player_game_totals", "player_season_report",
+                                  "weekly_change_leaders"])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
     assert_matches_sql(df, jobs.reference_sql_for(name), odd_dir)
