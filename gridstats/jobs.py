@@ -224,10 +224,13 @@ def late_arriving_plays(spark: SparkSession, source_dir: str, *, lag_hours: floa
     return quality.late_arriving_plays(read_tables(spark, source_dir, ("play", "game")), lag_hours=lag_hours)
 
 
-def validate_play_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def validate_play_keys(spark: SparkSession, source_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Count each key rule's violations; the offending rows go to ``<store_dir>/key_violations``."""
     from gridstats.plans import quality
 
-    return quality.validate_play_keys(read_tables(spark, source_dir))
+    store = store_dir or job_dir(spark, "validate_play_keys", source_dir)
+    tables = read_tables(spark, source_dir, ("game", "play", "agg_play", "play_player", "player"))
+    return quality.validate_play_keys(tables, f"{store}/key_violations")
 
 
 # Usage boards -------------------------------------------------------------------

@@ -9,11 +9,11 @@ over the full tables: partner keys are reduced to distinct key sets first
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridstats.operators.broadcast import broadcast_if_small
-from gridstats.sources.tables import PlayTables
+from gridstats.sources.tables import PlayTables, write_partitioned
 
 
 def _present(df: DataFrame, keys: list[str], flag: str) -> DataFrame:
@@ -75,21 +75,27 @@ def namesake_players(player: DataFrame) -> DataFrame:
 
 
 def unknown_possession_plays(tables: PlayTables) -> DataFrame:
-    """Per game with such plays: plays whose possession is ``UNK`` or missing.
-
-    These plays are dropped by the team rollups; the player rollups lose them
-    too, since no player's team equals an unknown possession.
+    """Per game with plays: all plays, and those whose possession the team rollups cannot use.
+
+    ``unk_plays`` have possession ``UNK``, ``null_plays`` none, and
+    ``other_plays`` a club that is neither of the game's two teams. Plays
+    whose game is missing keep NULL season fields; their clubs cannot be
+    compared with the game's, so they count in no ``other_plays``. The game
+    rows are broadcast (after a size check) and joined map-side, so the plays
+    are shuffled once, partially aggregated per game.
     """
     play, game = tables.require("play", "game")
-    per_game = play.groupBy("gsis_id").agg(
+    games = broadcast_if_small(
+        game.select("gsis_id", "season_year", "season_type", "week", "home_team", "away_team")
+    )
+    rows = play.select("gsis_id", "pos_team").join(games, "gsis_id", "left")
+    pos = F.col("pos_team")
+    other = (pos != F.lit("UNK")) & (pos != F.col("home_team")) & (pos != F.col("away_team"))
+    return rows.groupBy("gsis_id", "season_year", "season_type", "week").agg(
         F.count(F.lit(1)).alias("plays"),
-        F.count(F.when(F.col("pos_team") == "UNK", 1)).alias("unknown_plays"),
-        F.count(F.when(F.col("pos_team").isNull(), 1)).alias("null_plays"),
-    ).where((F.col("unknown_plays") + F.col("null_plays")) > 0)
-    weeks = broadcast_if_small(game.select("gsis_id", "season_year", "season_type", "week"))
-    return per_game.join(weeks, "gsis_id", "left").select(
-        "gsis_id", "season_year", "season_type", "week", "plays", "unknown_plays", "null_plays",
-        (F.col("unknown_plays") + F.col("null_plays")).alias("dropped_plays"),
+        F.count(F.when(pos == F.lit("UNK"), 1)).alias("unk_plays"),
+        F.count(F.when(pos.isNull(), 1)).alias("null_plays"),
+        F.count(F.when(other, 1)).alias("other_plays"),
     )
 
 
@@ -136,52 +142,92 @@ def late_arriving_plays(tables: PlayTables, *, lag_hours: float = 24) -> DataFra
     )
 
 
-def validate_play_keys(tables: PlayTables) -> DataFrame:
-    """Every key rule the rollups assume, with the number of violating rows (0 when it holds).
+# The key rules the rollups rely on: (rule, table it checks), in report order.
+KEY_RULES = (
+    ("play_key_repeat", "play"),
+    ("agg_key_repeat", "agg_play"),
+    ("player_play_exact_repeat", "play_player"),
+    ("player_play_no_play", "play_player"),
+    ("play_no_agg", "play"),
+    ("play_no_game", "play"),
+    ("player_play_no_player", "play_player"),
+)
 
-    Rules: keys are not NULL; keys are unique (rows beyond the first per key
-    count); plays, counters and player rows point to existing partners; and
-    a play id identifies one play within its game.
-    """
-    game, play, agg_play, pp, player, team = tables.require(
-        "game", "play", "agg_play", "play_player", "player", "team"
+
+def _as_violation(df: DataFrame, rule: str, table_name: str) -> DataFrame:
+    return df.select(
+        F.lit(rule).alias("rule"), F.lit(table_name).alias("table_name"), F.to_json(F.struct(*df.columns)).alias("row")
+    )
+
+
+def _copies_beyond_first(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows after the first of each ``keys`` group (first by the row's own JSON text)."""
+    ranked = df.withColumn("_row", F.to_json(F.struct(*df.columns))).withColumn(
+        "_n", F.row_number().over(Window.partitionBy(*keys).orderBy("_row"))
+    )
+    return ranked.where(F.col("_n") > 1).drop("_row", "_n")
+
+
+def _exact_copies_beyond_first(df: DataFrame) -> DataFrame:
+    """Every copy of an identical row after the first, from one aggregate over all columns."""
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    extra = counted.where(F.col("_copies") > 1).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(2), F.col("_copies").cast("int")))
     )
+    return extra.select(*df.columns)
 
-    def nulls(df, name, keys):
-        cond = F.lit(False)
+
+def key_violations(tables: PlayTables) -> DataFrame:
+    """Offending rows of every key rule: (rule, table_name, row as JSON).
+
+    Repeats are the rows beyond the first per key; dangling rows are found
+    with anti joins against the partner's distinct keys (broadcast when
+    small). Rows with a NULL key have no partner, so they count as dangling.
+    """
+    game, play, agg_play, pp, player = tables.require("game", "play", "agg_play", "play_player", "player")
+
+    def dangling(df: DataFrame, partner: DataFrame, keys: list[str], small: bool = False) -> DataFrame:
+        present = partner.select(*keys)
         for k in keys:
-            cond = cond | F.col(k).isNull()
-        return df.select(F.lit(name).alias("table_name"), F.lit("null_key").alias("rule"),
-                         F.when(cond, 1).otherwise(0).alias("v"))
-
-    def repeats(df, name, keys, rule="duplicate_key"):
-        per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        return per_key.select(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"),
-                              (F.col("_n") - 1).alias("v"))
-
-    def dangling(df, name, partner, keys, rule):
-        present = _present(partner, keys, "_ok")
-        return df.select(*keys).join(present, keys, "left").select(
-            F.lit(name).alias("table_name"), F.lit(rule).alias("rule"),
-            F.when(F.col("_ok").isNull(), 1).otherwise(0).alias("v"),
-        )
+            present = present.where(F.col(k).isNotNull())
+        present = present.distinct()
+        if small:
+            present = broadcast_if_small(present)
+        return df.join(present, keys, "left_anti")
 
     parts = [
-        nulls(game, "game", ["gsis_id"]), repeats(game, "game", ["gsis_id"]),
-        nulls(play, "play", ["gsis_id", "drive_id", "play_id"]),
-        repeats(play, "play", ["gsis_id", "play_id"], "duplicate_play_id"),
-        dangling(play, "play", game, ["gsis_id"], "no_game"),
-        nulls(agg_play, "agg_play", ["gsis_id", "drive_id", "play_id"]),
-        repeats(agg_play, "agg_play", ["gsis_id", "drive_id", "play_id"]),
-        dangling(agg_play, "agg_play", play, ["gsis_id", "drive_id", "play_id"], "no_play"),
-        nulls(pp, "play_player", ["gsis_id", "play_id", "player_id"]),
-        repeats(pp, "play_player", pp.columns, "exact_repeat"),
-        dangling(pp, "play_player", play, ["gsis_id", "play_id"], "no_play"),
-        dangling(pp, "play_player", player, ["player_id"], "no_player"),
-        nulls(player, "player", ["player_id"]), repeats(player, "player", ["player_id"]),
-        nulls(team, "team", ["team_id"]), repeats(team, "team", ["team_id"]),
+        _as_violation(_copies_beyond_first(play, ["gsis_id", "play_id"]), "play_key_repeat", "play"),
+        _as_violation(_copies_beyond_first(agg_play, ["gsis_id", "drive_id", "play_id"]), "agg_key_repeat",
+                      "agg_play"),
+        _as_violation(_exact_copies_beyond_first(pp), "player_play_exact_repeat", "play_player"),
+        _as_violation(dangling(pp, play, ["gsis_id", "play_id"]), "player_play_no_play", "play_player"),
+        _as_violation(dangling(play, agg_play, ["gsis_id", "drive_id", "play_id"]), "play_no_agg", "play"),
+        _as_violation(dangling(play, game, ["gsis_id"], small=True), "play_no_game", "play"),
+        _as_violation(dangling(pp, player, ["player_id"], small=True), "player_play_no_player", "play_player"),
     ]
     out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("table_name", "rule").agg(F.sum("v").cast("bigint").alias("violations"))
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def count_violations(violations: DataFrame) -> DataFrame:
+    """One row per key rule with its number of offending rows (0 when the rule holds)."""
+    spark = violations.sparkSession
+    rules = spark.createDataFrame(list(KEY_RULES), "rule string, table_name string")
+    counts = violations.groupBy("rule").agg(F.count(F.lit(1)).alias("_n"))
+    return F.broadcast(rules).join(counts, "rule", "left").select(
+        "rule", "table_name", F.coalesce("_n", F.lit(0)).cast("bigint").alias("violations")
+    )
+
+
+def validate_play_keys(tables: PlayTables, quarantine_path: str) -> DataFrame:
+    """Write every offending row to ``quarantine_path`` (partitioned by rule) and count them per rule.
+
+    The rows are computed once and written; the counts are read back from
+    the written table, so the play tables are scanned a single time.
+    """
+    write_partitioned(key_violations(tables), quarantine_path, ("rule",))
+    spark = tables.require("play")[0].sparkSession
+    stored = spark.read.schema("table_name string, row string, rule string").parquet(quarantine_path)
+    return count_violations(stored)

@@ -1,13 +1,9 @@
--- Per game: plays with possession 'UNK' or missing, which the team rollups drop.
-WITH per_game AS (
-  SELECT gsis_id, COUNT(*) AS plays,
-         COUNT(*) FILTER (WHERE pos_team = 'UNK') AS unknown_plays,
-         COUNT(*) FILTER (WHERE pos_team IS NULL) AS null_plays
-  FROM play GROUP BY gsis_id
-)
-SELECT x.gsis_id, g.season_year, g.season_type, g.week,
-       CAST(x.plays AS BIGINT) AS plays, CAST(x.unknown_plays AS BIGINT) AS unknown_plays,
-       CAST(x.null_plays AS BIGINT) AS null_plays,
-       CAST(x.unknown_plays + x.null_plays AS BIGINT) AS dropped_plays
-FROM per_game x LEFT JOIN game g ON g.gsis_id = x.gsis_id
-WHERE x.unknown_plays + x.null_plays > 0
+-- Per game with plays: all plays, and those with possession 'UNK', missing, or held by neither team.
+SELECT p.gsis_id, g.season_year, g.season_type, g.week,
+       CAST(COUNT(*) AS BIGINT) AS plays,
+       CAST(COUNT(*) FILTER (WHERE p.pos_team = 'UNK') AS BIGINT) AS unk_plays,
+       CAST(COUNT(*) FILTER (WHERE p.pos_team IS NULL) AS BIGINT) AS null_plays,
+       CAST(COUNT(*) FILTER (WHERE p.pos_team <> 'UNK' AND p.pos_team <> g.home_team
+                              AND p.pos_team <> g.away_team) AS BIGINT) AS other_plays
+FROM play p LEFT JOIN game g ON g.gsis_id = p.gsis_id
+GROUP BY p.gsis_id, g.season_year, g.season_type, g.week

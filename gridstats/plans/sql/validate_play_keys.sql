@@ -1,37 +1,23 @@
--- Violations of each key rule the rollups assume (0 when the rule holds).
-WITH rules(table_name, rule, violations) AS (
-  SELECT 'game', 'null_key', COUNT(*) FILTER (WHERE gsis_id IS NULL) FROM game
-  UNION ALL SELECT 'game', 'duplicate_key',
-            (SELECT COALESCE(SUM(n - 1), 0) FROM (SELECT COUNT(*) AS n FROM game GROUP BY gsis_id) t)
-  UNION ALL SELECT 'play', 'null_key',
-            COUNT(*) FILTER (WHERE gsis_id IS NULL OR drive_id IS NULL OR play_id IS NULL) FROM play
-  UNION ALL SELECT 'play', 'duplicate_play_id',
-            (SELECT COALESCE(SUM(n - 1), 0) FROM (SELECT COUNT(*) AS n FROM play GROUP BY gsis_id, play_id) t)
-  UNION ALL SELECT 'play', 'no_game',
-            COUNT(*) FILTER (WHERE gsis_id IS NULL OR gsis_id NOT IN (SELECT gsis_id FROM game WHERE gsis_id IS NOT NULL))
-            FROM play
-  UNION ALL SELECT 'agg_play', 'null_key',
-            COUNT(*) FILTER (WHERE gsis_id IS NULL OR drive_id IS NULL OR play_id IS NULL) FROM agg_play
-  UNION ALL SELECT 'agg_play', 'duplicate_key',
-            (SELECT COALESCE(SUM(n - 1), 0) FROM (SELECT COUNT(*) AS n FROM agg_play GROUP BY gsis_id, drive_id, play_id) t)
-  UNION ALL SELECT 'agg_play', 'no_play',
-            (SELECT COUNT(*) FROM agg_play a WHERE NOT EXISTS (
-               SELECT 1 FROM play p WHERE p.gsis_id = a.gsis_id AND p.drive_id = a.drive_id AND p.play_id = a.play_id))
-  UNION ALL SELECT 'play_player', 'null_key',
-            COUNT(*) FILTER (WHERE gsis_id IS NULL OR play_id IS NULL OR player_id IS NULL) FROM play_player
-  UNION ALL SELECT 'play_player', 'exact_repeat',
-            (SELECT COUNT(*) FROM play_player) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM play_player) d)
-  UNION ALL SELECT 'play_player', 'no_play',
-            (SELECT COUNT(*) FROM play_player x WHERE NOT EXISTS (
-               SELECT 1 FROM play p WHERE p.gsis_id = x.gsis_id AND p.play_id = x.play_id))
-  UNION ALL SELECT 'play_player', 'no_player',
-            (SELECT COUNT(*) FROM play_player x WHERE NOT EXISTS (
-               SELECT 1 FROM player r WHERE r.player_id = x.player_id))
-  UNION ALL SELECT 'player', 'null_key', COUNT(*) FILTER (WHERE player_id IS NULL) FROM player
-  UNION ALL SELECT 'player', 'duplicate_key',
-            (SELECT COALESCE(SUM(n - 1), 0) FROM (SELECT COUNT(*) AS n FROM player GROUP BY player_id) t)
-  UNION ALL SELECT 'team', 'null_key', COUNT(*) FILTER (WHERE team_id IS NULL) FROM team
-  UNION ALL SELECT 'team', 'duplicate_key',
-            (SELECT COALESCE(SUM(n - 1), 0) FROM (SELECT COUNT(*) AS n FROM team GROUP BY team_id) t)
-)
-SELECT table_name, rule, CAST(violations AS BIGINT) AS violations FROM rules
+-- Number of rows breaking each key rule the rollups rely on (0 when the rule holds).
+SELECT 'play_key_repeat' AS rule, 'play' AS table_name,
+       CAST((SELECT COALESCE(SUM(n - 1), 0) FROM (SELECT COUNT(*) AS n FROM play GROUP BY gsis_id, play_id) t)
+            AS BIGINT) AS violations
+UNION ALL SELECT 'agg_key_repeat', 'agg_play',
+       CAST((SELECT COALESCE(SUM(n - 1), 0)
+             FROM (SELECT COUNT(*) AS n FROM agg_play GROUP BY gsis_id, drive_id, play_id) t) AS BIGINT)
+UNION ALL SELECT 'player_play_exact_repeat', 'play_player',
+       CAST((SELECT COUNT(*) FROM play_player) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM play_player) d)
+            AS BIGINT)
+UNION ALL SELECT 'player_play_no_play', 'play_player',
+       CAST((SELECT COUNT(*) FROM play_player x WHERE NOT EXISTS (
+               SELECT 1 FROM play p WHERE p.gsis_id = x.gsis_id AND p.play_id = x.play_id)) AS BIGINT)
+UNION ALL SELECT 'play_no_agg', 'play',
+       CAST((SELECT COUNT(*) FROM play p WHERE NOT EXISTS (
+               SELECT 1 FROM agg_play a
+               WHERE a.gsis_id = p.gsis_id AND a.drive_id = p.drive_id AND a.play_id = p.play_id)) AS BIGINT)
+UNION ALL SELECT 'play_no_game', 'play',
+       CAST((SELECT COUNT(*) FROM play p WHERE NOT EXISTS (
+               SELECT 1 FROM game g WHERE g.gsis_id = p.gsis_id)) AS BIGINT)
+UNION ALL SELECT 'player_play_no_player', 'play_player',
+       CAST((SELECT COUNT(*) FROM play_player x WHERE NOT EXISTS (
+               SELECT 1 FROM player r WHERE r.player_id = x.player_id)) AS BIGINT)

@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from gridstats import jobs
-from gridstats.plans import maintenance
+from gridstats.plans import maintenance, quality
 from gridstats.sources.tables import read_tables
 
 
@@ -104,3 +104,16 @@ def test_nightly_job_rerun_does_not_duplicate(spark, sf_mid):
     html = spark.read.parquet(f"{store}/weekly_report_html").collect()
     assert len(html) == 4
     assert all(h.html.startswith("<!DOCTYPE html>") and h.html.endswith("</html>") for h in html)
+
+
+def test_key_validation_quarantines_exactly_the_counted_rows(spark, odd_dir):
+    store = _store()
+    counts = {r.rule: r for r in jobs.validate_play_keys(spark, odd_dir, store_dir=store).collect()}
+    assert set(counts) == {rule for rule, _ in quality.KEY_RULES}
+    held = spark.read.parquet(f"{store}/key_violations")
+    per_rule = {r.rule: r["count"] for r in held.groupBy("rule").count().collect()}
+    assert {rule: r.violations for rule, r in counts.items() if r.violations} == per_rule
+    # The odd tables carry repeated deliveries and rows without partners.
+    assert counts["player_play_exact_repeat"].violations > 0
+    assert counts["player_play_no_play"].violations > 0
+    assert all(h.table_name == counts[h.rule].table_name for h in held.select("rule", "table_name").distinct().collect())
