@@ -338,11 +338,13 @@ def player_roster_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return roster.player_roster_history(tables.player, tables.roster_change)
 
 
-def upsert_game_state(spark: SparkSession, source_dir: str) -> DataFrame:
+def upsert_game_state(spark: SparkSession, source_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Merge the score feed into the stored game table (``<store_dir>/game``) and return it."""
     from gridstats.plans import roster
 
+    store = store_dir or job_dir(spark, "upsert_game_state", source_dir)
     tables = read_tables(spark, source_dir, ("game", "game_feed"))
-    return roster.upsert_game_state(tables.game, tables.game_feed)
+    return roster.store_game_state(spark, tables.game, tables.game_feed, f"{store}/game")
 
 
 # Sketches and text ------------------------------------------------------------------

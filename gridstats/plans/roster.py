@@ -88,20 +88,40 @@ def upsert_game_state(game: DataFrame, game_feed: DataFrame) -> DataFrame:
     """Game rows updated from their newest feed event; events of unknown games add nothing.
 
     The newest event (latest ``updated_at``, ties by larger ``event_id``)
-    sets the scores and ``finished``; ``time_updated`` becomes the later of
-    the stored value and the event time.
+    applies only when it is newer than the game's ``time_updated``: it sets
+    ``finished`` and ``time_updated`` and the scores it carries (a NULL score
+    keeps the stored one). Older or equal events leave the game as it is, so
+    merging the same feed twice changes nothing.
     """
     newest = game_feed.groupBy("gsis_id").agg(
         F.max(F.struct("updated_at", "event_id", "home_score", "away_score", "finished")).alias("e")
     )
     merged = game.join(newest, "gsis_id", "left")
-    has = F.col("e").isNotNull()
-    return merged.select(
-        *[
-            F.when(has, F.col(f"e.{c}")).otherwise(F.col(c)).alias(c)
-            if c in ("home_score", "away_score", "finished") else
-            F.when(has, F.greatest(F.col("time_updated"), F.col("e.updated_at"))).otherwise(F.col("time_updated")).alias(c)
-            if c == "time_updated" else F.col(c)
-            for c in game.columns
-        ]
-    )
+    newer = F.coalesce(F.col("e.updated_at") > F.col("time_updated"), F.lit(False))
+    updated = {
+        "home_score": F.coalesce(F.col("e.home_score"), F.col("home_score")),
+        "away_score": F.coalesce(F.col("e.away_score"), F.col("away_score")),
+        "finished": F.col("e.finished"),
+        "time_updated": F.col("e.updated_at"),
+    }
+    return merged.select(*[
+        F.when(newer, updated[c]).otherwise(F.col(c)).alias(c) if c in updated else F.col(c)
+        for c in game.columns
+    ])
+
+
+def store_game_state(spark: SparkSession, game: DataFrame, game_feed: DataFrame, path: str) -> DataFrame:
+    """Merge the feed into the stored game table at ``path`` (seeded from ``game`` on first use).
+
+    The merged table is materialized with ``checkpoint`` before it
+    overwrites the table it was read from.
+    """
+    from gridstats.plans.maintenance import read_stored
+
+    stored = read_stored(spark, path)
+    if stored is None:
+        game.write.mode("overwrite").parquet(path)
+        stored = spark.read.parquet(path)
+    merged = upsert_game_state(stored.select(*game.columns), game_feed).checkpoint(eager=True)
+    merged.write.mode("overwrite").parquet(path)
+    return merged

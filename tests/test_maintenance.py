@@ -117,3 +117,15 @@ def test_key_validation_quarantines_exactly_the_counted_rows(spark, odd_dir):
     assert counts["player_play_exact_repeat"].violations > 0
     assert counts["player_play_no_play"].violations > 0
     assert all(h.table_name == counts[h.rule].table_name for h in held.select("rule", "table_name").distinct().collect())
+
+
+def test_game_state_merge_is_stored_and_a_second_merge_changes_nothing(spark, odd_dir):
+    store = _store()
+    first = sorted(jobs.upsert_game_state(spark, odd_dir, store_dir=store).collect())
+    second = sorted(jobs.upsert_game_state(spark, odd_dir, store_dir=store).collect())
+    assert first == second
+    assert sorted(spark.read.parquet(f"{store}/game").collect()) == first
+    source = {r.gsis_id: r for r in read_tables(spark, odd_dir, ("game",)).game.collect()}
+    assert len(first) == len(source)
+    changed = [r for r in first if r.time_updated != source[r.gsis_id].time_updated]
+    assert changed and all(r.time_updated > source[r.gsis_id].time_updated for r in changed)
