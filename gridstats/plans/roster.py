@@ -74,13 +74,24 @@ def player_roster_history(player: DataFrame, roster_change: DataFrame) -> DataFr
 
     One row per distinct change: valid from its ``changed_at`` until the next
     change of the player (NULL for the last), ordered by time then id.
+
+    The next change is found in two steps so that no player's whole log sits
+    in one task: ``lead`` runs within each (player, day) of changes, and the
+    last change of a day takes the first change time of the player's next
+    day with changes, from a table of one row per (player, day).
     """
     known = roster_change.dropDuplicates().join(player.select("player_id"), "player_id", "left_semi")
-    history = Window.partitionBy("player_id").orderBy("changed_at", "change_id")
-    return known.select(
+    dated = known.withColumn("_day", F.to_date("changed_at"))
+    within_day = Window.partitionBy("player_id", "_day").orderBy("changed_at", "change_id")
+    chained = dated.withColumn("_next", F.lead("changed_at").over(within_day))
+    days = dated.groupBy("player_id", "_day").agg(F.min("changed_at").alias("_first"))
+    next_day = days.withColumn(
+        "_next_day_first", F.lead("_first").over(Window.partitionBy("player_id").orderBy("_day"))
+    ).select("player_id", "_day", "_next_day_first")
+    return chained.join(next_day, ["player_id", "_day"], "inner").select(
         "change_id", "player_id", "team", "position", "status",
         F.col("changed_at").alias("valid_from"),
-        F.lead("changed_at").over(history).alias("valid_to"),
+        F.coalesce("_next", "_next_day_first").alias("valid_to"),
     )
 
 
