@@ -26,11 +26,15 @@ _ANSWER_ARROW = pa.schema([("grp", pa.int32()), ("part", pa.int32()), ("step", p
                            ("bits", pa.binary())])
 
 
-def group_count(docs: DataFrame, text: str, group_bytes: int = GROUP_BYTES) -> int:
-    """So many groups that one holds about ``group_bytes`` of text, and at least two for each shuffle partition."""
+def group_and_part_count(docs: DataFrame, text: str, group_bytes: int = GROUP_BYTES) -> tuple[int, int]:
+    """So many groups that one holds about ``group_bytes`` of text, and at least two for each shuffle partition.
+
+    Keys take less room than their text, so half as many parts do. With little
+    text over many partitions fewer still keep the packed rows from being tiny.
+    """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(2 * partitions, -(-size // group_bytes))
+    return max(2 * partitions, -(-size // group_bytes)), max(1, partitions // 4, -(-size // (2 * group_bytes)))
 
 
 def with_group(docs: DataFrame, doc_id: str, groups: int) -> DataFrame:

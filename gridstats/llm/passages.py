@@ -113,7 +113,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13, doc_id: str = "do
     if length < 1:
         raise ValueError(f"a window needs at least {PERIOD} words")
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    parts = groups = kx.group_count(docs, "text")
+    groups, parts = kx.group_and_part_count(docs, "text")
     grouped = kx.with_group(docs, "doc_id", groups)
 
     def send_anchors(table: pa.Table) -> pa.Table:

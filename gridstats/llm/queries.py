@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridstats.llm.minmax import near_duplicates
 from gridstats.llm.passages import remove_repeated_passages
 
 
@@ -20,3 +21,8 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of each document stand in passages of an earlier one, and a digest of what stays."""
     cut = remove_repeated_passages(_table(spark, source_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents whose shingle sets share at least 85 percent, with the one to keep of each."""
+    return near_duplicates(_table(spark, source_dir, "documents"), percent=85)
