@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +50,8 @@ def comparison_cells(members: DataFrame, cell_weight: int) -> DataFrame:
 
     Small components share a cell. One heavier than ``cell_weight`` is cut
     into blocks of half that weight, and each pair of blocks gets a cell of its
-    own, so no task holds a whole large component. Adds a column ``cell``.
+    own, so no task holds a whole large component. Adds ``cell``, the node's own
+    block as ``own``, and ``across``: whether the cell compares two blocks.
     """
     totals = members.groupBy("component").agg(F.sum("weight").alias("total"))
     partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -60,4 +65,22 @@ def comparison_cells(members: DataFrame, cell_weight: int) -> DataFrame:
         "cell",
         F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(cells)))
         .otherwise(F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other"))),
-    ).drop("blocks", "total", "other")
+    ).withColumn("across", F.expr("own <> other")).drop("blocks", "total", "other")
+
+
+def spanning_links(nodes: np.ndarray, neighbours: Callable[[int, np.ndarray], np.ndarray]) -> pa.Table:
+    """Links ``(a, b)`` that join what ``neighbours`` joins, fewer than there are nodes.
+
+    ``neighbours(i, open)`` returns the positions linked with ``i`` among
+    ``open``, which are later positions not yet connected with it.
+    """
+    group = np.arange(len(nodes))
+    links = []
+    for i in range(len(nodes) - 1):
+        rest = i + 1 + np.flatnonzero(group[i + 1:] != group[i])
+        for j in neighbours(i, rest) if len(rest) else ():
+            if group[j] != group[i]:
+                group[group == group[j]] = group[i]
+                links.append((nodes[i], nodes[j]))
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridstats.llm.bytetext import find_words, ranges, scramble, span_hashes, text_slices, windows, word_hashes
-from gridstats.llm.components import comparison_cells, connected_components
+from gridstats.llm.components import comparison_cells, connected_components, spanning_links
 
 PERMUTATIONS = 50
 BAND_VALUES = 5
@@ -100,23 +100,19 @@ def _confirmed_links(table: pa.Table, shingle: int, percent: int) -> pa.Table:
     sizes = np.concatenate([np.diff(bounds) for _, bounds in parts])
     starts = np.cumsum(sizes) - sizes
     mark = np.zeros(len(codes) + 1, bool)
-    group = np.arange(len(nodes))
-    links = []
-    for i in range(len(nodes) - 1):
-        near = i + 1 + np.flatnonzero((bands[i + 1:] == bands[i]).any(axis=1) & (group[i + 1:] != group[i]))
+
+    def similar(i: int, rest: np.ndarray) -> np.ndarray:
+        near = rest[(bands[rest] == bands[i]).any(axis=1)]
         if not len(near):
-            continue
+            return near
         own = codes[starts[i]: starts[i] + sizes[i]]
         mark[own] = True
         inside = mark[codes[ranges(starts[near], sizes[near])]]
         mark[own] = False
         shared = np.add.reduceat(inside.astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
-        for j in near[100 * shared >= percent * (sizes[i] + sizes[near] - shared)]:
-            if group[j] != group[i]:
-                group[group == group[j]] = group[i]
-                links.append((nodes[i], nodes[j]))
-    a, b = zip(*links) if links else ((), ())
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        return near[100 * shared >= percent * (sizes[i] + sizes[near] - shared)]
+
+    return spanning_links(nodes, similar)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = 5,
@@ -132,18 +128,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = 5,
     filled = profile.where("n_shingles > 0")
     classes = filled.groupBy(same_set).agg(F.min("doc_id").alias("node"))
     distinct = (filled.join(classes.select("node"), filled.doc_id == F.col("node"), "left_semi")
-                .select(F.col("doc_id").alias("node"), "bands"))
+                .select(F.col("doc_id").alias("node"), "n_shingles", "bands"))
 
     keys = distinct.select("node", F.explode("bands").alias("band"))
     hubs = keys.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last")
     candidates = keys.join(hubs, "band").select(F.col("node").alias("a"), F.col("hub").alias("b"))
     groups = connected_components(candidates.where("a <> b").distinct())
 
-    members = (groups.join(distinct, "node")
-               .join(docs.withColumnRenamed("doc_id", "node"), "node")
-               .withColumn("weight", F.octet_length("text") + F.lit(ROW_WEIGHT)))
-    cells = comparison_cells(members, CELL_WEIGHT).select("cell", "node", "bands", "text")
-    links = cells.groupBy("cell").applyInArrow(
+    members = groups.join(distinct, "node").withColumn("weight", F.col("n_shingles") * 8 + ROW_WEIGHT)
+    cells = comparison_cells(members, CELL_WEIGHT).select("cell", "node", "bands")
+    links = cells.join(docs.withColumnRenamed("doc_id", "node"), "node").groupBy("cell").applyInArrow(
         lambda table: _confirmed_links(table, shingle, percent), "a long, b long")
     found = connected_components(links)
 

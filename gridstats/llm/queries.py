@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridstats.llm.minmax import near_duplicates
 from gridstats.llm.passages import remove_repeated_passages
+from gridstats.llm.vectors import near_duplicate_vectors
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -26,3 +27,8 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents whose shingle sets share at least 85 percent, with the one to keep of each."""
     return near_duplicates(_table(spark, source_dir, "documents"), percent=85)
+
+
+def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of embeddings of cosine 0.95 or more, with each one's number of links and the one to keep."""
+    return near_duplicate_vectors(_table(spark, source_dir, "embeddings"), threshold=0.95)
