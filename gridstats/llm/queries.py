@@ -6,15 +6,21 @@ to digests, so that results of large runs can be compared and audited.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstats.llm.minmax import near_duplicates
 from gridstats.llm.passages import remove_repeated_passages
+from gridstats.llm.quality import score_quality
+from gridstats.llm.toxicity import toxicity
 from gridstats.llm.vectors import near_duplicate_vectors
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A table of the folder; also lets Python workers on this machine import this package if it isn't installed."""
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
@@ -32,3 +38,17 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of embeddings of cosine 0.95 or more, with each one's number of links and the one to keep."""
     return near_duplicate_vectors(_table(spark, source_dir, "embeddings"), threshold=0.95)
+
+
+def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A toxicity score for every document; a fifth of the documents is held out from learning."""
+    docs = _table(spark, source_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    labels = _table(spark, source_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("target"))
+    return toxicity(docs, labels).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The joint vote of quality heuristics on every document, the trained scorer's score, and whether it is kept."""
+    return score_quality(_table(spark, source_dir, "documents"))
