@@ -18,6 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     round is cut off with a checkpoint, so a lost executor repeats one round.
     A link of a node with itself only makes the node known.
     """
+    links = links.checkpoint()
     alone = links.where("a = b").select(F.col("a").alias("node"))
     stars = _ordered(links.where("a <> b"), "a", "b").distinct().checkpoint()
     state = _fingerprint(stars)

@@ -11,9 +11,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridstats.llm.benchmarks import benchmark_passages
 from gridstats.llm.minmax import near_duplicates
+from gridstats.llm.packing import pack_documents
 from gridstats.llm.passages import remove_repeated_passages
 from gridstats.llm.quality import score_quality
+from gridstats.llm.sharding import shard_documents
 from gridstats.llm.toxicity import toxicity
 from gridstats.llm.vectors import near_duplicate_vectors
 
@@ -52,3 +55,25 @@ def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """The joint vote of quality heuristics on every document, the trained scorer's score, and whether it is kept."""
     return score_quality(_table(spark, source_dir, "documents"))
+
+
+def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eight shards of nearly equal bytes, with a checksum of each text to verify what was written."""
+    docs = _table(spark, source_dir, "documents")
+    checksums = docs.select("doc_id", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    return shard_documents(docs, levels=3).join(checksums, "doc_id").select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The training sequence and offset of every document, or of its pieces where it is too long for one."""
+    return pack_documents(_table(spark, source_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each document stands in benchmark items, and a digest of which."""
+    found = benchmark_passages(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+    hit = F.size("hit_words").cast("long")
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
