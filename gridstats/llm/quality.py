@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from gridstats.llm.bytetext import find_words, span_hashes, text_slices, word_hashes
 from gridstats.llm.linear import FEATURES, bucket_of, sampled, sigmoid, train
+from gridstats.llm.voting import fit_votes
 
 TRAINING_ROWS = 20_000
 MIN_WORDS = 8
@@ -103,25 +104,10 @@ def _vote(batches):
             yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(counts)], names=["pattern", "texts"])
 
 
-def fit_reliabilities(patterns: np.ndarray, texts: np.ndarray, rounds: int = 50) -> np.ndarray:
-    """Probability that a text with each vote pattern is bad, by expectation-maximisation.
-
-    Starts from "bad if any heuristic says so" and assumes that heuristics err
-    independently given the true class; a pseudo-count keeps estimates off 0 and 1.
-    """
+def _probably_bad(patterns: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Probability of a bad text for each pattern; starts from "bad if any heuristic says so"."""
     votes = patterns[:, None] // 3 ** np.arange(len(HEURISTICS)) % 3
-    bad = np.where((votes == 2).any(axis=1), 0.9, 0.05)
-    for _ in range(rounds):
-        odds = np.log((texts @ bad + 1) / (texts @ (1 - bad) + 1))
-        odds = np.full(len(votes), odds)
-        for k in range(votes.shape[1]):
-            said = [texts * (votes[:, k] == v) for v in (1, 2)]
-            for v in (1, 2):
-                given_bad = (said[v - 1] @ bad + 0.5) / ((said[0] + said[1]) @ bad + 1)
-                given_good = (said[v - 1] @ (1 - bad) + 0.5) / ((said[0] + said[1]) @ (1 - bad) + 1)
-                odds += np.where(votes[:, k] == v, np.log(given_bad / given_good), 0)
-        bad = sigmoid(odds)
-    return bad
+    return fit_votes(votes, texts, np.where((votes == 2).any(axis=1), 0.9, 0.05))
 
 
 def score_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", rows: int = TRAINING_ROWS) -> DataFrame:
@@ -135,7 +121,7 @@ def score_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", r
     counted = (docs.select("text").mapInArrow(_vote, "pattern long, texts long")
                .groupBy("pattern").agg(F.sum("texts").alias("texts")).orderBy("pattern").toArrow())
     patterns = counted["pattern"].to_numpy()
-    bad = fit_reliabilities(patterns, counted["texts"].to_numpy().astype(float))
+    bad = _probably_bad(patterns, counted["texts"].to_numpy().astype(float))
 
     def training_rows(batches):
         for batch in batches:

@@ -15,6 +15,7 @@ from gridstats.llm.benchmarks import benchmark_passages
 from gridstats.llm.minmax import near_duplicates
 from gridstats.llm.packing import pack_documents
 from gridstats.llm.passages import remove_repeated_passages
+from gridstats.llm.personal import KINDS, personal_spans
 from gridstats.llm.quality import score_quality
 from gridstats.llm.sharding import shard_documents
 from gridstats.llm.toxicity import toxicity
@@ -77,3 +78,17 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     hit = F.size("hit_words").cast("long")
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data found in each document: counts and a digest of strict spans, and the list of all spans."""
+    docs = _table(spark, source_dir, "documents")
+    rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
+    place = F.struct("start", rank.alias("rank"), F.concat_ws(":", "kind", "start", "end").alias("span"))
+    joined = lambda spans: F.array_join(F.transform(F.array_sort(spans), lambda s: s["span"]), ",")
+    found = personal_spans(docs).groupBy("doc_id").agg(
+        *(F.count(F.when((F.col("kind") == kind) & F.col("strict"), 1)).alias(f"n_{kind}") for kind in KINDS),
+        joined(F.collect_list(F.when(F.col("strict"), place))).alias("base"), joined(F.collect_list(place)).alias("spans"))
+    return docs.select("doc_id").join(found, "doc_id", "left").select(
+        "doc_id", *(F.coalesce(f"n_{kind}", F.lit(0)).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"), F.coalesce("spans", F.lit("")).alias("spans"))

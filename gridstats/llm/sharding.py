@@ -34,9 +34,8 @@ def kd_shards(rows: DataFrame, weight: Column, dimensions: list[Column], levels:
     """
     axes = [f"axis{k}" for k in range(len(dimensions))]
     tied = F.pmod(F.xxhash64(row_id), F.lit(2**(KEY_BITS - VALUE_BITS)))
-    points = rows.select(F.col(row_id), weight.cast("long").alias("weight"), tied.alias("tied"),
+    points = rows.select(F.lit(0).cast("long").alias("node"), F.col(row_id), weight.cast("long").alias("weight"), tied.alias("tied"),
                          *(_dimension(d).alias(a) for d, a in zip(dimensions, axes))).checkpoint()
-    points = points.withColumn("node", F.lit(0).cast("long"))
     for _ in range(levels):
         spread = [(F.max(a) - F.min(a)).alias(a) for a in axes]
         widest = points.groupBy("node").agg(F.sum("weight").alias("total"), *spread)
