@@ -115,7 +115,8 @@ def _in_two_documents(keys: np.ndarray, _) -> np.ndarray:
     return bits
 
 
-def _in_smaller_document(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
+def held_by_smaller(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """For every key, whether an equal one has a smaller owner."""
     order, starts, counts = _runs(keys)
     ordered = owners[order]
     bits = np.empty(len(keys), bool)
@@ -130,7 +131,7 @@ def shared_by_documents(requests: DataFrame) -> DataFrame:
 
 def held_before(requests: DataFrame) -> DataFrame:
     """Answer for each key whether a document smaller than its owner in that group holds it."""
-    return requests.groupBy("part").applyInArrow(lambda table: _answer(table, _in_smaller_document), ANSWER)
+    return requests.groupBy("part").applyInArrow(lambda table: _answer(table, held_by_smaller), ANSWER)
 
 
 def read_answer(answers: pa.Table, step: int, parts: int, keys: np.ndarray) -> np.ndarray:

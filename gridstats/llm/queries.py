@@ -18,6 +18,7 @@ from gridstats.llm.passages import remove_repeated_passages
 from gridstats.llm.personal import KINDS, personal_spans
 from gridstats.llm.quality import score_quality
 from gridstats.llm.sharding import shard_documents
+from gridstats.llm.suffixes import remove_repeated_bytes
 from gridstats.llm.toxicity import toxicity
 from gridstats.llm.vectors import near_duplicate_vectors
 
@@ -92,3 +93,9 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     return docs.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id", *(F.coalesce(f"n_{kind}", F.lit(0)).alias(f"n_{kind}") for kind in KINDS),
         F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"), F.coalesce("spans", F.lit("")).alias("spans"))
+
+
+def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many bytes of each document an earlier one already holds, and a digest of what stays."""
+    cut = remove_repeated_bytes(_table(spark, source_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
