@@ -125,6 +125,16 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed:
     return scramble((total[ends] - total[starts]) * inverse[starts])
 
 
+def rolling_hashes(values: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
+    """Hash of ``values[i:i + width]`` for every position; only the upper half of the bits is well mixed."""
+    base = (_BASE + 2 * 0x632BE59BD9B4E019 * seed) % 2**64
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers_of(base, len(values)), out=total[1:])
+    found = total[width:] - total[:-width]
+    found *= _powers_of(pow(base, -1, 2**64), len(found))
+    return found
+
+
 @lru_cache(maxsize=None)
 def _byte_codes(seed: int) -> np.ndarray:
     return np.random.default_rng(1000 + seed).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

@@ -32,10 +32,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridstats.llm import keyexchange as kx
-from gridstats.llm.bytetext import TextSlice, byte_values, covered, scramble, span_hashes, text_slices, windows
+from gridstats.llm.bytetext import TextSlice, byte_values, covered, rolling_hashes, scramble, span_hashes, text_slices, windows
 
 GRAM = 24
-RUN = "part int, grp int, shared binary, tails binary, lefts binary, sizes binary, owners binary"
+RUN = "part int, grp int, shared binary, tails binary, lefts binary, sizes binary, owners binary, places binary"
+RUN_ARROW = pa.schema([(name, pa.int32() if kind == "int" else pa.binary()) for name, kind in map(str.split, RUN.split(", "))])
 ANSWER = "grp int, part int, step int, bits binary"
 OUT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
@@ -64,10 +65,11 @@ def _find_anchors(text: TextSlice, width: int) -> _Anchors:
     if not len(starts):
         none = np.zeros(0, np.int64)
         return _Anchors(text, none, none, none.astype(np.uint64), none, none)
-    place = np.arange(size - GRAM + 1)
-    grams = span_hashes(byte_values(text), place, place + GRAM, seed=8)
+    grams = rolling_hashes(byte_values(text), GRAM, seed=8)
     bits = np.uint64(max(22, size.bit_length()))
-    least = grams >> bits << bits | place.astype(np.uint64)
+    least = grams >> bits
+    least <<= bits
+    least |= np.arange(len(grams), dtype=np.uint64)
     reach, wanted = 1, width - GRAM + 1
     while 2 * reach <= wanted:
         least = np.minimum(least[:-reach], least[reach:])
@@ -77,7 +79,7 @@ def _find_anchors(text: TextSlice, width: int) -> _Anchors:
     anchor = (least[starts] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
     row = np.repeat(np.arange(text.rows), counts)
     first = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])])
-    return _Anchors(text, anchor[first], row[first], grams[anchor[first]], first, starts)
+    return _Anchors(text, anchor[first], row[first], scramble(grams[anchor[first]]), first, starts)
 
 
 def _group_grams(found: list[_Anchors], owners: np.ndarray) -> np.ndarray:
@@ -87,65 +89,84 @@ def _group_grams(found: list[_Anchors], owners: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class _Suffixes:
-    """Distinct contexts of a group's shared anchors, ordered by part and suffix."""
+class _Contexts:
+    """Distinct surroundings of a group's shared anchors, ordered by part and hash, with their smallest owners.
+
+    ``example`` is one anchor of each among all anchors of the group, and
+    ``of`` the context of every anchor.
+    """
 
-    around: np.ndarray
-    sizes: np.ndarray
-    owners: np.ndarray
     parts: np.ndarray
-    entry_of: list[np.ndarray]
+    owners: np.ndarray
+    example: np.ndarray
+    of: np.ndarray
+
+
+def _reach(anchors: _Anchors, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many bytes of the document stand before and from each anchor, as far as a window can reach."""
+    begin, end = anchors.text.offsets[anchors.row], anchors.text.offsets[anchors.row + 1]
+    return np.minimum(anchors.at - begin, width - GRAM), np.minimum(end - anchors.at, width)
 
 
-def _shared_suffixes(found, owners, answers, parts, width) -> tuple[list[_Anchors], _Suffixes]:
+def _shared_contexts(found, owners, answers, parts, width) -> tuple[list[_Anchors], _Contexts]:
     grams = _group_grams(found, owners)
     shared = grams[kx.read_answer(answers, 1, parts, grams)] >> np.uint64(17)
     found = [f.only(np.isin(f.grams >> np.uint64(17), shared)) for f in found]
-    left = width - GRAM
-    around, sizes = [np.zeros((0, left + width), np.uint8)], [np.zeros((0, 2), np.uint8)]
+    none = np.zeros(0, np.uint64)
+    contexts = [none]
     for f in found:
-        begin, end = f.text.offsets[f.row], f.text.offsets[f.row + 1]
-        at = f.at[:, None] + np.arange(-left, width)
-        inside = (at >= begin[:, None]) & (at < end[:, None])
-        around.append(np.where(inside, f.text.data[np.clip(at, 0, len(f.text.data) - 1)], 0).astype(np.uint8))
-        sizes.append(np.stack([np.minimum(f.at - begin, left), np.minimum(end - f.at, width)], 1).astype(np.uint8))
-    around, sizes = np.concatenate(around), np.concatenate(sizes)
-    owner = np.concatenate([owners[f.text.first + f.row] for f in found] or [np.zeros(0, np.uint64)])
-    gram = np.concatenate([f.grams for f in found] or [np.zeros(0, np.uint64)])
-    flat = np.concatenate([around, sizes], axis=1).astype(np.uint64).ravel() + np.uint64(1)
-    bounds = np.arange(len(around) + 1) * (left + width + 2)
-    context = span_hashes(flat, bounds[:-1], bounds[1:], seed=9)
-    order = np.lexsort((owner, context))
+        before, after = _reach(f, width)
+        inside = span_hashes(byte_values(f.text), f.at - before, f.at + after, seed=9)
+        contexts.append(scramble(inside + (before * 256 + after).astype(np.uint64)))
+    context = np.concatenate(contexts)
+    owner = np.concatenate([none, *(owners[f.text.first + f.row] for f in found)])
+    gram = np.concatenate([none, *(f.grams for f in found)])
+    part = ((gram >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+    order = np.argsort(context)
+    order = order[np.argsort(part[order], kind="stable")]
     new = np.r_[True, context[order][1:] != context[order][:-1]] if len(order) else np.zeros(0, bool)
-    chosen = order[new]
-    part = ((gram[chosen] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-    by_suffix = np.argsort(np.ascontiguousarray(around[chosen, left:]).view(f"S{width}").ravel(), kind="stable")
-    by_part = by_suffix[np.argsort(part[by_suffix], kind="stable")]
-    rank = np.empty(len(chosen), np.int64)
-    rank[by_part] = np.arange(len(chosen))
-    entry = np.empty(len(order), np.int64)
-    entry[order] = rank[np.cumsum(new) - 1]
-    chosen = chosen[by_part]
-    cuts = np.cumsum([len(f.at) for f in found])[:-1] if found else []
-    return found, _Suffixes(around[chosen], sizes[chosen], owner[chosen], part[by_part], np.split(entry, cuts))
-
-
-def _send_runs(group: int, entries: _Suffixes, width: int) -> pa.Table:
-    """One front-coded run for every part."""
+    of = np.empty(len(order), np.int64)
+    of[order] = np.cumsum(new) - 1
+    least = np.minimum.reduceat(owner[order], np.flatnonzero(new)) if len(order) else none
+    return found, _Contexts(part[order[new]], least, order[new], of)
+
+
+def _surroundings(found: list[_Anchors], chosen: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes around the chosen anchors of a group, zeros beyond the document, and how far they reach."""
+    left = width - GRAM
+    around = np.zeros((len(chosen), left + width), np.uint8)
+    reach = np.zeros((len(chosen), 2), np.uint8)
+    seen = 0
+    for f in found:
+        rows = np.flatnonzero((chosen >= seen) & (chosen < seen + len(f.at)))
+        own = chosen[rows] - seen
+        before, after = (side[own] for side in _reach(f, width))
+        shift = np.arange(-left, width, dtype=np.int32)
+        at = f.at[own].astype(np.int32)[:, None] + shift
+        inside = (shift >= -before[:, None]) & (shift < after[:, None])
+        around[rows] = np.where(inside, f.text.data[np.clip(at, 0, len(f.text.data) - 1)], 0)
+        reach[rows] = np.stack([before, after], axis=1)
+        seen += len(f.at)
+    return around, reach
+
+
+def _send_runs(group: int, found: list[_Anchors], contexts: _Contexts, width: int) -> pa.Table:
+    """One sorted, front-coded run for every part; ``places`` leads back to the order of the contexts."""
     left = width - GRAM
-    edges = np.flatnonzero(np.r_[True, entries.parts[1:] != entries.parts[:-1]]) if len(entries.parts) else []
+    all_around, all_reach = _surroundings(found, contexts.example, width)
+    edges = np.searchsorted(contexts.parts, np.unique(contexts.parts))
     rows = []
-    for begin, end in zip(edges, [*edges[1:], len(entries.parts)]):
-        suffix = entries.around[begin:end, left:]
+    for begin, end in zip(edges, [*edges[1:], len(contexts.parts)]):
+        around, reach = all_around[begin:end], all_reach[begin:end]
+        order = np.argsort(np.ascontiguousarray(around[:, left:]).view(f"S{width}").ravel(), kind="stable")
+        suffix = around[order, left:]
         differs = np.ones((len(suffix), width + 1), bool)
         differs[1:, :width] = suffix[1:] != suffix[:-1]
         shared = differs.argmax(axis=1)
-        rows.append((int(entries.parts[begin]), group, shared.astype(np.uint8).tobytes(),
-                     suffix[np.arange(width) >= shared[:, None]].tobytes(), entries.around[begin:end, :left].tobytes(),
-                     entries.sizes[begin:end].tobytes(), kx.squeeze(entries.owners[begin:end])))
-    kinds = [pa.int32()] * 2 + [pa.binary()] * 5
-    names = [field.split()[0] for field in RUN.split(", ")]
-    return pa.table([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names=names)
+        rows.append((int(contexts.parts[begin]), group, shared.astype(np.uint8).tobytes(),
+                     suffix[np.arange(width) >= shared[:, None]].tobytes(), around[order, :left].tobytes(),
+                     reach[order].tobytes(), kx.squeeze(contexts.owners[begin:end][order]), kx.squeeze(order)))
+    return pa.table([pa.array([r[k] for r in rows], field.type) for k, field in enumerate(RUN_ARROW)], schema=RUN_ARROW)
 
 
 def merge_runs(runs: list[tuple[bytes, bytes]], width: int) -> tuple[list[int], list[int]]:
@@ -244,9 +265,11 @@ def _judge(table: pa.Table, width: int) -> pa.Table:
         if len(full):
             keys = scramble(before[full] + block[full].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
             earlier[full, offset] = kx.held_by_smaller(keys, owners[full])
+    ends = np.cumsum(counts)
+    places = np.concatenate([kx.expand(x).astype(np.int64) + e - c for x, c, e in zip(column("places"), counts, ends)])
     answer = np.empty_like(earlier)
-    answer[merged] = earlier
-    packed, ends = np.packbits(answer, axis=1), np.cumsum(counts)
+    answer[places[merged]] = earlier
+    packed = np.packbits(answer, axis=1)
     return pa.table({"grp": table["grp"], "part": table["part"], "step": pa.array([2] * len(counts), pa.int32()),
                      "bits": pa.array([packed[e - c: e].tobytes() for c, e in zip(counts, ends)], pa.binary())})
 
@@ -268,21 +291,23 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 50, doc_id: str = "doc_i
 
     def send_suffixes(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
-            return pa.schema([(n, pa.int32() if t == "int" else pa.binary()) for n, t in map(str.split, RUN.split(", "))]).empty_table()
-        _, entries = _shared_suffixes(*read(table), answers, parts, width)
-        return _send_runs(table["grp"][0].as_py(), entries, width)
+            return RUN_ARROW.empty_table()
+        found, contexts = _shared_contexts(*read(table), answers, parts, width)
+        return _send_runs(table["grp"][0].as_py(), found, contexts, width)
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         found, owners = read(table)
-        found, entries = _shared_suffixes(found, owners, answers, parts, width)
+        found, contexts = _shared_contexts(found, owners, answers, parts, width)
         bits = {p: b for p, s, b in zip(*(answers[c].to_pylist() for c in ("part", "step", "bits"))) if s == 2}
-        packed = np.frombuffer(b"".join(bits[p] for p in sorted(bits)), np.uint8).reshape(len(entries.parts), -1)
+        packed = np.frombuffer(b"".join(bits[p] for p in sorted(bits)), np.uint8).reshape(len(contexts.parts), -1)
         earlier = np.unpackbits(packed, axis=1, count=width - GRAM + 1).astype(bool)
-        rows = []
-        for f, entry in zip(found, entries.entry_of):
+        rows, seen = [], 0
+        for f in found:
+            context = contexts.of[seen: seen + len(f.at)]
+            seen += len(f.at)
             of = np.repeat(np.arange(len(f.at)), np.diff(np.r_[f.first, len(f.windows)]))
-            repeated = (entries.owners[entry] < owners[f.text.first + f.row])[of]
-            repeated |= earlier[entry[of], f.at[of] - f.windows]
+            repeated = (contexts.owners[context] < owners[f.text.first + f.row])[of]
+            repeated |= earlier[context[of], f.at[of] - f.windows]
             gone = covered(len(f.text.data), f.windows[repeated], width)
             opens = gone.copy()
             opens[1:] &= ~gone[:-1]
