@@ -30,7 +30,8 @@ def kd_shards(rows: DataFrame, weight: Column, dimensions: list[Column], levels:
     """``(row_id, weight, shard)`` with ``2**levels`` shards of nearly equal weight.
 
     ``dimensions`` are numbers from 0 to 1. Half of a node's weight goes to
-    either side, give or take one row.
+    either side, give or take one row. The cuts have one row for each node, at
+    most ``2**levels``, and are sent to every task.
     """
     axes = [f"axis{k}" for k in range(len(dimensions))]
     tied = F.pmod(F.xxhash64(row_id), F.lit(2**(KEY_BITS - VALUE_BITS)))
@@ -44,14 +45,14 @@ def kd_shards(rows: DataFrame, weight: Column, dimensions: list[Column], levels:
                              F.lit(0).cast("long").alias("below")).checkpoint()
         key = F.element_at(F.array(*axes), F.col("axis")) * 2**(KEY_BITS - VALUE_BITS) + F.col("tied")
         for left in range(KEY_BITS - STEP_BITS, -1, -STEP_BITS):
-            inside = (points.join(cuts, "node").withColumn("bin", F.shiftright(key, left))
+            inside = (points.join(F.broadcast(cuts), "node").withColumn("bin", F.shiftright(key, left))
                       .where(F.shiftright("bin", STEP_BITS) == F.col("prefix"))
                       .groupBy("node", "total", "axis", "below", "bin").agg(F.sum("weight").alias("weight")))
             upto = F.sum("weight").over(Window.partitionBy("node").orderBy("bin")) + F.col("below")
             cuts = (inside.withColumn("upto", upto).where("2 * upto >= total").groupBy("node", "total", "axis")
                     .agg(F.min(F.struct("bin", (F.col("upto") - F.col("weight")).alias("below"))).alias("first"))
                     .select("node", "total", "axis", F.col("first.bin").alias("prefix"), "first.below").checkpoint())
-        points = points.join(cuts.select("node", "axis", "prefix"), "node").withColumn(
+        points = points.join(F.broadcast(cuts.select("node", "axis", "prefix")), "node").withColumn(
             "node", F.col("node") * 2 + (key > F.col("prefix")).cast("long")).drop("axis", "prefix")
     return points.select(row_id, "weight", F.col("node").cast("int").alias("shard"))
 
