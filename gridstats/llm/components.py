@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SALTS = 4
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links (a, b)``; a component is its smallest node.
@@ -23,11 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     stars = _ordered(links.where("a <> b"), "a", "b").distinct().checkpoint()
     state = _fingerprint(stars)
     while True:
-        both = stars.select(F.col("high").alias("u"), F.col("low").alias("v")).union(stars.select("low", "high"))
-        lowest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("high"), F.col("m").alias("low"))
-        lowest = large.groupBy("high").agg(F.min("low").alias("m"))
-        small = large.join(lowest, "high")
+        large = _with_lowest(stars, "low", "high").select("high", F.coalesce("m", "low").alias("low"))
+        small = _with_lowest(large, "high", "low")
         stars = (_ordered(small.where("low <> m"), "low", "m")
                  .union(small.select("high", F.col("m").alias("low"))).distinct().checkpoint())
         if (new := _fingerprint(stars)) == state:
@@ -42,6 +41,18 @@ def _ordered(links: DataFrame, a: str, b: str) -> DataFrame:
     return links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
 
 
+def _with_lowest(stars: DataFrame, node: str, other: str) -> DataFrame:
+    """Adds ``m``: the smallest node below ``node`` that it is linked with, NULL where it has none.
+
+    The centre of a large component has a link to every member, so its links
+    are dealt into ``SALTS`` parts, which adaptive execution can split further.
+    """
+    lowest = stars.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("m"))
+    lowest = lowest.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salt = F.pmod(F.xxhash64(other), F.lit(SALTS)).cast("int")
+    return stars.withColumn("salt", salt).join(lowest, [node, "salt"], "left").drop("salt")
+
+
 def _fingerprint(stars: DataFrame) -> tuple:
     return tuple(stars.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first())
 
