@@ -19,7 +19,7 @@ def job_names() -> list[str]:
         if name.startswith("_") or not callable(fn) or not inspect.isfunction(fn):
             continue
         params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "source_dir"]:
+        if params[:2] == ["spark", "source_dir"] and inspect.signature(fn).return_annotation == "DataFrame":
             names.append(name)
     return sorted(names)
 
@@ -32,6 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--week", type=int)
     parser.add_argument("--season-type")
     parser.add_argument("--position")
+    parser.add_argument("--stat", help="ranked column, for leaderboard")
     parser.add_argument("--name", help="player name, for player_season_report")
     parser.add_argument("--store-dir", help="store folder for jobs that write tables")
     parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
@@ -44,7 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     accepted = inspect.signature(fn).parameters
     options = {
         "year": args.year, "week": args.week, "season_type": args.season_type,
-        "position": args.position, "name": args.name, "store_dir": args.store_dir,
+        "position": args.position, "stat": args.stat, "name": args.name, "store_dir": args.store_dir,
     }
     kwargs = {k: v for k, v in options.items() if v is not None and k in accepted}
     result = fn(spark, args.source_dir, **kwargs)

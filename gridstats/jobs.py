@@ -176,16 +176,6 @@ def all_position_leaderboards(spark: SparkSession, source_dir: str, *, year: int
                                          position=position, season_type=season_type)
 
 
-def latest_week(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
-                season_type: str = DEFAULT_SEASON_TYPE) -> int:
-    """The last week of the season with a scheduled game (0 when there is none)."""
-    game = read_tables(spark, source_dir, ("game",)).game
-    row = game.where((F.col("season_year") == year) & (F.col("season_type") == season_type)).agg(
-        F.max("week").alias("week")
-    ).first()
-    return int(row["week"]) if row and row["week"] is not None else 0
-
-
 # Data quality ------------------------------------------------------------------
 
 def orphan_player_plays(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -228,7 +218,7 @@ def validate_play_keys(spark: SparkSession, source_dir: str, *, store_dir: str |
     """Count each key rule's violations; the offending rows go to ``<store_dir>/key_violations``."""
     from gridstats.plans import quality
 
-    store = store_dir or job_dir(spark, "validate_play_keys", source_dir)
+    store = job_dir(spark, "validate_play_keys", source_dir, store_dir)
     tables = read_tables(spark, source_dir, ("game", "play", "agg_play", "play_player", "player"))
     return quality.validate_play_keys(tables, f"{store}/key_violations")
 
@@ -326,7 +316,7 @@ def opponent_adjusted_offense(spark: SparkSession, source_dir: str, *, year: int
 def apply_roster_changes(spark: SparkSession, source_dir: str, *, store_dir: str | None = None) -> DataFrame:
     from gridstats.plans import roster
 
-    store = store_dir or job_dir(spark, "apply_roster_changes", source_dir)
+    store = job_dir(spark, "apply_roster_changes", source_dir, store_dir)
     tables = read_tables(spark, source_dir, ("player", "roster_change"))
     return roster.store_roster_changes(spark, tables.player, tables.roster_change, f"{store}/player")
 
@@ -342,7 +332,7 @@ def upsert_game_state(spark: SparkSession, source_dir: str, *, store_dir: str |
     """Merge the score feed into the stored game table (``<store_dir>/game``) and return it."""
     from gridstats.plans import roster
 
-    store = store_dir or job_dir(spark, "upsert_game_state", source_dir)
+    store = job_dir(spark, "upsert_game_state", source_dir, store_dir)
     tables = read_tables(spark, source_dir, ("game", "game_feed"))
     return roster.store_game_state(spark, tables.game, tables.game_feed, f"{store}/game")
 
@@ -374,7 +364,7 @@ def first_down_model(spark: SparkSession, source_dir: str, *, test_year: int = 2
     """Train on seasons before ``test_year`` and score its plays; the model and metrics are saved."""
     from gridstats.plans import models
 
-    target = model_dir or job_dir(spark, "first_down_model", source_dir)
+    target = job_dir(spark, "first_down_model", source_dir, model_dir)
     return models.first_down_model(read_tables(spark, source_dir, ("play", "game")), test_year=test_year,
                                    model_dir=target)
 
@@ -385,7 +375,7 @@ def live_scoreboard_stream(spark: SparkSession, source_dir: str, *, store_dir: s
     """Run the scoreboard stream over the delivered feed until caught up; return the scoreboard."""
     from gridstats.streaming import scoreboard
 
-    store = store_dir or job_dir(spark, "live_scoreboard_stream", source_dir)
+    store = job_dir(spark, "live_scoreboard_stream", source_dir, store_dir)
     game = read_tables(spark, source_dir, ("game",)).game
     scoreboard.run_live_scoreboard(spark, game, source_dir, store).awaitTermination()
     return scoreboard.read_scoreboard(spark, store)
@@ -394,7 +384,7 @@ def live_scoreboard_stream(spark: SparkSession, source_dir: str, *, store_dir: s
 def live_team_week_stream(spark: SparkSession, source_dir: str, *, store_dir: str | None = None) -> DataFrame:
     from gridstats.streaming import weekly
 
-    store = store_dir or job_dir(spark, "live_team_week_stream", source_dir)
+    store = job_dir(spark, "live_team_week_stream", source_dir, store_dir)
     tables = read_tables(spark, source_dir, ("agg_play", "game"))
     weekly.run_live_team_week(spark, tables.agg_play, tables.game, source_dir, store).awaitTermination()
     return weekly.read_team_week(spark, store)
@@ -403,7 +393,7 @@ def live_team_week_stream(spark: SparkSession, source_dir: str, *, store_dir: st
 def live_player_week_stream(spark: SparkSession, source_dir: str, *, store_dir: str | None = None) -> DataFrame:
     from gridstats.streaming import weekly
 
-    store = store_dir or job_dir(spark, "live_player_week_stream", source_dir)
+    store = job_dir(spark, "live_player_week_stream", source_dir, store_dir)
     tables = read_tables(spark, source_dir, ("play", "game", "player"))
     weekly.run_live_player_week(spark, tables.play, tables.game, tables.player, source_dir, store).awaitTermination()
     return weekly.read_player_week(spark, store)
@@ -412,12 +402,6 @@ def live_player_week_stream(spark: SparkSession, source_dir: str, *, store_dir:
 # Reference SQL of each job at its default parameters ------------------------
 
 _PLAYER_DEFAULTS = {"year": DEFAULT_YEAR, "season_type": DEFAULT_SEASON_TYPE, "week": 0}
-_LATEST_WEEK_SQL = (
-    f"(SELECT COALESCE(MAX(week), 0) FROM game WHERE season_year = {DEFAULT_YEAR} "
-    f"AND season_type = '{DEFAULT_SEASON_TYPE}')"
-)
-
-
 _LATEST_PLAYED_WEEK_SQL = (
     f"(SELECT COALESCE(MAX(week), 0) FROM game WHERE season_year = {DEFAULT_YEAR} "
     f"AND season_type = '{DEFAULT_SEASON_TYPE}' AND home_score IS NOT NULL)"
@@ -476,8 +460,8 @@ REFERENCE_SQL: dict[str, tuple[str, dict]] = {
     "live_scoreboard_stream": ("live_scoreboard_stream", {}),
     "live_team_week_stream": ("live_team_week_stream", {}),
     "live_player_week_stream": ("live_player_week_stream", {}),
-    "weekly_report": ("weekly_report", {**_PLAYER_DEFAULTS, "position": "RB", "week": _LATEST_WEEK_SQL}),
-    "nightly_report_job": ("weekly_report", {**_PLAYER_DEFAULTS, "position": "RB", "week": _LATEST_WEEK_SQL}),
+    "weekly_report": ("weekly_report", {**_PLAYER_DEFAULTS, "position": "RB", "week": _LATEST_PLAYED_WEEK_SQL}),
+    "nightly_report_job": ("weekly_report", {**_PLAYER_DEFAULTS, "position": "RB", "week": _LATEST_PLAYED_WEEK_SQL}),
     **{
         f"top_{stat}_{position.lower()}": _board_sql(stat, position)
         for stat in catalog.BOARDS
@@ -510,7 +494,7 @@ def seed_missing_teams(spark: SparkSession, source_dir: str, *, candidates=None,
                        store_dir: str | None = None) -> DataFrame:
     from gridstats.plans import maintenance
 
-    store = store_dir or job_dir(spark, "seed_missing_teams", source_dir)
+    store = job_dir(spark, "seed_missing_teams", source_dir, store_dir)
     team = read_tables(spark, source_dir, ("team",)).team
     cands = maintenance.candidate_frame(spark, candidates or maintenance.DEFAULT_TEAM_CANDIDATES)
     return maintenance.seed_missing_teams(spark, team, cands, f"{store}/team")
@@ -520,7 +504,7 @@ def rename_team_codes(spark: SparkSession, source_dir: str, *, mapping=None,
                       store_dir: str | None = None) -> DataFrame:
     from gridstats.plans import maintenance
 
-    store = store_dir or job_dir(spark, "rename_team_codes", source_dir)
+    store = job_dir(spark, "rename_team_codes", source_dir, store_dir)
     tables = read_tables(spark, source_dir, ("game", "play", "play_player"))
     return maintenance.rename_team_codes(tables, mapping or maintenance.DEFAULT_CODE_MAP, store)
 
@@ -528,14 +512,14 @@ def rename_team_codes(spark: SparkSession, source_dir: str, *, mapping=None,
 def load_play_by_play(spark: SparkSession, source_dir: str, *, store_dir: str | None = None) -> DataFrame:
     from gridstats.plans import maintenance
 
-    store = store_dir or job_dir(spark, "load_play_by_play", source_dir)
+    store = job_dir(spark, "load_play_by_play", source_dir, store_dir)
     return maintenance.load_play_by_play(spark, source_dir, store)
 
 
 def refresh_weeks(spark: SparkSession, source_dir: str, *, store_dir: str | None = None) -> DataFrame:
     from gridstats.plans import maintenance
 
-    store = store_dir or job_dir(spark, "refresh_weeks", source_dir)
+    store = job_dir(spark, "refresh_weeks", source_dir, store_dir)
     delivery = read_tables(spark, source_dir, ("game", "play", "agg_play", "play_player"))
     return maintenance.refresh_weeks(spark, delivery, store)
 
@@ -544,16 +528,16 @@ def materialize_weekly_tables(spark: SparkSession, source_dir: str, *,
                               store_dir: str | None = None) -> DataFrame:
     from gridstats.plans import maintenance
 
-    store = store_dir or job_dir(spark, "materialize_weekly_tables", source_dir)
+    store = job_dir(spark, "materialize_weekly_tables", source_dir, store_dir)
     return maintenance.materialize_weekly_tables(read_tables(spark, source_dir, PLAYER_INPUTS), store)
 
 
 def dedupe_player_plays(spark: SparkSession, source_dir: str, *, store_dir: str | None = None) -> DataFrame:
     from gridstats.plans import maintenance
 
-    store = store_dir or job_dir(spark, "dedupe_player_plays", source_dir)
-    pp = read_tables(spark, source_dir, ("play_player",)).play_player
-    return maintenance.write_deduped_player_plays(pp, f"{store}/play_player")
+    store = job_dir(spark, "dedupe_player_plays", source_dir, store_dir)
+    tables = read_tables(spark, source_dir, ("play_player", "game"))
+    return maintenance.write_deduped_player_plays(tables.play_player, tables.game, f"{store}/play_player")
 
 
 # Reports --------------------------------------------------------------------
@@ -561,7 +545,7 @@ def dedupe_player_plays(spark: SparkSession, source_dir: str, *, store_dir: str
 def weekly_report(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
                   week: int | None = None, season_type: str = DEFAULT_SEASON_TYPE,
                   store_dir: str | None = None) -> DataFrame:
-    """Build and store the weekly report; ``week`` defaults to the season's latest scheduled week.
+    """Build and store the weekly report; ``week`` defaults to the season's latest played week.
 
     The report is written below ``store_dir`` (``weekly_report``, partitioned
     by report season and week), replacing an earlier run of the same week,
@@ -570,10 +554,10 @@ def weekly_report(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_Y
     from gridstats.plans import reports
 
     if week is None:
-        week = latest_week(spark, source_dir, year=year, season_type=season_type)
+        week = latest_played_week(spark, source_dir, year=year, season_type=season_type)
     report = reports.weekly_report(read_tables(spark, source_dir, PLAYER_INPUTS), year=year, week=week,
                                    season_type=season_type)
-    store = store_dir or job_dir(spark, "weekly_report", source_dir)
+    store = job_dir(spark, "weekly_report", source_dir, store_dir)
     return reports.store_report(report, store, year=year, week=week, season_type=season_type)
 
 
@@ -584,10 +568,10 @@ def weekly_report_html(spark: SparkSession, source_dir: str, *, year: int = DEFA
     from gridstats.plans import reports
 
     if week is None:
-        week = latest_week(spark, source_dir, year=year, season_type=season_type)
+        week = latest_played_week(spark, source_dir, year=year, season_type=season_type)
     report = reports.weekly_report(read_tables(spark, source_dir, PLAYER_INPUTS), year=year, week=week,
                                    season_type=season_type)
-    store = store_dir or job_dir(spark, "weekly_report_html", source_dir)
+    store = job_dir(spark, "weekly_report_html", source_dir, store_dir)
     return reports.store_report_html(reports.report_html(report), store, year=year, week=week,
                                      season_type=season_type)
 
@@ -598,8 +582,8 @@ def nightly_report_job(spark: SparkSession, source_dir: str, *, year: int = DEFA
     from gridstats.plans import reports
 
     if week is None:
-        week = latest_week(spark, source_dir, year=year, season_type=season_type)
-    store = store_dir or job_dir(spark, "nightly_report_job", source_dir)
+        week = latest_played_week(spark, source_dir, year=year, season_type=season_type)
+    store = job_dir(spark, "nightly_report_job", source_dir, store_dir)
     delivery = read_tables(spark, source_dir)
     return reports.nightly_report_job(spark, delivery, store, year=year, week=week,
                                       season_type=season_type)

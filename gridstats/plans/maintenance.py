@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from gridstats.operators.broadcast import broadcast_if_small
 from gridstats.plans import players as player_plans
 from gridstats.plans import teams as team_plans
 from gridstats.sources import schemas
-from gridstats.sources.tables import PlayTables, table_path, write_partitioned
+from gridstats.sources.tables import PlayTables, read_stored, table_path, write_partitioned
 
 # Club codes the league introduced when three clubs moved; the team table of a
 # fresh database predates them.
@@ -37,12 +36,11 @@ DEFAULT_CODE_MAP = {"GRV": "GLR", "ORB": "ORC", "SVL": "SLT"}
 WEEK = list(schemas.WEEK_PARTITION)
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been stored there."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def with_weeks(rows: DataFrame, game: DataFrame) -> DataFrame:
+    """``rows`` with the season, season type and week of their game; NULL where the game is unknown."""
+    if set(WEEK) <= set(rows.columns):
+        return rows
+    return rows.join(game.select("gsis_id", *WEEK).dropDuplicates(["gsis_id"]), "gsis_id", "left")
 
 
 # Teams ----------------------------------------------------------------------
@@ -120,16 +118,19 @@ def code_rename_summary(tables: PlayTables, mapping: Mapping[str, str]) -> DataF
 def rename_team_codes(tables: PlayTables, mapping: Mapping[str, str], store_dir: str) -> DataFrame:
     """Write ``game``, ``play`` and ``play_player`` with legacy codes replaced; return the summary.
 
-    The rewritten copies go to ``store_dir``; rerunning with the same input
-    rewrites identical tables, and renaming an already renamed store changes
-    no further rows.
+    Tables that ``store_dir`` already holds are rewritten in place, others are
+    copied there from ``tables``, partitioned by week like every stored fact
+    table. Renaming an already renamed store changes no further rows.
     """
     summary = code_rename_summary(tables, mapping)
     targets = {"game": ("home_team", "away_team"), "play": ("pos_team",), "play_player": ("team",)}
     for name, columns in targets.items():
-        renamed_codes(getattr(tables, name), columns, mapping).write.mode("overwrite").parquet(
-            f"{store_dir}/{name}"
-        )
+        path = f"{store_dir}/{name}"
+        stored = read_stored(tables.game.sparkSession, path)
+        rows = with_weeks(getattr(tables, name), tables.game) if stored is None else stored
+        renamed = renamed_codes(rows, columns, mapping)
+        # Materialized first where the write replaces the table it reads.
+        write_partitioned(renamed if stored is None else renamed.checkpoint(), path, WEEK)
     return summary
 
 
@@ -182,7 +183,8 @@ def split_delivery(tables: PlayTables) -> tuple[dict[str, DataFrame], DataFrame]
     quarantined.append(_quarantine(play_keyed.join(game_weeks, "gsis_id", "left_anti"), "play", "no_game"))
     play_ok = play_keyed.join(game_weeks, "gsis_id", "inner")
 
-    play_keys3 = play_ok.select("gsis_id", "drive_id", "play_id", *WEEK)
+    play_keys3 = play_ok.select("gsis_id", "drive_id", "play_id", *WEEK).dropDuplicates(
+        ["gsis_id", "drive_id", "play_id"])
     agg = tables.agg_play
     quarantined.append(_quarantine(agg.where(_null_key("agg_play")), "agg_play", "null_key"))
     agg_keyed = agg.where(~_null_key("agg_play"))
@@ -258,10 +260,10 @@ def load_play_by_play(spark: SparkSession, source_dir: str, store_dir: str) -> D
     read_counts = read_counts.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_read"))
     written = None
     for name in LOAD_ORDER:
-        part = spark.read.parquet(f"{store_dir}/{name}").select(F.lit(name).alias("table_name"))
+        part = spark.read.schema(stored[name].schema).parquet(f"{store_dir}/{name}").select(F.lit(name).alias("table_name"))
         written = part if written is None else written.unionByName(part)
     written = written.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_written"))
-    held = spark.read.parquet(f"{store_dir}/_quarantine").groupBy("table_name").agg(
+    held = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{store_dir}/_quarantine").groupBy("table_name").agg(
         F.count(F.lit(1)).alias("rows_quarantined")
     )
     return (
@@ -285,7 +287,8 @@ def refresh_weeks(spark: SparkSession, delivery: PlayTables, store_dir: str) ->
     partition overwrite, so only their partitions change and other weeks stay
     untouched. Facts are written before games, and a rerun of the same
     delivery rewrites the same partitions, so a stopped run can simply be
-    started again.
+    started again. An accepted week without plays replaces the stored ones by
+    one row without a game, which ``read_store`` leaves out.
     """
     delivered_games = delivery.game.where(F.col("gsis_id").isNotNull())
     delivered_weeks = delivered_games.select(*WEEK).distinct()
@@ -309,6 +312,8 @@ def refresh_weeks(spark: SparkSession, delivery: PlayTables, store_dir: str) ->
     }
     for name in ("play", "agg_play", "play_player", "game"):
         rows = stamped[name].join(accepted, WEEK, "left_semi")
+        emptied = accepted.join(rows.select(*WEEK).distinct(), WEEK, "left_anti")
+        rows = rows.unionByName(emptied, allowMissingColumns=True)
         write_partitioned(rows, f"{store_dir}/{name}", WEEK, dynamic=True)
 
     def per_week(df: DataFrame, alias: str) -> DataFrame:
@@ -367,7 +372,13 @@ def dedupe_player_plays(play_player: DataFrame) -> DataFrame:
     return play_player.dropDuplicates()
 
 
-def write_deduped_player_plays(play_player: DataFrame, path: str) -> DataFrame:
-    dedupe_player_plays(play_player).write.mode("overwrite").parquet(path)
-    return play_player.sparkSession.read.parquet(path)
+def write_deduped_player_plays(play_player: DataFrame, game: DataFrame, path: str) -> DataFrame:
+    """Remove repeats from the table at ``path``, or store ``play_player`` there without them."""
+    spark = play_player.sparkSession
+    stored = read_stored(spark, path)
+    if stored is None:
+        write_partitioned(with_weeks(dedupe_player_plays(play_player), game), path, WEEK)
+    else:
+        write_partitioned(dedupe_player_plays(stored).checkpoint(), path, WEEK)
+    return spark.read.parquet(path).select(*play_player.columns)
 

@@ -62,7 +62,7 @@ def player_sections(weekly: DataFrame, limit: int = catalog.BOARD_SIZE) -> DataF
 
 def team_section(ranking: DataFrame) -> DataFrame:
     long = ranking.select(
-        F.lit(TEAM_SECTION).alias("section"), "rank", F.col("pos_team").alias("name"),
+        F.lit(TEAM_SECTION).alias("section"), "rank", F.lit(None).cast("string").alias("name"),
         F.col("pos_team").alias("team"), "year", "week",
         F.explode(_measure_pairs(REPORT_COLUMNS)).alias("m"),
     )
@@ -153,23 +153,30 @@ def _week_stamp(year: int, week: int, season_type: str) -> dict[str, Column]:
 def _stored_week(spark: SparkSession, path: str, year: int, week: int, season_type: str) -> DataFrame:
     return spark.read.parquet(path).where(
         (F.col("report_year") == int(year)) & (F.col("report_season_type") == season_type)
-        & (F.col("report_week") == int(week))
+        & (F.col("report_week") == int(week)) & F.col("section").isNotNull()
     ).drop(*REPORT_PARTITIONS)
 
 
+def _replace_week(rows: DataFrame, path: str, year: int, week: int, season_type: str) -> None:
+    """Store one week's rows; a week without any gets a row of NULLs, which replaces an earlier report."""
+    rows = rows.checkpoint()
+    if rows.isEmpty():
+        nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema]
+        rows = rows.sparkSession.range(1).select(*nothing)
+    write_partitioned(rows.withColumns(_week_stamp(year, week, season_type)), path, REPORT_PARTITIONS, dynamic=True)
+
+
 def store_report(report: DataFrame, store_dir: str, *, year: int, week: int, season_type: str) -> DataFrame:
     """Write the week's report below ``store_dir``, replacing an earlier run of that week; return it as stored."""
     path = f"{store_dir}/weekly_report"
-    write_partitioned(report.withColumns(_week_stamp(year, week, season_type)), path, REPORT_PARTITIONS,
-                      dynamic=True)
+    _replace_week(report, path, year, week, season_type)
     return _stored_week(report.sparkSession, path, year, week, season_type).select(*REPORT_COLUMNS_OUT)
 
 
 def store_report_html(docs: DataFrame, store_dir: str, *, year: int, week: int, season_type: str) -> DataFrame:
     """Write one HTML document per section below ``store_dir``, replacing an earlier run of that week."""
     path = f"{store_dir}/weekly_report_html"
-    write_partitioned(docs.withColumns(_week_stamp(year, week, season_type)), path, REPORT_PARTITIONS,
-                      dynamic=True)
+    _replace_week(docs, path, year, week, season_type)
     return _stored_week(docs.sparkSession, path, year, week, season_type).select("section", "entries", "html")
 
 

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridstats.sources.schemas import WEEK_PARTITION
+from gridstats.sources.tables import read_stored, write_partitioned
+
 
 def latest_roster_change(roster_change: DataFrame) -> DataFrame:
     """Per player, the change with the latest ``changed_at`` (ties: larger ``change_id``)."""
@@ -23,19 +26,20 @@ def _merge_latest(players: DataFrame, latest: DataFrame) -> DataFrame:
     """All player columns with team, position and status taken from the latest change.
 
     A change with a NULL team keeps the player's team; players without a
-    change keep every value. ``changed_at`` of the applied change is added.
+    change keep every value. ``changed_at`` of the applied change is added;
+    where ``players`` has that column, older changes are left out.
     """
+    if "changed_at" not in players.columns:
+        players = players.withColumn("changed_at", F.lit(None).cast("timestamp"))
     merged = players.join(latest, "player_id", "left")
-    has = F.col("c").isNotNull()
+    has = F.col("c").isNotNull() & (F.col("changed_at").isNull() | (F.col("c.changed_at") >= F.col("changed_at")))
     updated = {
         "team": F.when(has, F.coalesce(F.col("c.team"), F.col("team"))).otherwise(F.col("team")),
         "position": F.when(has, F.col("c.position")).otherwise(F.col("position")),
         "status": F.when(has, F.col("c.status")).otherwise(F.col("status")),
+        "changed_at": F.when(has, F.col("c.changed_at")).otherwise(F.col("changed_at")),
     }
-    return merged.select(
-        *[updated[c].alias(c) if c in updated else F.col(c) for c in players.columns],
-        F.col("c.changed_at").alias("changed_at"),
-    )
+    return merged.select(*[updated[c].alias(c) if c in updated else F.col(c) for c in players.columns])
 
 
 MERGED_COLUMNS = ("player_id", "full_name", "team", "position", "status", "changed_at")
@@ -54,18 +58,13 @@ def store_roster_changes(spark: SparkSession, player: DataFrame, roster_change:
     """Merge into the stored player table at ``path`` (seeded from ``player`` on first use).
 
     The merged table is materialized with ``checkpoint`` before it
-    overwrites the table it was read from; applying the same changes again
-    reproduces the same rows.
+    overwrites the table it was read from. It keeps the time of the change it
+    applied, so an older change that arrives later does not undo a newer one.
     """
-    from gridstats.plans.maintenance import read_stored
-
     stored = read_stored(spark, path)
-    if stored is None:
-        player.write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
-    merged = _merge_latest(stored.select(*player.columns), latest_roster_change(roster_change))
+    merged = _merge_latest(player if stored is None else stored, latest_roster_change(roster_change))
     merged = merged.checkpoint(eager=True)
-    merged.drop("changed_at").write.mode("overwrite").parquet(path)
+    merged.write.mode("overwrite").parquet(path)
     return merged.select(*MERGED_COLUMNS)
 
 
@@ -125,14 +124,10 @@ def store_game_state(spark: SparkSession, game: DataFrame, game_feed: DataFrame,
     """Merge the feed into the stored game table at ``path`` (seeded from ``game`` on first use).
 
     The merged table is materialized with ``checkpoint`` before it
-    overwrites the table it was read from.
+    overwrites the table it was read from, partitioned by week as loads store it.
     """
-    from gridstats.plans.maintenance import read_stored
-
     stored = read_stored(spark, path)
-    if stored is None:
-        game.write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
-    merged = upsert_game_state(stored.select(*game.columns), game_feed).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
+    current = game if stored is None else stored.select(*game.columns)
+    merged = upsert_game_state(current, game_feed).checkpoint(eager=True)
+    write_partitioned(merged, path, WEEK_PARTITION)
     return merged

@@ -1,20 +1,14 @@
--- Named offensive player-play rows of one season (all positions when position is '*'), with down and field position.
-SELECT pp.gsis_id, pp.play_id, pr.full_name, pr.position, pp.team, g.season_year AS year, g.week,
-       p.down, p.yardline,
-       CASE WHEN p.yardline = 'MIDFIELD' THEN 50
-            WHEN regexp_matches(p.yardline, '^OPP [0-9]+$') THEN CAST(substr(p.yardline, 5) AS INTEGER)
-            WHEN regexp_matches(p.yardline, '^OWN [0-9]+$') THEN 100 - CAST(substr(p.yardline, 5) AS INTEGER)
-       END AS to_goal,
-       pp.receiving_rec, pp.receiving_tar, pp.receiving_tds, pp.receiving_twoptm, pp.receiving_yds,
-       pp.rushing_att, pp.rushing_tds, pp.rushing_twoptm, pp.rushing_yds
-FROM play_player pp
-JOIN play p ON pp.gsis_id = p.gsis_id AND pp.play_id = p.play_id
-JOIN game g ON g.gsis_id = pp.gsis_id
-JOIN player pr ON pr.player_id = pp.player_id
-JOIN agg_play ag ON ag.gsis_id = p.gsis_id AND ag.drive_id = p.drive_id AND ag.play_id = p.play_id
-WHERE pp.team = p.pos_team
-  AND pr.full_name IS NOT NULL
-  AND g.season_year = {year}
-  AND g.season_type = '{season_type}'
-  AND ('{position}' = '*' OR pr.position = '{position}')
-  AND ({week} <= 0 OR g.week = {week})
+-- Credits of named players on their own club's offensive plays, with down and yards to the goal; position '*' means all.
+WITH season AS (
+  SELECT *, TRY_CAST(regexp_extract(yardline, '^(OWN|OPP) ([0-9]+)$', 2) AS INTEGER) AS line FROM ({season_plays})
+),
+roster AS (
+  SELECT player_id, full_name, position FROM player
+  WHERE full_name IS NOT NULL AND '{position}' IN ('*', position)
+),
+credits AS (SELECT * EXCLUDE (drive_id), team AS pos_team FROM play_player)
+SELECT gsis_id, play_id, full_name, position, team, year, week, down, yardline,
+       CASE left(yardline, 3) WHEN 'MID' THEN 50 WHEN 'OPP' THEN line WHEN 'OWN' THEN 100 - line END AS to_goal,
+       receiving_rec, receiving_tar, receiving_tds, receiving_twoptm, receiving_yds,
+       rushing_att, rushing_tds, rushing_twoptm, rushing_yds
+FROM season JOIN credits USING (gsis_id, play_id, pos_team) JOIN roster USING (player_id)

@@ -34,7 +34,7 @@ player_rows AS (
   WHERE rank <= 30
 ),
 team_rows AS (
-  SELECT 'team_offense' AS section, rank, pos_team AS name, pos_team AS team, year, week,
+  SELECT 'team_offense' AS section, rank, CAST(NULL AS VARCHAR) AS name, pos_team AS team, year, week,
          UNNEST([
            struct_pack(measure := 'total_offense_yds', value := CAST(total_offense_yds AS DOUBLE)),
            struct_pack(measure := 'total_offense_tds', value := CAST(total_offense_tds AS DOUBLE)),

@@ -41,7 +41,7 @@ def shared_dir(spark: SparkSession) -> str:
     machine-local folder would be lost with its executor, so an unset
     setting is an error there.
     """
-    current = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not current:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder on a shared file system")
@@ -52,11 +52,14 @@ def shared_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, source_dir: str) -> str:
-    """A stable folder for one job over one input folder, below :func:`shared_dir`.
+def job_dir(spark: SparkSession, job: str, source_dir: str, store_dir: str | None = None) -> str:
+    """``store_dir``, or a stable folder for one job over one input folder, below :func:`shared_dir`.
 
     Stable so that a rerun after a stop finds the same store and replaces,
     rather than duplicates, what the first run wrote.
     """
+    shared = shared_dir(spark)
+    if store_dir:
+        return store_dir
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/gridstats/{job}/{tag}"
+    return f"{shared}/gridstats/{job}/{tag}"

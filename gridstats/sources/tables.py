@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from gridstats.sources import schemas
@@ -63,13 +64,27 @@ def read_tables(
 def read_store(
     spark: SparkSession, store_dir: str, names: tuple[str, ...] = PLAY_TABLES
 ) -> PlayTables:
-    """Open tables of a partitioned store written by ``load_play_by_play``."""
+    """Open tables of a partitioned store written by ``load_play_by_play``.
+
+    Rows without a game only mark a week that was delivered without plays.
+    """
     loaded = {}
     for name in names:
-        loaded[name] = spark.read.parquet(f"{store_dir.rstrip('/')}/{name}")
+        table = spark.read.parquet(f"{store_dir.rstrip('/')}/{name}")
+        loaded[name] = table.where("gsis_id IS NOT NULL") if "gsis_id" in table.columns else table
     return PlayTables(**loaded)
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was ever stored there; a damaged table is an error."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,

@@ -11,11 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridstats.sources.tables import write_partitioned
+from gridstats.sources.tables import read_stored, write_partitioned
 
 
 def upsert_partitions(updates: DataFrame, path: str, keys: Sequence[str], partition_col: str) -> None:
@@ -24,11 +23,10 @@ def upsert_partitions(updates: DataFrame, path: str, keys: Sequence[str], partit
     touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
     if not touched:
         return
-    try:
-        stored = spark.read.parquet(path).where(F.col(partition_col).isin(touched))
-        merged = stored.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
-    except AnalysisException:
-        merged = updates
+    merged = updates
+    if (stored := read_stored(spark, path)) is not None:
+        untouched = stored.where(F.col(partition_col).isin(touched)).join(updates.select(*keys), list(keys), "left_anti")
+        merged = untouched.unionByName(updates)
     # Materialize before overwriting the partitions the merge read from.
     merged = merged.checkpoint(eager=True)
     write_partitioned(merged, path, (partition_col,), dynamic=True)

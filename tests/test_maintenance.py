@@ -124,7 +124,7 @@ def test_game_state_merge_is_stored_and_a_second_merge_changes_nothing(spark, od
     first = sorted(jobs.upsert_game_state(spark, odd_dir, store_dir=store).collect())
     second = sorted(jobs.upsert_game_state(spark, odd_dir, store_dir=store).collect())
     assert first == second
-    assert sorted(spark.read.parquet(f"{store}/game").collect()) == first
+    assert sorted(spark.read.parquet(f"{store}/game").select(*first[0].asDict()).collect()) == first
     source = {r.gsis_id: r for r in read_tables(spark, odd_dir, ("game",)).game.collect()}
     assert len(first) == len(source)
     changed = [r for r in first if r.time_updated != source[r.gsis_id].time_updated]
