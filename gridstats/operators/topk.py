@@ -28,12 +28,3 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     """
     best = df.orderBy(*order).limit(k)
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
-def top_k_per_group(
-    df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank"
-) -> DataFrame:
-    """The first ``k`` rows of each group, numbered 1..k within the group."""
-    window = Window.partitionBy(*group).orderBy(*order)
-    ranked = df.withColumn(rank_col, F.row_number().over(window).cast("int"))
-    return ranked.where(F.col(rank_col) <= k)

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridstats.operators.broadcast import broadcast_if_small
 from gridstats.sources.tables import PlayTables
 
 # Relative standard deviation of the distinct-count sketch: about 95% of
@@ -24,7 +23,7 @@ QUANTILES = (0.25, 0.5, 0.75, 0.9)
 def approx_distinct_players_per_team(tables: PlayTables) -> DataFrame:
     """Estimated distinct players credited per (team, season), with exact row counts."""
     pp, game = tables.require("play_player", "game")
-    seasons = broadcast_if_small(game.select("gsis_id", "season_year"))
+    seasons = game.select("gsis_id", "season_year")
     rows = pp.select("gsis_id", "team", "player_id").join(seasons, "gsis_id", "inner")
     return rows.groupBy("team", "season_year").agg(
         F.approx_count_distinct("player_id", rsd=DISTINCT_RSD).cast("bigint").alias("distinct_players"),
@@ -38,8 +37,8 @@ def approx_carry_yards_quantiles(tables: PlayTables) -> DataFrame:
     carries = pp.where((F.col("rushing_att") == 1) & F.col("rushing_yds").isNotNull()).select(
         "gsis_id", "player_id", "rushing_yds"
     )
-    seasons = broadcast_if_small(game.select("gsis_id", "season_year"))
-    positions = broadcast_if_small(player.select("player_id", "position"))
+    seasons = game.select("gsis_id", "season_year")
+    positions = player.select("player_id", "position")
     rows = carries.join(seasons, "gsis_id", "inner").join(positions, "player_id", "inner")
     summary = rows.groupBy("position", "season_year").agg(
         F.count(F.lit(1)).alias("carries"),

@@ -1,11 +1,9 @@
 """Season selection and play context shared by the player and team rollups.
 
-Season, season type and week live only in ``game``; the play tables reach them
-through ``gsis_id``. The games of the requested season are selected first and
-broadcast (after a size check), so every play table is cut down to that season
-by a map-side hash join before anything is shuffled. When the play tables come
-from the partitioned store they also carry the season columns, and the same
-filter is applied to them directly so that Spark prunes whole partitions.
+In raw deliveries season, season type and week live only in ``game``, and the
+play tables reach them through ``gsis_id``. Play tables of the partitioned
+store carry them: a season is then a partition filter, which needs no join with
+``game``, so each table is shuffled only once, on the play key.
 """
 
 from __future__ import annotations
@@ -13,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridstats.operators.broadcast import broadcast_if_small
 from gridstats.operators.keys import residual_equal
 from gridstats.sources.schemas import WEEK_PARTITION
 
@@ -39,11 +36,9 @@ def season_games(
     season_type: str | None,
     week: int = 0,
     columns: tuple[str, ...] = ("gsis_id", "season_year", "season_type", "week"),
-    broadcast: bool = True,
 ) -> DataFrame:
     """Games of one season and type (and week when ``week > 0``), projected narrow."""
-    games = game.where(season_condition(year, season_type, week)).select(*columns)
-    return broadcast_if_small(games) if broadcast else games
+    return game.where(season_condition(year, season_type, week)).select(*columns)
 
 
 def carries_week_partition(df: DataFrame) -> bool:
@@ -58,19 +53,24 @@ def restrict_to_season(
     season_type: str | None,
     week: int = 0,
 ) -> DataFrame:
-    """Keep fact rows whose game is in ``games``.
-
-    Stored facts are first pruned on their partition columns; the semi join
-    then applies the same selection to raw deliveries, which lack them.
-    """
+    """Keep fact rows of the season: by partition columns in the store, by ``games`` in raw deliveries."""
     if carries_week_partition(facts):
-        facts = facts.where(season_condition(year, season_type, week))
-        facts = facts.drop(*WEEK_PARTITION)
+        return facts.where(season_condition(year, season_type, week)).drop(*WEEK_PARTITION)
     return facts.join(games.select("gsis_id"), "gsis_id", "left_semi")
 
 
-def drop_week_partition(df: DataFrame) -> DataFrame:
-    return df.drop(*WEEK_PARTITION) if carries_week_partition(df) else df
+def with_season(
+    facts: DataFrame,
+    games: DataFrame,
+    *,
+    year: int | None,
+    season_type: str | None,
+    week: int = 0,
+) -> DataFrame:
+    """Fact rows of the season with its year, type and week, which raw deliveries take from ``games``."""
+    if carries_week_partition(facts):
+        return facts.where(season_condition(year, season_type, week))
+    return facts.join(games.select("gsis_id", *WEEK_PARTITION), "gsis_id", "inner")
 
 
 def join_play_counters(plays: DataFrame, counters: DataFrame, counter_cols: tuple[str, ...]) -> DataFrame:

@@ -16,7 +16,6 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridstats.operators.broadcast import broadcast_if_small
 from gridstats.plans import players as player_plans
 from gridstats.plans import teams as team_plans
 from gridstats.sources import schemas
@@ -175,7 +174,7 @@ def split_delivery(tables: PlayTables) -> tuple[dict[str, DataFrame], DataFrame]
     game = tables.game
     quarantined.append(_quarantine(game.where(_null_key("game")), "game", "null_key"))
     game_ok = game.where(~_null_key("game"))
-    game_weeks = broadcast_if_small(game_ok.select("gsis_id", *WEEK))
+    game_weeks = game_ok.select("gsis_id", *WEEK)
 
     play = tables.play
     quarantined.append(_quarantine(play.where(_null_key("play")), "play", "null_key"))
@@ -301,9 +300,9 @@ def refresh_weeks(spark: SparkSession, delivery: PlayTables, store_dir: str) ->
     else:
         rejected = delivered_weeks.limit(0)
     rejected = rejected.checkpoint(eager=True)
-    accepted = broadcast_if_small(delivered_weeks.join(rejected, WEEK, "left_anti"), 100_000)
+    accepted = delivered_weeks.join(rejected, WEEK, "left_anti")
 
-    game_weeks = broadcast_if_small(delivered_games.select("gsis_id", *WEEK))
+    game_weeks = delivered_games.select("gsis_id", *WEEK)
     stamped = {
         "play": delivery.play.join(game_weeks, "gsis_id", "inner"),
         "agg_play": delivery.agg_play.join(game_weeks, "gsis_id", "inner"),

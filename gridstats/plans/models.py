@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridstats.functions.yardline import distance_to_goal
-from gridstats.operators.broadcast import broadcast_if_small
 from gridstats.sources.tables import PlayTables
 
 FEATURES = ("need_vec", "log_need")
@@ -35,7 +34,7 @@ NEED_EDGES = (-float("inf"), 1.5, 2.5, 3.5, 4.5, 5.5, 6.5, 7.5, 8.5, 9.5, 10.5,
 def scrimmage_plays(tables: PlayTables) -> DataFrame:
     """Plays with a down and distance, excluding two-point tries, with their season and features."""
     play, game = tables.require("play", "game")
-    seasons = broadcast_if_small(game.select("gsis_id", "season_year"))
+    seasons = game.select("gsis_id", "season_year")
     rows = play.where(
         F.col("down").isNotNull() & F.col("yards_to_go").isNotNull()
         & F.coalesce(F.col("note") != F.lit("2PT"), F.lit(True))

@@ -2,16 +2,14 @@
 
 Plan shape (one season at a time)::
 
-    game[season] ──broadcast──┐
-    player[position] ─broadcast┤
-    play_player ──semi/hash join┴─ shuffle(gsis_id, play_id) ─┐
-    play[season, pos_team set] ─ shuffle(gsis_id, play_id) ───┼─ one co-partitioned join
-    agg_play[season, air yards] ─ shuffle(gsis_id, play_id) ──┘
-      → partial sum → shuffle(full_name, team, year, week) → final sum → ratios
+    play_player[season] ─────────── shuffle(gsis_id, play_id) ─┐
+    play[season, pos_team set] ──── shuffle(gsis_id, play_id) ─┼─ one co-partitioned join
+    agg_play[season, air yards] ─── shuffle(gsis_id, play_id) ─┘
+      → sums per player id and game → join player[position] → final sums → ratios
 
-When the player table is too large to broadcast, the rollups sum per player
-id and game first and join names to those sums, so no raw row is shuffled by
-player id (where the unidentified-player placeholder would be a hot key).
+In the store a season is a partition filter. Names are joined to the sums, so
+no raw row is shuffled by player id, where the unidentified-player placeholder
+would be a hot key. Spark broadcasts ``game`` and ``player`` where they are small.
 
 Play flags and air yards belong to the play, so every offensive player on it
 is credited with them in full. Rollups group by player *name*, so namesakes on
@@ -24,10 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridstats.functions.ratios import ratio
-from gridstats.operators.broadcast import BROADCAST_MAX_ROWS, broadcast_if_small, fits_broadcast
 from gridstats.operators.keys import residual_equal
 from gridstats.plans import context
 from gridstats.sources.schemas import PLAYER_COUNTERS, PLAYER_PLAY_FLAGS
+from gridstats.sources.schemas import WEEK_PARTITION
 from gridstats.sources.tables import PlayTables
 
 AIR_YARDS = ("passing_cmp_air_yds", "passing_incmp_air_yds")
@@ -81,7 +79,7 @@ def _play_rows(
 ) -> DataFrame:
     """Offensive player-play rows with game and play context.
 
-    With ``people`` (a broadcast dimension) rows are cut to those players and
+    With ``people`` rows are cut to those players and
     carry their name and position before the play-key shuffle; without it
     rows keep only ``player_id``.
     """
@@ -96,10 +94,10 @@ def _play_rows(
     if people is not None:
         pp = pp.join(people, "player_id", "inner")
 
-    plays = context.restrict_to_season(
-        play, games, year=year, season_type=season_type, week=week
-    ).where(F.col("pos_team").isNotNull())
-    plays = plays.select("gsis_id", "drive_id", "play_id", "pos_team", *PLAYER_PLAY_FLAGS, *play_columns)
+    plays = context.with_season(play, games, year=year, season_type=season_type, week=week).where(
+        F.col("pos_team").isNotNull())
+    plays = plays.select("gsis_id", "drive_id", "play_id", "pos_team", *WEEK_PARTITION, *PLAYER_PLAY_FLAGS,
+                         *play_columns)
     counters = context.restrict_to_season(
         agg_play, games, year=year, season_type=season_type, week=week
     )
@@ -112,9 +110,6 @@ def _play_rows(
         & residual_equal(pp["team"], play_ctx["pos_team"])
     )
     rows = pp.join(play_ctx, cond, "inner").drop("_p_gsis_id", "_p_play_id")
-    # Season and week are attached last, from the broadcast games, after the
-    # facts are cut to the season.
-    rows = rows.join(games, "gsis_id", "inner")
     return rows.withColumnsRenamed({"season_year": "year"}).withColumns(derived_columns())
 
 
@@ -131,11 +126,11 @@ def player_plays(
 
     ``None`` for ``year``, ``season_type`` or ``position`` means no filter on
     it. ``play_columns`` names extra ``play`` columns to carry along (such as
-    ``down`` and ``yardline`` for situational boards). The player table is
-    broadcast after a size check; beyond the bound it is joined by a shuffle
-    on ``player_id``, whose hot keys adaptive execution splits.
+    ``down`` and ``yardline`` for situational boards). Where
+    Spark joins the player table by a shuffle on ``player_id``, adaptive
+    execution splits its hot keys.
     """
-    people = broadcast_if_small(_people(tables.require("player")[0], position))
+    people = _people(tables.require("player")[0], position)
     rows = _play_rows(tables, year=year, season_type=season_type, week=week, people=people,
                       play_columns=play_columns)
     return rows.select(*PLAYER_PLAY_COLUMNS, *play_columns)
@@ -167,22 +162,16 @@ def player_rollup(
     week: int = 0,
     zero_div: str = "null",
     games_played: bool = False,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Sum the 28 measures of named offensive player-plays per ``keys``, with ratios.
 
     ``keys`` are drawn from full_name, team, position, year, season_type and
-    week. When the (position-filtered) player table is small enough it is
-    broadcast and joined to the raw rows, so only that position's rows are
-    shuffled. Otherwise rows are first summed per player id and game --
-    partial aggregation collapses every hot id, such as the unidentified
-    player, to one row per game -- and names are joined to those sums.
+    week. Rows are first summed per player id and game -- partial aggregation
+    collapses every hot id, such as the unidentified player, to one row per
+    game -- and names are joined to those sums.
     """
     people = _people(tables.require("player")[0], position)
     extra = [F.countDistinct("gsis_id").alias("games_played")] if games_played else []
-    if fits_broadcast(people, max_broadcast_rows):
-        rows = _play_rows(tables, year=year, season_type=season_type, week=week, people=F.broadcast(people))
-        return rollup_player_plays(rows, keys, zero_div=zero_div, extra=extra)
     rows = _play_rows(tables, year=year, season_type=season_type, week=week, people=None)
     per_game = rows.groupBy("player_id", "team", "year", "season_type", "week", "gsis_id").agg(
         *[F.sum(m).alias(m) for m in MEASURES]
@@ -200,7 +189,6 @@ def player_week_totals(
     week: int = 0,
     season_type: str = "Regular",
     zero_div: str = "null",
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Weekly totals and efficiency ratios per (full_name, team, year, week).
 
@@ -208,16 +196,15 @@ def player_week_totals(
     does not form season totals (see :func:`player_season_totals`).
     """
     return player_rollup(tables, keys=WEEK_KEYS, year=year, season_type=season_type, position=position,
-                         week=week, zero_div=zero_div, max_broadcast_rows=max_broadcast_rows)
+                         week=week, zero_div=zero_div)
 
 
 def player_season_totals(
     tables: PlayTables, *, year: int, position: str | None, season_type: str = "Regular",
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Season totals per (full_name, team, year) with games played."""
     return player_rollup(tables, keys=("full_name", "team", "year"), year=year, season_type=season_type,
-                         position=position, week=0, games_played=True, max_broadcast_rows=max_broadcast_rows)
+                         position=position, week=0, games_played=True)
 
 
 GAME_TOTAL_MEASURES = (

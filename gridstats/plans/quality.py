@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridstats.operators.broadcast import broadcast_if_small
 from gridstats.sources.tables import PlayTables, write_partitioned
 
 
@@ -30,8 +29,8 @@ def orphan_player_plays(tables: PlayTables) -> DataFrame:
     rows = (
         pp.select("gsis_id", "drive_id", "play_id", "player_id", "team")
         .join(_present(play, ["gsis_id", "play_id"], "_has_play"), ["gsis_id", "play_id"], "left")
-        .join(broadcast_if_small(_present(game, ["gsis_id"], "_has_game")), "gsis_id", "left")
-        .join(broadcast_if_small(_present(player, ["player_id"], "_has_player")), "player_id", "left")
+        .join(_present(game, ["gsis_id"], "_has_game"), "gsis_id", "left")
+        .join(_present(player, ["player_id"], "_has_player"), "player_id", "left")
     )
     missing = (
         F.when(F.col("_has_play").isNull(), F.lit("play"))
@@ -48,7 +47,7 @@ def plays_missing_counters(tables: PlayTables) -> DataFrame:
     play, agg_play, game = tables.require("play", "agg_play", "game")
     keys = ["gsis_id", "drive_id", "play_id"]
     lonely = play.join(agg_play.select(*keys), keys, "left_anti")
-    weeks = broadcast_if_small(game.select("gsis_id", "season_year", "season_type", "week"))
+    weeks = game.select("gsis_id", "season_year", "season_type", "week")
     return lonely.join(weeks, "gsis_id", "left").select(
         "gsis_id", "drive_id", "play_id", "pos_team", "first_down", "season_year", "season_type", "week"
     )
@@ -80,14 +79,11 @@ def unknown_possession_plays(tables: PlayTables) -> DataFrame:
     ``unk_plays`` have possession ``UNK``, ``null_plays`` none, and
     ``other_plays`` a club that is neither of the game's two teams. Plays
     whose game is missing keep NULL season fields; their clubs cannot be
-    compared with the game's, so they count in no ``other_plays``. The game
-    rows are broadcast (after a size check) and joined map-side, so the plays
-    are shuffled once, partially aggregated per game.
+    compared with the game's, so they count in no ``other_plays``. The plays
+    are partially aggregated per game before they are shuffled.
     """
     play, game = tables.require("play", "game")
-    games = broadcast_if_small(
-        game.select("gsis_id", "season_year", "season_type", "week", "home_team", "away_team")
-    )
+    games = game.select("gsis_id", "season_year", "season_type", "week", "home_team", "away_team")
     rows = play.select("gsis_id", "pos_team").join(games, "gsis_id", "left")
     pos = F.col("pos_team")
     other = (pos != F.lit("UNK")) & (pos != F.col("home_team")) & (pos != F.col("away_team"))
@@ -132,7 +128,7 @@ def counter_consistency(tables: PlayTables) -> DataFrame:
 def late_arriving_plays(tables: PlayTables, *, lag_hours: float = 24) -> DataFrame:
     """Per week: plays, plays inserted more than ``lag_hours`` after kickoff, and the largest lag."""
     play, game = tables.require("play", "game")
-    weeks = broadcast_if_small(game.select("gsis_id", "start_time", "season_year", "season_type", "week"))
+    weeks = game.select("gsis_id", "start_time", "season_year", "season_type", "week")
     lag_us = F.unix_micros("time_inserted") - F.unix_micros("start_time")
     rows = play.select("gsis_id", "time_inserted").join(weeks, "gsis_id", "inner").withColumn("_lag_us", lag_us)
     return rows.groupBy("season_year", "season_type", "week").agg(
@@ -162,6 +158,9 @@ def _as_violation(df: DataFrame, rule: str, table_name: str) -> DataFrame:
 
 def _copies_beyond_first(df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows after the first of each ``keys`` group (first by the row's own JSON text)."""
+    # Only rows whose key repeats are ordered and, later, turned into JSON.
+    copies = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    df = df.withColumn("_copies", copies).where(F.col("_copies") > 1).drop("_copies")
     ranked = df.withColumn("_row", F.to_json(F.struct(*df.columns))).withColumn(
         "_n", F.row_number().over(Window.partitionBy(*keys).orderBy("_row"))
     )
@@ -181,19 +180,15 @@ def key_violations(tables: PlayTables) -> DataFrame:
     """Offending rows of every key rule: (rule, table_name, row as JSON).
 
     Repeats are the rows beyond the first per key; dangling rows are found
-    with anti joins against the partner's distinct keys (broadcast when
-    small). Rows with a NULL key have no partner, so they count as dangling.
+    with anti joins against the partner's distinct keys. Rows with a NULL key have no partner, so they count as dangling.
     """
     game, play, agg_play, pp, player = tables.require("game", "play", "agg_play", "play_player", "player")
 
-    def dangling(df: DataFrame, partner: DataFrame, keys: list[str], small: bool = False) -> DataFrame:
+    def dangling(df: DataFrame, partner: DataFrame, keys: list[str]) -> DataFrame:
         present = partner.select(*keys)
         for k in keys:
             present = present.where(F.col(k).isNotNull())
-        present = present.distinct()
-        if small:
-            present = broadcast_if_small(present)
-        return df.join(present, keys, "left_anti")
+        return df.join(present.distinct(), keys, "left_anti")
 
     parts = [
         _as_violation(_copies_beyond_first(play, ["gsis_id", "play_id"]), "play_key_repeat", "play"),
@@ -202,8 +197,8 @@ def key_violations(tables: PlayTables) -> DataFrame:
         _as_violation(_exact_copies_beyond_first(pp), "player_play_exact_repeat", "play_player"),
         _as_violation(dangling(pp, play, ["gsis_id", "play_id"]), "player_play_no_play", "play_player"),
         _as_violation(dangling(play, agg_play, ["gsis_id", "drive_id", "play_id"]), "play_no_agg", "play"),
-        _as_violation(dangling(play, game, ["gsis_id"], small=True), "play_no_game", "play"),
-        _as_violation(dangling(pp, player, ["player_id"], small=True), "player_play_no_player", "play_player"),
+        _as_violation(dangling(play, game, ["gsis_id"]), "play_no_game", "play"),
+        _as_violation(dangling(pp, player, ["player_id"]), "player_play_no_player", "play_player"),
     ]
     out = parts[0]
     for part in parts[1:]:

@@ -15,10 +15,6 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def sql_names() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
-
-
 def reference_sql(name: str, **params) -> str:
     """Render ``sql/<name>.sql`` with ``params`` and nested statements."""
     text = (SQL_DIR / f"{name}.sql").read_text()

@@ -1,9 +1,9 @@
 """Team rollups: offensive team-play rows, weekly and season totals, rankings.
 
-Plan shape: games of the season are broadcast; ``play`` (with known
-possession) and ``agg_play`` are each cut to the season by a map-side join,
-joined on the play key, and summed per offense and week with partial
-aggregation, so only one row per (team, week, task) crosses the network.
+Plan shape: ``play`` (with known possession) and ``agg_play`` are each cut to
+the season, joined on the play key, and summed per offense and week with
+partial aggregation, so of the joined rows only one per (team, week, task)
+crosses the network.
 """
 
 from __future__ import annotations

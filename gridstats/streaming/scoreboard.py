@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridstats.operators.broadcast import broadcast_if_small
 from gridstats.streaming.sinks import upsert_partitions
 from gridstats.streaming.sources import read_stream
 
@@ -44,7 +43,7 @@ def run_live_scoreboard(
     schedule = game.select("gsis_id", "home_team", "away_team")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        known = batch.join(broadcast_if_small(schedule), "gsis_id", "inner")
+        known = batch.join(schedule, "gsis_id", "inner")
         rows = known.select(
             "gsis_id", "home_team", "away_team", "e.home_score", "e.away_score", "e.quarter", "e.finished",
             "e.updated_at", "events", F.substring("gsis_id", 1, 4).alias("bucket"),

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstats.functions.ratios import ratio
-from gridstats.operators.broadcast import broadcast_if_small
 from gridstats.plans.teams import TEAM_COUNTERS
 from gridstats.streaming.sinks import upsert_partitions
 from gridstats.streaming.sources import read_stream
@@ -41,7 +40,7 @@ def team_week_updates(plays: DataFrame, agg_play: DataFrame, game: DataFrame) ->
         "gsis_id", "drive_id", "play_id", "pos_team", "first_down"
     )
     counters = agg_play.select("gsis_id", "drive_id", "play_id", *TEAM_COUNTERS)
-    weeks = broadcast_if_small(game.select("gsis_id", "season_year", "season_type", "week"))
+    weeks = game.select("gsis_id", "season_year", "season_type", "week")
     rows = keyed.join(counters, ["gsis_id", "drive_id", "play_id"], "inner").join(weeks, "gsis_id", "inner")
     rows = rows.withColumns({
         "total_offense_yds": F.col("receiving_yds") + F.col("rushing_yds"),
@@ -79,8 +78,8 @@ def player_week_updates(player_plays: DataFrame, play: DataFrame, game: DataFram
     # timestamp to bound this state, so it keeps one entry per distinct row.
     distinct = player_plays.dropDuplicates()
     offense = play.select("gsis_id", "play_id", F.col("pos_team").alias("_pos_team"))
-    weeks = broadcast_if_small(game.select("gsis_id", "season_year", "season_type", "week"))
-    people = broadcast_if_small(player.select("player_id"))
+    weeks = game.select("gsis_id", "season_year", "season_type", "week")
+    people = player.select("player_id")
     rows = (
         distinct.join(offense, ["gsis_id", "play_id"], "inner")
         .where(F.col("team") == F.col("_pos_team"))

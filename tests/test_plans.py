@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import tempfile
 
 import pytest
 
 from gridstats import jobs
-from gridstats.sources.tables import read_tables
+from gridstats.plans import players
+from gridstats.sources.tables import read_store, read_tables
 
 
 def plan_text(df, mode: str = "formatted") -> str:
@@ -36,13 +38,20 @@ def test_season_and_position_filters_reach_the_scans(spark, sf_mid):
     assert "EqualTo(position,RB)" in plan
 
 
-def test_fact_tables_are_shuffled_once_each_on_the_play_key(spark, sf_mid, no_auto_broadcast):
-    plan = plan_text(jobs.player_week_totals(spark, sf_mid), "simple")
+def test_stored_fact_tables_are_shuffled_once_each_on_the_play_key(spark, sf_small, no_auto_broadcast):
+    store = tempfile.mkdtemp(prefix="gridstats-store-")
+    jobs.load_play_by_play(spark, sf_small, store_dir=store)
+    stored = read_store(spark, store)
+    plan = plan_text(players.player_week_totals(stored, year=2018, position="RB"), "simple")
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    # play_player, play, agg_play on (gsis_id, play_id), then the final aggregate.
-    assert len(exchanges) == 4, plan
-    assert sum("play_id" in line for line in exchanges) == 3
+    # play_player, play and agg_play; then sums per player and game, the player join and the final sums.
+    assert sum("play_id" in line for line in exchanges) == 3, plan
+    assert len(exchanges) == 7, plan
     assert "coalesce((drive_id" in plan and "coalesce((team" in plan
+    # Below the player join sits the per-game aggregate, not raw play rows.
+    lines = plan.splitlines()
+    join_at = next(i for i, line in enumerate(lines) if "SortMergeJoin [player_id" in line)
+    assert any("HashAggregate(keys=[player_id" in line for line in lines[join_at:])
 
 
 def test_single_board_uses_top_k_without_a_global_sort(spark, sf_mid):
@@ -66,8 +75,6 @@ def test_no_python_evaluation_in_plans(spark, sf_mid, name):
 
 
 def test_results_do_not_depend_on_input_partitioning(spark, sf_mid):
-    from gridstats.plans import players
-
     tables = read_tables(spark, sf_mid)
     base = sorted(players.player_week_totals(tables, year=2018, position="WR").collect())
     shuffled = tables.with_tables(
@@ -79,11 +86,6 @@ def test_results_do_not_depend_on_input_partitioning(spark, sf_mid):
 
 
 def test_rollups_over_the_store_prune_week_partitions(spark, sf_mid):
-    import tempfile
-
-    from gridstats.plans import players
-    from gridstats.sources.tables import read_store
-
     store = tempfile.mkdtemp(prefix="gridstats-store-")
     jobs.load_play_by_play(spark, sf_mid, store_dir=store).collect()
     stored = read_store(spark, store)
@@ -98,30 +100,3 @@ def test_rollups_over_the_store_prune_week_partitions(spark, sf_mid):
     expected = sorted(players.player_week_totals(deduped, year=2018, position="RB", week=3).collect())
     assert sorted(df.collect()) == expected
     assert raw.count() == len(expected)
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_large_player_table_path_gives_the_same_rollups(spark, data_root, folder):
-    from gridstats.plans import players
-
-    tables = read_tables(spark, f"{data_root}/{folder}")
-    for position in ("RB", "WR"):
-        small = sorted(players.player_week_totals(tables, year=2018, position=position).collect())
-        large = sorted(players.player_week_totals(tables, year=2018, position=position,
-                                                  max_broadcast_rows=0).collect())
-        assert large == small
-    season = sorted(players.player_season_totals(tables, year=2018, position="RB").collect())
-    season_large = sorted(players.player_season_totals(tables, year=2018, position="RB",
-                                                       max_broadcast_rows=0).collect())
-    assert season_large == season
-
-
-def test_large_player_table_path_joins_names_after_aggregating(spark, sf_mid, no_auto_broadcast):
-    from gridstats.plans import players
-
-    plan = plan_text(players.player_week_totals(read_tables(spark, sf_mid), year=2018, position="RB",
-                                                max_broadcast_rows=0), "simple")
-    lines = plan.splitlines()
-    join_at = next(i for i, line in enumerate(lines) if "SortMergeJoin [player_id" in line)
-    # Below the player join sits the per-game aggregate, not raw play rows.
-    assert any("HashAggregate(keys=[player_id" in line for line in lines[join_at:])
