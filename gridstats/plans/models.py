@@ -2,12 +2,12 @@
 
 Trained with Spark ML's distributed logistic regression on plays of the
 seasons before ``test_year`` and applied to the plays of ``test_year`` and
-later. The model reads down, distance to go and distance to the goal line,
-and fits on the yards the offense needs: the distance to go, or to the goal
-line when that is nearer (a touchdown is a first down). Those yards enter
-bucketed (one level per yard up to 15, then ranges) and logged. Down, and
-field position beyond the yards needed, were tried as further terms: on
-held-out seasons they add variance and no accuracy, so they are left out.
+later. The model reads down, distance to go and distance to the goal line. A
+touchdown is a first down, so distance to go enters as the yards the offense
+needs: to the marker, or to the goal line when that is nearer, bucketed (one
+level per yard up to 15, then ranges) and logged. How strongly the fit is
+regularised is chosen on the last training season; the test seasons take no
+part in any choice.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from gridstats.functions.yardline import distance_to_goal
 from gridstats.sources.tables import PlayTables
 
-FEATURES = ("need_vec", "log_need")
+FEATURES = ("need_vec", "log_need", "down_vec", "to_goal_share", "goal_unknown")
+PENALTIES = (1e-4, 1e-3, 1e-2)
 
 # Bucket edges for the yards needed: one bucket per yard from 1 to 15, then 16-17, 18-20, 21-25 and 26+.
 NEED_EDGES = (-float("inf"), 1.5, 2.5, 3.5, 4.5, 5.5, 6.5, 7.5, 8.5, 9.5, 10.5, 11.5, 12.5, 13.5, 14.5, 15.5,
@@ -45,19 +46,36 @@ def scrimmage_plays(tables: PlayTables) -> DataFrame:
     return rows.withColumns({
         "need": need.cast("double"),
         "log_need": F.log1p(F.greatest(need, F.lit(0)).cast("double")),
+        "to_goal_share": F.coalesce(to_goal / 100, F.lit(0.5)).cast("double"),
+        "goal_unknown": to_goal.isNull().cast("double"),
         "label": F.col("first_down").cast("double"),
     })
 
 
-def _pipeline() -> Pipeline:
+def _pipeline(penalty: float) -> Pipeline:
     return Pipeline(stages=[
         Bucketizer(splits=list(NEED_EDGES), inputCol="need", outputCol="need_bin"),
-        OneHotEncoder(inputCols=["need_bin"], outputCols=["need_vec"], dropLast=False),
+        OneHotEncoder(inputCols=["need_bin", "down"], outputCols=["need_vec", "down_vec"], dropLast=False,
+                      handleInvalid="keep"),
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=1e-4),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=penalty,
+                           elasticNetParam=0.5),
     ])
 
 
+def _score(model: PipelineModel, plays: DataFrame) -> DataFrame:
+    return model.transform(plays).withColumn("p_first_down", vector_to_array(F.col("probability"))[1])
+
+
+def _best_penalty(train: DataFrame) -> float:
+    """The penalty with the lowest log loss on the last training season, fitted on the seasons before it."""
+    seasons = train.agg(F.min("season_year").alias("first"), F.max("season_year").alias("last")).first()
+    if seasons.first == seasons.last:
+        return PENALTIES[0]
+    earlier, last = (train.where(F.col("season_year") < seasons.last), train.where(F.col("season_year") == seasons.last))
+    return min(PENALTIES, key=lambda penalty: log_loss(_score(_pipeline(penalty).fit(earlier), last)).first().log_loss)
+
+
 def log_loss(scored: DataFrame, p_col: str = "p_first_down") -> DataFrame:
     eps = 1e-15
     p = F.least(F.greatest(F.col(p_col), F.lit(eps)), F.lit(1 - eps))
@@ -74,13 +92,11 @@ def first_down_model(
     training seasons and held-out metrics (log loss of the model and of the
     training base rate) in ``metrics.json``.
     """
-    plays = scrimmage_plays(tables)
+    plays = scrimmage_plays(tables).checkpoint()
     train = plays.where(F.col("season_year") < test_year)
     test = plays.where(F.col("season_year") >= test_year)
-    model = _pipeline().fit(train)
-    scored = model.transform(test).withColumn(
-        "p_first_down", vector_to_array(F.col("probability"))[1]
-    )
+    model = _pipeline(_best_penalty(train)).fit(train)
+    scored = _score(model, test)
     if model_dir:
         model.write().overwrite().save(f"{model_dir}/pipeline")
         base_rate = train.agg(F.avg("label")).first()[0]

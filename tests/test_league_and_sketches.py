@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from gridstats import jobs
+from gridstats.plans import league
 
 
 def _finished_games(sf_dir, year=2018, season_type="Regular"):
@@ -74,6 +75,21 @@ def test_opponent_adjusted_offense_centres_on_league_average(spark, data_root):
     assert abs(off_mean - league) < 0.1 * abs(league) + 0.5
 
 
+def test_adjusted_offense_recovers_terms_in_connected_and_separate_groups(spark, monkeypatch):
+    """Made-up yards that follow the model exactly; the two groups never meet and have levels 5 and 9."""
+    off = {"A": 1.0, "B": -1.0, "C": 0.0, "X": 0.5, "Y": 0.0, "Z": -0.5}
+    against = {"A": 0.5, "B": 0.25, "C": -0.75, "X": -1.0, "Y": 1.0, "Z": 0.0}
+    level = dict.fromkeys("ABC", 5.0) | dict.fromkeys("XYZ", 9.0)
+    plays = [(u, v, level[u] + off[u] + against[v]) for group in ("ABC", "XYZ") for u in group for v in group if u != v]
+    rows = spark.createDataFrame(plays, "pos_team string, opp_team string, total_offense_yds double")
+    monkeypatch.setattr(league, "team_plays", lambda *_, **__: rows)
+    got = {r.team: r for r in league.opponent_adjusted_offense(None, year=2018).collect()}
+    assert sorted(got) == sorted(off)
+    for team, r in got.items():
+        assert r.adj_off_ypp == pytest.approx(level[team] + off[team])
+        assert r.adj_def_ypp == pytest.approx(level[team] + against[team])
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_approx_distinct_players_within_five_percent(spark, data_root, scale):
     sf = f"{data_root}/{scale}"
