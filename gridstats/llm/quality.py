@@ -1,14 +1,14 @@
 """A quality filter that needs no labelled texts.
 
-Eight simple heuristics vote on every text: good, bad, or no vote on texts too
-short to judge. Expectation-maximisation over the counts of vote patterns (at
+Eight simple heuristics vote on every text: good, bad, or no vote where there is
+nothing to measure, such as repeats in a single word. Expectation-maximisation over the counts of vote patterns (at
 most 3**8 of them, however large the corpus) estimates how reliable each
 heuristic is and how likely each pattern means a bad text. Those probabilities
 then train a hashed linear scorer on word shapes, which decides on every text.
 
-Contract for odd input: NULL, blank and very short texts get no votes, a score
-of 0, and are kept; rows are judged one by one, so repeats get equal scores;
-other columns are ignored.
+Contract for odd input: NULL and blank texts get no votes, a score of 0, and are
+kept; a text with words is judged however short it is; rows are judged one by
+one, so repeats get equal scores; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -23,8 +23,10 @@ from gridstats.llm.linear import FEATURES, bucket_of, sampled, sigmoid, train
 from gridstats.llm.voting import fit_votes
 
 TRAINING_ROWS = 20_000
-MIN_WORDS = 8
 SHAPE_SCALE = 10.0
+#: Shares in shorter texts count as if plain words filled them up to this many: one odd word among three is no proof.
+FULL_WORDS = 11
+PLAIN_WORD_BYTES = 6
 REPEAT_BUCKET = 1
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#$%&*<>[]^_{|}~\\", np.uint8))
 _SHAPES = np.array([65 if 65 <= b < 91 else 97 if 97 <= b < 123 or b >= 128 else 48 if 48 <= b < 58 else b
@@ -46,21 +48,32 @@ def _per_row(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.r_[0, np.cumsum(flags)][bounds])
 
 
+def _repeats(hashes: np.ndarray, bounds: np.ndarray, gap: int) -> np.ndarray:
+    """Which words equal the word ``gap`` places before them in the same text."""
+    place = np.arange(len(hashes)) - np.repeat(bounds[:-1], np.diff(bounds))
+    return (place >= gap) & (hashes == np.roll(hashes, gap))
+
+
+def _filled(bounds: np.ndarray) -> np.ndarray:
+    """Words of each text, short ones filled up."""
+    return np.maximum(np.diff(bounds), FULL_WORDS)
+
+
 def _measures(text, words, hashes) -> np.ndarray:
-    """One row of heuristic values per text."""
+    """One row of heuristic values per text, NaN where a text has too few words to have one."""
     data, starts, ends, bounds = text.data, words.starts, words.ends, words.bounds
-    same = [np.zeros(len(hashes), bool) for _ in range(2)]
-    for gap in (1, 2):
-        same[gap - 1][gap:] = hashes[gap:] == hashes[:-gap]
+    same = [_repeats(hashes, bounds, gap) for gap in (1, 2)]
     in_words = lambda flags: np.diff(np.r_[0, np.cumsum(flags)][np.stack([starts, ends], 1)], axis=1)[:, 0]
     upper, lower = (data >= 65) & (data < 91), (data >= 97) & (data < 123)
     symbols = in_words(_SYMBOLS[data])
     last = data[ends - 1]
     doubled = (ends - starts > 2) & (last == data[np.maximum(ends - 2, 0)]) & ~(_SHAPES[last] == 97) \
         & (_SHAPES[last] != 65) & (_SHAPES[last] != 48)
-    n_words, n_bytes = np.maximum(np.diff(bounds), 1), np.maximum(np.diff(text.offsets), 1)
+    count, filled = np.diff(bounds), _filled(bounds)
+    n_words, n_followed = (np.where(count >= least, filled, np.nan) for least in (1, 2))
+    n_bytes = np.where(count > 0, np.diff(text.offsets) + (filled - count) * PLAIN_WORD_BYTES, np.nan)
     return np.stack([
-        _per_row(same[0], bounds) / n_words, _per_row(same[0] | same[1], bounds) / n_words,
+        _per_row(same[0], bounds) / n_followed, _per_row(same[0] | same[1], bounds) / n_followed,
         _per_row(symbols > 0, bounds) / n_words, _per_row(_SYMBOLS[data], text.offsets) / n_bytes,
         _per_row((in_words(upper) >= 2) & (in_words(lower) == 0), bounds) / n_words,
         _per_row(upper, text.offsets) / n_bytes,
@@ -70,8 +83,8 @@ def _measures(text, words, hashes) -> np.ndarray:
 
 def _patterns(text, words, hashes) -> np.ndarray:
     """All votes of a text as one number in base 3: 0 no vote, 1 good, 2 bad."""
-    votes = 1 + (_measures(text, words, hashes) >= np.array(list(HEURISTICS.values())))
-    votes[np.diff(words.bounds) < MIN_WORDS] = 0
+    measures = _measures(text, words, hashes)
+    votes = np.where(np.isnan(measures), 0, 1 + (measures >= np.array(list(HEURISTICS.values()))))
     return votes @ 3 ** np.arange(len(HEURISTICS))
 
 
@@ -84,11 +97,11 @@ def _shapes(text, words, hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     place = np.r_[0, np.cumsum(new)]
     found = bucket_of(span_hashes(shape[new].astype(np.uint64) + np.uint64(1), place[words.starts], place[words.ends], seed=7))
     row = np.repeat(np.arange(text.rows), np.diff(words.bounds))
-    again = np.flatnonzero(np.r_[False, hashes[1:] == hashes[:-1]]) if len(hashes) else np.zeros(0, np.int64)
+    again = np.flatnonzero(_repeats(hashes, words.bounds, 1))
     pairs = np.r_[row, row[again]].astype(np.int64) << 32 | np.r_[np.maximum(found, 2), np.full(len(again), REPEAT_BUCKET)]
     pairs, counts = np.unique(pairs, return_counts=True)
     row = pairs >> 32
-    return row, (pairs & 0xFFFFFFFF).astype(np.int32), counts * SHAPE_SCALE / np.maximum(np.diff(words.bounds), 1)[row]
+    return row, (pairs & 0xFFFFFFFF).astype(np.int32), counts * SHAPE_SCALE / _filled(words.bounds)[row]
 
 
 def _texts(batch):

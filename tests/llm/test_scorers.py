@@ -53,6 +53,21 @@ def test_quality_keeps_prose_and_rejects_junk(spark):
     assert sum(kept[i] for i in range(1500) if i % 12 <= 3) <= 10
 
 
+def test_quality_judges_short_texts(spark):
+    rng = random.Random(3)
+    spoil = [lambda words: [w + "###" for w in words], lambda words: [w.upper() + "!!" for w in words],
+             lambda words: words[:1] * 5, lambda words: [x for w in words[:3] for x in (w, "|")]]
+    rows = []
+    for i in range(1800):  # made-up texts; the last 300 have two to seven words
+        words = invented_words(rng, rng.randint(20, 90) if i < 1500 else rng.randint(2, 7))
+        rows.append((i, " ".join(spoil[i % 12](words) if i % 12 < 4 else words)))
+    rows += [(2000 + i, "Bati.") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    kept = {r.doc_id: r.kept for r in score_quality(docs).collect()}
+    assert all(kept[i] for i in kept if i >= 2000 or i % 12 > 3)
+    assert sum(kept[i] for i in range(1500, 1800) if i % 12 <= 3) <= 5
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, target int")
     assert toxicity(docs, docs).collect() == []
