@@ -2,7 +2,7 @@
 
 All rows start in one node. Each node is split at the weighted median of the
 metadata dimension along which its rows are spread widest, so both halves hold
-the same number of bytes, until leaves reach the wanted size. Medians are found
+the same number of bytes, until leaves reach the wanted size or number. Medians are found
 by refining histograms that Spark aggregates: no node is ever sorted or
 gathered, however many rows one value of a dimension has.
 
@@ -70,15 +70,20 @@ def with_slots(rows: DataFrame, shard: str, row_id: str, bin_rows: int = 20_000)
             .withColumn("slot", F.col("first") + F.col("within")).drop("bin", "first", "within"))
 
 
-def shard_documents(docs: DataFrame, levels: int = 3) -> DataFrame:
+def shard_documents(docs: DataFrame, levels: int = 3, target_bytes: int | None = None) -> DataFrame:
     """``docs (doc_id, text, lang, source)`` with ``size`` in bytes, ``shard`` and ``slot``.
 
     Dimensions are the logarithm of the length, the language and the source,
-    so that a shard holds similar documents.
+    so that a shard holds similar documents. With ``target_bytes``, nodes are
+    split until shards are no larger than that, give or take a document;
+    without it there are ``2**levels`` shards.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     share = lambda name: F.crc32(F.col(name).cast("string")) / F.lit(2.0**32)
     measured = docs.select("doc_id", size.cast("long").alias("size"), share("lang").alias("lang"),
                            share("source").alias("source"))
+    if target_bytes is not None:
+        total = measured.agg(F.sum("size")).first()[0] or 1
+        levels = (-(-total // target_bytes) - 1).bit_length()
     placed = kd_shards(measured, F.col("size"), [F.log2("size") / 32, F.col("lang"), F.col("source")], levels, "doc_id")
     return with_slots(placed.withColumnRenamed("weight", "size").checkpoint(), "shard", "doc_id")

@@ -34,6 +34,16 @@ def test_shards_are_balanced_and_numbered(spark):
     assert max(totals.values()) - min(totals.values()) <= 2 * 70_001
 
 
+def test_shards_reach_the_target_size(spark):
+    docs = spark.range(2000).selectExpr("id as doc_id", "repeat('x', 99) as text", "'en' as lang", "'s' as source")
+    for target, shards in ((300_000, 1), (200_000, 1), (60_000, 4), (13_000, 16)):
+        sizes = defaultdict(int)
+        for r in shard_documents(docs, target_bytes=target).collect():
+            sizes[r.shard] += r.size
+        assert len(sizes) == shards and sum(sizes.values()) == 200_000
+        assert max(sizes.values()) <= target + 100
+
+
 def test_sequences_hold_every_character_once(spark):
     rows, docs = made_up_documents(spark)
     got = pack_documents(docs).collect()
