@@ -80,8 +80,7 @@ def pack_sequences(lengths: DataFrame, capacities: tuple[int, ...] = CAPACITIES)
     sequence, which has room for ``capacity`` tokens.
     """
     capacities = tuple(sorted(set(capacities)))
-    partitions = int(lengths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    groups = max(partitions, -(-lengths.count() // GROUP_ROWS))
+    groups = max(1, -(-lengths.count() // GROUP_ROWS))
     grouped = lengths.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("length"), F.lit(0)).cast("long").alias("length"))
     return (grouped.withColumn("grp", F.pmod(F.xxhash64("doc_id", F.lit("pack")), F.lit(groups)))
             .groupBy("grp").applyInArrow(

@@ -67,6 +67,19 @@ def test_sequences_hold_every_character_once(spark):
     assert sum(r.length for r in got) >= 0.85 * sum(c for _, c in sequences)
 
 
+def test_packing_does_not_depend_on_partitions(spark):
+    _, docs = made_up_documents(spark)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        packed = []
+        for partitions in (3, 60):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            packed.append(sorted(pack_documents(docs).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert packed[0] == packed[1]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert shard_documents(docs).collect() == [] and pack_documents(docs).collect() == []
