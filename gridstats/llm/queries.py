@@ -11,7 +11,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridstats.llm.alignment import align_tokens, link_support
 from gridstats.llm.benchmarks import benchmark_passages
+from gridstats.llm.keyexchange import group_and_part_count
+from gridstats.llm.lines import drop_repeated_lines
 from gridstats.llm.minmax import near_duplicates
 from gridstats.llm.packing import pack_documents
 from gridstats.llm.passages import remove_repeated_passages
@@ -21,6 +24,7 @@ from gridstats.llm.sharding import shard_documents
 from gridstats.llm.suffixes import remove_repeated_bytes
 from gridstats.llm.toxicity import toxicity
 from gridstats.llm.vectors import near_duplicate_vectors
+from gridstats.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -99,3 +103,27 @@ def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many bytes of each document an earlier one already holds, and a digest of what stays."""
     cut = remove_repeated_bytes(_table(spark, source_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each embedding's whitened components, with the variance they explain and how far from white they are."""
+    white, explained, identity_error = whiten(_table(spark, source_dir, "embeddings"))
+    shares = F.array(*map(F.lit, explained)).cast("array<double>")
+    return white.select("vec_id", "n", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened",
+        F.get(shares, "at").alias("explained"), F.lit(identity_error).alias("identity_error"))
+
+
+def aligned_tokenizers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, with a digest of the groups."""
+    docs = _table(spark, source_dir, "documents")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = align_tokens(docs).withColumn("groups_sha256", digest).drop("groups")
+    return link_support(aligned, *group_and_part_count(docs, "text")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many lines each document loses because others repeat them, and a digest of what stays."""
+    cut = drop_repeated_lines(_table(spark, source_dir, "documents"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
