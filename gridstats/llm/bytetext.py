@@ -11,11 +11,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 2 << 20
+LONG_WORD = 200
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BLANKS = bytes([0x20, *range(0x09, 0x0E)])
 
@@ -141,8 +143,15 @@ def _byte_codes(seed: int) -> np.ndarray:
 
 
 def word_hashes(text: TextSlice, words: Words, lower: bool = False, seed: int = 0) -> np.ndarray:
+    """64-bit hash of each word. Long ones are hashed by themselves, as regular patterns of a few hundred
+    bytes, such as the Thue-Morse sequence, give equal sums modulo a power of two."""
     codes = _byte_codes(seed)
-    return span_hashes((codes[ascii_lower()] if lower else codes)[text.data], words.starts, words.ends, seed)
+    hashes = span_hashes((codes[ascii_lower()] if lower else codes)[text.data], words.starts, words.ends, seed)
+    for k in np.flatnonzero(words.ends - words.starts > LONG_WORD):
+        word = text.data[words.starts[k]: words.ends[k]]
+        digest = blake2b((ascii_lower()[word] if lower else word).tobytes(), digest_size=8, key=b"%d" % seed)
+        hashes[k] = int.from_bytes(digest.digest(), "little")
+    return hashes
 
 
 def byte_values(text: TextSlice, seed: int = 0) -> np.ndarray:

@@ -13,8 +13,10 @@ Only counts reach the driver, at most a few hundred rows for any corpus.
 Patterns use possessive parts and anchored starts, so their time grows with the
 length of the text and not with its square.
 
-Contract for odd input: NULL and empty texts have no spans; ids must be
-distinct; other columns are ignored, and kept by :func:`mask_personal_data`.
+Contract for odd input: NULL and empty texts have no spans; repeated rows have
+the spans of one; different texts under one id are told apart by ``text_hash``;
+other columns are ignored, and kept by :func:`mask_personal_data` whatever
+their names.
 """
 
 from __future__ import annotations
@@ -73,7 +75,7 @@ def _by_kind(patterns: dict[str, str], text: str) -> Column:
 
 
 def _proposals(docs: DataFrame) -> DataFrame:
-    """Every match of every kind: ``(doc_id, kind, start, end, match, before)``, in code points."""
+    """Every match of every kind: ``(doc_id, text_hash, kind, start, end, match, before)``, in code points."""
     found = []
     for kind, pattern in PATTERNS.items():
         has = F.col("text").contains(NEEDED[kind])
@@ -83,13 +85,16 @@ def _proposals(docs: DataFrame) -> DataFrame:
             F.lit(kind).alias("kind"),
             F.when(has, F.regexp_extract_all("text", F.lit(pattern), F.lit(0))).alias("matches"),
             F.when(has & F.col("text").rlike(pattern), pieces).alias("pieces")))
-    each = docs.select("doc_id", F.explode(F.array(*found)).alias("found")).select("doc_id", "found.*")
+    text = ["doc_id", "text_hash"]
+    each = docs.select(*text, F.explode(F.array(*found)).alias("found")).select(*text, "found.*")
     each = each.where("size(matches) > 0").select(
-        "doc_id", "kind", "pieces", F.posexplode("matches").alias("nth", "match")).select(
-        "doc_id", "kind", "nth", "match", F.expr("pieces[nth]").alias("piece"))
-    upto = Window.partitionBy("doc_id", "kind").orderBy("nth")
+        *text, "kind", "pieces", F.posexplode("matches").alias("nth", "match")).select(
+        *text, "kind", "nth", "match", F.expr("pieces[nth]").alias("piece"))
+    # Dealt out once: both the removal of repeated rows and the running sum find their rows together.
+    each = each.repartition(*text, "kind").dropDuplicates([*text, "kind", "nth"])
+    upto = Window.partitionBy(*text, "kind").orderBy("nth")
     end = F.sum(F.col("piece.length") + F.length("match")).over(upto)
-    return each.select("doc_id", "kind", (end - F.length("match")).alias("start"), end.alias("end"), "match",
+    return each.select(*text, "kind", (end - F.length("match")).alias("start"), end.alias("end"), "match",
                        F.lower("piece.before").alias("before"))
 
 
@@ -113,40 +118,46 @@ def _train(counted: list, names: list[str]) -> dict[str, float]:
 
 
 def personal_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, kind, start, end, strict, score)`` for every span taken to be personal data.
+    """``(doc_id, text_hash, kind, start, end, strict, score)`` for every span taken to be personal data.
 
     Positions count code points from 0, ends are exclusive. ``strict`` spans
     have the full format; the others were added by the classifier.
     """
     vote = lambda yes: F.when(yes, 2).otherwise(1)
     context = F.when(_by_kind(CUES, "before"), 2).when(F.col("before").rlike(COUNTER_CUES), 1).otherwise(0)
-    spans = _proposals(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))).select(
-        "doc_id", "kind", "start", "end", _strict().alias("strict"),
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    spans = _proposals(texts).select(
+        "doc_id", "text_hash", "kind", "start", "end", _strict().alias("strict"),
         vote(_strict()).alias("format"), vote(_by_kind(GAZETTEER, "match")).alias("gazetteer"),
         context.alias("context"), F.least(F.length(_digits("match")), F.lit(20)).alias("digits"),
         F.col("match").rlike("[ ()-]").alias("separated")).checkpoint()
     names = ["kind", "format", "gazetteer", "context", "digits", "separated"]
     weights = _train(spans.groupBy(*names).agg(F.count("*").alias("n")).orderBy(*names).collect(), names)
     if not weights:
-        return spans.select("doc_id", "kind", "start", "end", "strict", F.lit(0.0).alias("score"))
+        return spans.select("doc_id", "text_hash", "kind", "start", "end", "strict", F.lit(0.0).alias("score"))
     model = F.create_map(*(F.lit(x) for pair in weights.items() for x in pair))
     total = sum(model[F.concat(F.lit(f"{name}="), F.initcap(F.col(name).cast("string")) if name == "separated"
                                else F.col(name).cast("string"))] for name in names)
     return (spans.withColumn("score", 1 / (1 + F.exp(-total))).where("strict or score >= 0.5")
-            .select("doc_id", "kind", "start", "end", "strict", "score"))
+            .select("doc_id", "text_hash", "kind", "start", "end", "strict", "score"))
 
 
 def mask_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with every span replaced by its kind in brackets; overlapping spans get one mark."""
-    order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "kind")
+    order = Window.partitionBy("doc_id", "text_hash").orderBy("start", F.desc("end"), "kind")
     done = F.coalesce(F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     marks = (personal_spans(docs, doc_id, text).withColumn("done", done)
              .where("start >= done or end > done")
-             .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct(
+             .groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_list(F.struct(
                  "start", "done", "end", F.expr("if(start >= done, concat('[', upper(kind), ']'), '')").alias("mark"))))
-                 .alias("marks")).select(F.col("doc_id").alias("masked_id"), "marks"))
-    masked = F.expr(f"""concat(array_join(transform(marks, m -> concat(
-        substring(`{text}`, int(m.done) + 1, int(greatest(m.start - m.done, 0))), m.mark)), ''),
-        substring(`{text}`, int(array_max(transform(marks, m -> m.end))) + 1))""")
-    return (docs.join(marks, docs[doc_id] == F.col("masked_id"), "left")
-            .withColumn(text, F.when(F.col("marks").isNull(), F.col(text)).otherwise(masked)).select(*docs.columns))
+                 .alias("marks")))
+    # The document travels as one column, so its own columns cannot clash with those of the marks.
+    rows = docs.select(F.struct(*(docs[f"`{name}`"] for name in docs.columns)).alias("row"))
+    held = F.col("row").getField(text)
+    found = (F.col("row").getField(doc_id) == F.col("doc_id")) & (F.xxhash64(held) == F.col("text_hash"))
+    masked = F.expr("""concat(array_join(transform(marks, m -> concat(
+        substring(text, int(m.done) + 1, int(greatest(m.start - m.done, 0))), m.mark)), ''),
+        substring(text, int(array_max(transform(marks, m -> m.end))) + 1))""")
+    return rows.join(marks, found, "left").select("row", "marks", held.alias("text")).select(*(
+        F.when(F.col("marks").isNull(), F.col("text")).otherwise(masked).alias(name) if name == text
+        else F.col("row").getField(name).alias(name) for name in docs.columns))

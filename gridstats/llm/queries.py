@@ -91,10 +91,11 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     place = F.struct("start", rank.alias("rank"), F.concat_ws(":", "kind", "start", "end").alias("span"))
     joined = lambda spans: F.array_join(F.transform(F.array_sort(spans), lambda s: s["span"]), ",")
-    found = personal_spans(docs).groupBy("doc_id").agg(
+    text = ["doc_id", "text_hash"]
+    found = personal_spans(docs).groupBy(*text).agg(
         *(F.count(F.when((F.col("kind") == kind) & F.col("strict"), 1)).alias(f"n_{kind}") for kind in KINDS),
         joined(F.collect_list(F.when(F.col("strict"), place))).alias("base"), joined(F.collect_list(place)).alias("spans"))
-    return docs.select("doc_id").join(found, "doc_id", "left").select(
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash")).join(found, text, "left").select(
         "doc_id", *(F.coalesce(f"n_{kind}", F.lit(0)).alias(f"n_{kind}") for kind in KINDS),
         F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"), F.coalesce("spans", F.lit("")).alias("spans"))
 

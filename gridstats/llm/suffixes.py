@@ -299,7 +299,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 50, doc_id: str = "doc_i
         found, owners = read(table)
         found, contexts = _shared_contexts(found, owners, answers, parts, width)
         bits = {p: b for p, s, b in zip(*(answers[c].to_pylist() for c in ("part", "step", "bits"))) if s == 2}
-        packed = np.frombuffer(b"".join(bits[p] for p in sorted(bits)), np.uint8).reshape(len(contexts.parts), -1)
+        packed = np.frombuffer(b"".join(bits[p] for p in sorted(bits)), np.uint8).reshape(len(contexts.parts), (width - GRAM + 8) // 8)
         earlier = np.unpackbits(packed, axis=1, count=width - GRAM + 1).astype(bool)
         rows, seen = [], 0
         for f in found:

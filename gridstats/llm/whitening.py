@@ -84,9 +84,11 @@ def refined_eigenvectors(matrix: np.ndarray, steps: int = 12) -> tuple[np.ndarra
     one = np.eye(len(exact), dtype=np.longdouble)
     vectors = np.linalg.eigh(exact.astype(np.float32))[1].astype(np.longdouble)
     size = np.linalg.norm(exact.astype(np.float64), 2)
-    for _ in range(steps):
+    for left in reversed(range(steps)):
         skew = one - vectors.T @ vectors
         turned = vectors.T @ exact @ vectors
+        # Rounding differs on both sides of the diagonal, and close eigenvalues would magnify that.
+        turned, skew = (turned + turned.T) / 2, (skew + skew.T) / 2
         values = np.diag(turned) / (1 - np.diag(skew))
         error = 2 * (np.linalg.norm((turned - np.diag(values)).astype(np.float64), 2)
                      + size * np.linalg.norm(skew.astype(np.float64), 2))
@@ -94,9 +96,10 @@ def refined_eigenvectors(matrix: np.ndarray, steps: int = 12) -> tuple[np.ndarra
         apart = np.abs(gaps) > error
         change = np.where(apart, (turned + values * skew) / np.where(apart, gaps, 1), skew / 2)
         vectors = vectors + vectors @ change
-        if np.abs(change).max() < np.finfo(np.float64).eps / 16:
+        mixed = np.where(apart | (one > 0), 0, turned)
+        if not left or max(np.abs(change).max(), np.abs(mixed).max()) < np.finfo(np.float64).eps / 16:
             break
-        for cluster in _clusters(values, error):
+        for cluster in _clusters(values, error) if mixed.any() else ():
             inside = vectors[:, cluster]
             small = inside.T @ (exact @ inside - values[cluster].mean() * inside)
             vectors[:, cluster] = inside @ np.linalg.eigh(small.astype(np.float64))[1]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from gridstats.llm.minmax import near_duplicates
 from gridstats.llm.passages import remove_repeated_passages
 
 
@@ -46,3 +47,11 @@ def test_matches_brute_force(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_passages(docs).collect() == []
+
+
+def test_long_words_of_a_regular_pattern_differ(spark):
+    """The Thue-Morse word and its complement have equal sums for every polynomial modulo a power of two."""
+    words = ["".join("ab"[(bin(k).count("1") + flip) % 2] for k in range(2048)) for flip in (0, 1)]
+    docs = spark.createDataFrame([(i, " ".join([word] * 13)) for i, word in enumerate(words)], "doc_id long, text string")
+    assert [r.n_removed for r in remove_repeated_passages(docs).collect()] == [0, 0]
+    assert {r.component_id for r in near_duplicates(docs).collect()} == {0, 1}

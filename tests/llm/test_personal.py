@@ -66,6 +66,15 @@ def test_masking_removes_spans_and_nothing_else(spark):
         assert masked[doc_id] == (None if text is None else want + text[done:]), doc_id
 
 
+def test_repeated_rows_and_clashing_columns(spark):
+    rows = [(1, "write to a@b.cd or c@d.ef now"), (1, "write to a@b.cd or c@d.ef now"), (1, "other c@d.ef"), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr(
+        "*", "7 as marks", "8 as masked_id", "9 as text_hash", "10 as row")
+    got = sorted((r.doc_id, r.text or "", r.marks, r.masked_id, r.text_hash, r.row) for r in mask_personal_data(docs).collect())
+    texts = ["other [EMAIL]", *["write to [EMAIL] or [EMAIL] now"] * 2]
+    assert got == [*((1, text, 7, 8, 9, 10) for text in texts), (2, "", 7, 8, 9, 10)]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert personal_spans(docs).collect() == [] and mask_personal_data(docs).collect() == []

@@ -62,5 +62,19 @@ def test_loser_tree_sorts_and_knows_common_prefixes():
     assert prefixes[1:] == [len(os.path.commonprefix(merged[k - 1: k + 1])) for k in range(1, len(merged))]
 
 
+def test_unrelated_texts_stay_whole(spark):
+    rng = random.Random(2)
+    texts = [None, "", "short", "x" * 70, *("".join(rng.choice("abcdefgh ") for _ in range(n)) for n in (90, 400, 30_000))]
+    rows = list(enumerate(texts))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in (8, 200):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            got = remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+            assert {r.doc_id: (r.n_removed, bytes(r.kept).decode()) for r in got} == {i: (0, t or "") for i, t in rows}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_empty_table(spark):
     assert remove_repeated_bytes(spark.createDataFrame([], "doc_id long, text string")).collect() == []
