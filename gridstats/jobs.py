@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from gridstats.plans import catalog, leaderboards, players, teams
 from gridstats.session import job_dir
-from gridstats.sources.tables import read_tables
+from gridstats.sources.store import Store
+from gridstats.sources.tables import read_tables, store_tables
 
 PLAYER_INPUTS = ("game", "play", "agg_play", "play_player", "player")
 TEAM_INPUTS = ("game", "play", "agg_play")
@@ -75,6 +76,22 @@ def depth_of_reception(spark: SparkSession, source_dir: str, *, year: int = DEFA
                                       week=week, season_type=season_type)
 
 
+def quarterback_week_ratings(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR, week: int = 0,
+                             season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
+    return players.quarterback_week_ratings(read_tables(spark, source_dir, PLAYER_INPUTS), year=year, week=week,
+                                            season_type=season_type)
+
+
+def apply_stat_corrections(spark: SparkSession, source_dir: str, *, lag_hours: float = 24,
+                           store_dir: str | None = None) -> DataFrame:
+    """Rewrite stored player weeks that late plays changed (``player_week_sums``), and list those players."""
+    from gridstats.plans import corrections
+
+    store = job_dir(spark, "apply_stat_corrections", source_dir, store_dir)
+    return corrections.apply_stat_corrections(read_tables(spark, source_dir, PLAYER_INPUTS), f"{store}/player_week_sums",
+                                              lag_hours=lag_hours)
+
+
 # Team rollups ---------------------------------------------------------------
 
 def team_plays(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
@@ -118,6 +135,13 @@ def team_down_conversion(spark: SparkSession, source_dir: str, *, year: int = DE
                                       season_type=season_type)
 
 
+def drive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every drive on one line."""
+    from gridstats.plans import drives
+
+    return drives.drive_summary(read_tables(spark, source_dir, TEAM_INPUTS))
+
+
 # Leaderboards ---------------------------------------------------------------
 
 def leaderboard(spark: SparkSession, source_dir: str, *, stat: str, position: str,
@@ -252,9 +276,20 @@ def target_share(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YE
 
 def snap_share(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR, week: int = 0,
                season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
-    from gridstats.plans import usage
+    """Share of the offense's snaps each player was on the field for, from charted participation."""
+    from gridstats.plans import charting
+
+    tables = read_tables(spark, source_dir, ("game", "play", "player", "participation"))
+    return charting.snap_share(tables, year=year, week=week, season_type=season_type)
+
+
+def yards_after_first_contact(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR, week: int = 0,
+                              season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
+    """Rushing yards gained after first contact per player week, from charted carries."""
+    from gridstats.plans import charting
 
-    return usage.snap_share(read_tables(spark, source_dir, PLAYER_INPUTS), year=year, week=week, season_type=season_type)
+    tables = read_tables(spark, source_dir, ("game", "play", "play_player", "player", "carry_contact"))
+    return charting.yards_after_first_contact(tables, year=year, week=week, season_type=season_type)
 
 
 def latest_played_week(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
@@ -316,9 +351,18 @@ def opponent_adjusted_offense(spark: SparkSession, source_dir: str, *, year: int
 def apply_roster_changes(spark: SparkSession, source_dir: str, *, store_dir: str | None = None) -> DataFrame:
     from gridstats.plans import roster
 
-    store = job_dir(spark, "apply_roster_changes", source_dir, store_dir)
+    store = Store(spark, job_dir(spark, "apply_roster_changes", source_dir, store_dir))
     tables = read_tables(spark, source_dir, ("player", "roster_change"))
-    return roster.store_roster_changes(spark, tables.player, tables.roster_change, f"{store}/player")
+    merged = roster.store_roster_changes(store, tables.player, tables.roster_change)
+    store.commit()
+    return merged
+
+
+def roster_at_kickoff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each player's club, position and status when a game began, from the log of roster changes."""
+    from gridstats.plans import roster
+
+    return roster.roster_at_kickoff(read_tables(spark, source_dir, ("play_player", "game", "player", "roster_change")))
 
 
 def player_roster_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -329,12 +373,14 @@ def player_roster_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_game_state(spark: SparkSession, source_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Merge the score feed into the stored game table (``<store_dir>/game``) and return it."""
+    """Merge the score feed into the stored game table and return it."""
     from gridstats.plans import roster
 
-    store = job_dir(spark, "upsert_game_state", source_dir, store_dir)
+    store = Store(spark, job_dir(spark, "upsert_game_state", source_dir, store_dir))
     tables = read_tables(spark, source_dir, ("game", "game_feed"))
-    return roster.store_game_state(spark, tables.game, tables.game_feed, f"{store}/game")
+    merged = roster.store_game_state(store, tables.game, tables.game_feed)
+    store.commit()
+    return merged
 
 
 # Sketches and text ------------------------------------------------------------------
@@ -369,6 +415,36 @@ def first_down_model(spark: SparkSession, source_dir: str, *, test_year: int = 2
                                    model_dir=target)
 
 
+def live_win_probability(spark: SparkSession, source_dir: str, *, test_year: int = 2023,
+                         model_dir: str | None = None) -> DataFrame:
+    """Learn from the score feeds of seasons before ``test_year`` and score every later live event."""
+    from gridstats.plans import win_probability
+
+    target = job_dir(spark, "live_win_probability", source_dir, model_dir)
+    return win_probability.live_win_probability(read_tables(spark, source_dir, ("game_feed", "game")),
+                                                test_year=test_year, model_dir=target)
+
+
+def player_projection_model(spark: SparkSession, source_dir: str, *, test_year: int = 2023,
+                            model_dir: str | None = None) -> DataFrame:
+    """Project backs' and receivers' fantasy points from their earlier games."""
+    from gridstats.plans import forecasts
+
+    target = job_dir(spark, "player_projection_model", source_dir, model_dir)
+    return forecasts.player_projection_model(read_tables(spark, source_dir, PLAYER_INPUTS), test_year=test_year,
+                                             model_dir=target)
+
+
+def matchup_sheet(spark: SparkSession, source_dir: str, *, year: int = 0, week: int = 0,
+                  store_dir: str | None = None) -> DataFrame:
+    """Store and return the start-or-sit sheet of the given weeks; 0 means all."""
+    from gridstats.plans import forecasts
+
+    store = job_dir(spark, "matchup_sheet", source_dir, store_dir)
+    sheet = forecasts.matchup_sheet(read_tables(spark, source_dir, PLAYER_INPUTS), year=year, week=week)
+    return forecasts.store_matchup_sheet(sheet, f"{store}/matchup_sheet", year=year, week=week)
+
+
 # Streams -------------------------------------------------------------------------
 
 def live_scoreboard_stream(spark: SparkSession, source_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -448,9 +524,14 @@ REFERENCE_SQL: dict[str, tuple[str, dict]] = {
     "fantasy_points_week": ("fantasy_points_week", {**_PLAYER_DEFAULTS, "position": "*"}),
     "situational_usage": ("situational_usage", {**_PLAYER_DEFAULTS, "position": DEFAULT_POSITION}),
     "target_share": ("target_share", {**_PLAYER_DEFAULTS, "position": "*"}),
-    "snap_share": ("snap_share", {**_PLAYER_DEFAULTS, "position": "*"}),
     "weekly_change_leaders": ("weekly_change_leaders", {**_PLAYER_DEFAULTS, "position": DEFAULT_POSITION,
                                                         "change_week": _LATEST_PLAYED_WEEK_SQL}),
+    "quarterback_week_ratings": ("quarterback_week_ratings", dict(_PLAYER_DEFAULTS)),
+    "drive_summary": ("drive_summary", {}),
+    "roster_at_kickoff": ("roster_at_kickoff", {}),
+    "apply_stat_corrections": ("apply_stat_corrections", {"lag_hours": 24}),
+    "matchup_sheet": ("matchup_sheet", {}),
+    "nightly_store_update": ("nightly_store_update", {}),
     "season_standings": ("season_standings", dict(_PLAYER_DEFAULTS)),
     "game_box_score": ("game_box_score", {}),
     "apply_roster_changes": ("apply_roster_changes", {}),
@@ -504,16 +585,33 @@ def rename_team_codes(spark: SparkSession, source_dir: str, *, mapping=None,
                       store_dir: str | None = None) -> DataFrame:
     from gridstats.plans import maintenance
 
-    store = job_dir(spark, "rename_team_codes", source_dir, store_dir)
+    store = Store(spark, job_dir(spark, "rename_team_codes", source_dir, store_dir))
     tables = read_tables(spark, source_dir, ("game", "play", "play_player"))
-    return maintenance.rename_team_codes(tables, mapping or maintenance.DEFAULT_CODE_MAP, store)
+    mapping = mapping or maintenance.DEFAULT_CODE_MAP
+    maintenance.rename_team_codes(store, tables, mapping)
+    store.commit()
+    return maintenance.code_rename_summary(tables, mapping)
 
 
 def load_play_by_play(spark: SparkSession, source_dir: str, *, store_dir: str | None = None) -> DataFrame:
     from gridstats.plans import maintenance
 
-    store = job_dir(spark, "load_play_by_play", source_dir, store_dir)
-    return maintenance.load_play_by_play(spark, source_dir, store)
+    store = Store(spark, job_dir(spark, "load_play_by_play", source_dir, store_dir))
+    counted = maintenance.load_play_by_play(store, source_dir)
+    store.commit()
+    return counted
+
+
+def nightly_store_update(spark: SparkSession, source_dir: str, *, mapping=None,
+                         store_dir: str | None = None) -> DataFrame:
+    """Bring the store up to date with a delivery and its feeds in one step, and count what each week holds."""
+    from gridstats.plans import maintenance
+
+    store = Store(spark, job_dir(spark, "nightly_store_update", source_dir, store_dir))
+    changes = read_tables(spark, source_dir, ("game_feed", "roster_change"))
+    weeks = maintenance.update_store(store, source_dir, changes, mapping or maintenance.DEFAULT_CODE_MAP)
+    store.commit()
+    return weeks
 
 
 def refresh_weeks(spark: SparkSession, source_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -535,9 +633,11 @@ def materialize_weekly_tables(spark: SparkSession, source_dir: str, *,
 def dedupe_player_plays(spark: SparkSession, source_dir: str, *, store_dir: str | None = None) -> DataFrame:
     from gridstats.plans import maintenance
 
-    store = job_dir(spark, "dedupe_player_plays", source_dir, store_dir)
+    store = Store(spark, job_dir(spark, "dedupe_player_plays", source_dir, store_dir))
     tables = read_tables(spark, source_dir, ("play_player", "game"))
-    return maintenance.write_deduped_player_plays(tables.play_player, tables.game, f"{store}/play_player")
+    deduped = maintenance.store_deduped_player_plays(store, tables.play_player, tables.game)
+    store.commit()
+    return deduped
 
 
 # Reports --------------------------------------------------------------------
@@ -576,6 +676,18 @@ def weekly_report_html(spark: SparkSession, source_dir: str, *, year: int = DEFA
                                      season_type=season_type)
 
 
+def report_archive(spark: SparkSession, source_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Load a delivery into a store, then build and store the weekly report of every week from that store alone."""
+    from gridstats.plans import maintenance, reports
+
+    store = Store(spark, job_dir(spark, "report_archive", source_dir, store_dir))
+    maintenance.load_play_by_play(store, source_dir)
+    archive = store.write("report_archive", reports.weekly_reports(store_tables(store, PLAYER_INPUTS)),
+                          ("season_year", "season_type", "week"))
+    store.commit()
+    return archive.select("season_year", "season_type", "week", "section", "rank", "measure", "name", "team", "value")
+
+
 def nightly_report_job(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
                        week: int | None = None, season_type: str = DEFAULT_SEASON_TYPE,
                        store_dir: str | None = None) -> DataFrame:

@@ -3,23 +3,26 @@
 The store is a folder of Parquet tables. ``game``, ``play``, ``agg_play`` and
 ``play_player`` are partitioned by ``(season_year, season_type, week)`` so that
 weekly reports prune to one week and a refresh replaces whole weeks with
-dynamic partition overwrite. All jobs are written to be rerun: loads overwrite,
-seeding appends only what is missing, and a refresh recomputes the same weeks.
-Plain Parquet has no multi-table transactions, so one writer per store is
-assumed.
+dynamic partition overwrite. Jobs that rewrite tables take a
+:class:`~gridstats.sources.store.Store`: they write beside the present tables,
+and whoever runs them commits, so several jobs can take effect as one. All jobs
+are written to be rerun, by one writer at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstats.plans import players as player_plans
+from gridstats.plans import roster
 from gridstats.plans import teams as team_plans
 from gridstats.sources import schemas
-from gridstats.sources.tables import PlayTables, read_stored, table_path, write_partitioned
+from gridstats.sources.store import Store, read_stored, write_partitioned
+from gridstats.sources.tables import PlayTables, table_path
 
 # Club codes the league introduced when three clubs moved; the team table of a
 # fresh database predates them.
@@ -114,29 +117,22 @@ def code_rename_summary(tables: PlayTables, mapping: Mapping[str, str]) -> DataF
     return out
 
 
-def rename_team_codes(tables: PlayTables, mapping: Mapping[str, str], store_dir: str) -> DataFrame:
-    """Write ``game``, ``play`` and ``play_player`` with legacy codes replaced; return the summary.
+def rename_team_codes(store: Store, tables: PlayTables, mapping: Mapping[str, str]) -> None:
+    """Write ``game``, ``play`` and ``play_player`` with legacy codes replaced.
 
-    Tables that ``store_dir`` already holds are rewritten in place, others are
-    copied there from ``tables``, partitioned by week like every stored fact
-    table. Renaming an already renamed store changes no further rows.
+    Tables that the store lacks come from ``tables``, partitioned by week like
+    every stored fact table. Renaming an already renamed store changes no
+    further rows.
     """
-    summary = code_rename_summary(tables, mapping)
     targets = {"game": ("home_team", "away_team"), "play": ("pos_team",), "play_player": ("team",)}
     for name, columns in targets.items():
-        path = f"{store_dir}/{name}"
-        stored = read_stored(tables.game.sparkSession, path)
+        stored = store.table(name)
         rows = with_weeks(getattr(tables, name), tables.game) if stored is None else stored
-        renamed = renamed_codes(rows, columns, mapping)
-        # Materialized first where the write replaces the table it reads.
-        write_partitioned(renamed if stored is None else renamed.checkpoint(), path, WEEK)
-    return summary
+        store.write(name, renamed_codes(rows, columns, mapping), WEEK)
 
 
 # Load with quarantine --------------------------------------------------------
 
-QUARANTINE_SCHEMA = "table_name string, reason string, row string"
-
 
 def check_schema(spark: SparkSession, source_dir: str, name: str) -> None:
     """Fail when a delivered file's columns or types differ from the declared schema."""
@@ -233,47 +229,29 @@ LOAD_ORDER = ("game", "play", "agg_play", "play_player", "player", "team")
 PARTITIONED = ("game", "play", "agg_play", "play_player")
 
 
-def write_table(df: DataFrame, path: str, *, partitioned: bool) -> None:
-    if partitioned:
-        write_partitioned(df, path, WEEK)
-    else:
-        df.write.mode("overwrite").parquet(path)
-
-
-def load_play_by_play(spark: SparkSession, source_dir: str, store_dir: str) -> DataFrame:
+def load_play_by_play(store: Store, source_dir: str) -> DataFrame:
     """Load a delivery into the store; return rows read, written and quarantined per table."""
+    spark = store.spark
     for name in LOAD_ORDER:
         check_schema(spark, source_dir, name)
     tables = PlayTables(**{
         n: spark.read.schema(schemas.SCHEMAS[n]).parquet(table_path(source_dir, n)) for n in LOAD_ORDER
     })
-    stored, quarantined = split_delivery(tables)
-    for name in LOAD_ORDER:
-        write_table(stored[name], f"{store_dir}/{name}", partitioned=name in PARTITIONED)
-    write_partitioned(quarantined, f"{store_dir}/_quarantine", ("table_name",))
+    accepted, quarantined = split_delivery(tables)
+    stored = {name: store.write(name, accepted[name], WEEK if name in PARTITIONED else ()) for name in LOAD_ORDER}
+    held = store.write("quarantine", quarantined, ("table_name",))
 
-    read_counts = None
-    for name in LOAD_ORDER:
-        part = getattr(tables, name).select(F.lit(name).alias("table_name"))
-        read_counts = part if read_counts is None else read_counts.unionByName(part)
-    read_counts = read_counts.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_read"))
-    written = None
-    for name in LOAD_ORDER:
-        part = spark.read.schema(stored[name].schema).parquet(f"{store_dir}/{name}").select(F.lit(name).alias("table_name"))
-        written = part if written is None else written.unionByName(part)
-    written = written.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_written"))
-    held = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{store_dir}/_quarantine").groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("rows_quarantined")
-    )
-    return (
-        read_counts.join(written, "table_name", "left")
-        .join(held, "table_name", "left")
-        .select(
-            "table_name", "rows_read",
-            F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written"),
-            F.coalesce("rows_quarantined", F.lit(0)).cast("bigint").alias("rows_quarantined"),
-        )
-    )
+    def rows_of(parts: Mapping[str, DataFrame], count: str) -> DataFrame:
+        named = [part.select(F.lit(name).alias("table_name")) for name, part in parts.items()]
+        return reduce(DataFrame.unionByName, named).groupBy("table_name").agg(F.count(F.lit(1)).alias(count))
+
+    read = rows_of({name: getattr(tables, name) for name in LOAD_ORDER}, "rows_read")
+    # A table read without rows has no group of its own.
+    names = spark.createDataFrame([(name,) for name in LOAD_ORDER], "table_name string")
+    counted = (names.join(read, "table_name", "left").join(rows_of(stored, "rows_written"), "table_name", "left")
+               .join(held.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_quarantined")), "table_name", "left"))
+    return counted.select("table_name", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                                          for c in ("rows_read", "rows_written", "rows_quarantined")))
 
 
 # Weekly refresh ----------------------------------------------------------------
@@ -289,9 +267,10 @@ def refresh_weeks(spark: SparkSession, delivery: PlayTables, store_dir: str) ->
     started again. An accepted week without plays replaces the stored ones by
     one row without a game, which ``read_store`` leaves out.
     """
+    store = Store(spark, store_dir)
     delivered_games = delivery.game.where(F.col("gsis_id").isNotNull())
     delivered_weeks = delivered_games.select(*WEEK).distinct()
-    stored_game = read_stored(spark, f"{store_dir}/game")
+    stored_game = store.table("game")
     if stored_game is not None:
         lost = stored_game.select("gsis_id", *WEEK).join(
             delivered_games.select("gsis_id"), "gsis_id", "left_anti"
@@ -313,7 +292,7 @@ def refresh_weeks(spark: SparkSession, delivery: PlayTables, store_dir: str) ->
         rows = stamped[name].join(accepted, WEEK, "left_semi")
         emptied = accepted.join(rows.select(*WEEK).distinct(), WEEK, "left_anti")
         rows = rows.unionByName(emptied, allowMissingColumns=True)
-        write_partitioned(rows, f"{store_dir}/{name}", WEEK, dynamic=True)
+        write_partitioned(rows, store.path(name), WEEK, dynamic=True)
 
     def per_week(df: DataFrame, alias: str) -> DataFrame:
         return df.groupBy(*WEEK).agg(F.count(F.lit(1)).alias(alias))
@@ -349,8 +328,8 @@ def materialize_weekly_tables(tables: PlayTables, store_dir: str) -> DataFrame:
     team_week = team_plans.rollup_team_plays(
         team_rows.withColumnRenamed("year", "season_year"), ("pos_team", "season_year", "season_type", "week")
     )
-    write_table(player_week, f"{store_dir}/player_week", partitioned=True)
-    write_table(team_week, f"{store_dir}/team_week", partitioned=True)
+    write_partitioned(player_week, f"{store_dir}/player_week", WEEK)
+    write_partitioned(team_week, f"{store_dir}/team_week", WEEK)
     spark = player_week.sparkSession
     stored_players = spark.read.parquet(f"{store_dir}/player_week").groupBy(*WEEK).agg(
         F.count(F.lit(1)).alias("player_rows"))
@@ -371,13 +350,34 @@ def dedupe_player_plays(play_player: DataFrame) -> DataFrame:
     return play_player.dropDuplicates()
 
 
-def write_deduped_player_plays(play_player: DataFrame, game: DataFrame, path: str) -> DataFrame:
-    """Remove repeats from the table at ``path``, or store ``play_player`` there without them."""
-    spark = play_player.sparkSession
-    stored = read_stored(spark, path)
-    if stored is None:
-        write_partitioned(with_weeks(dedupe_player_plays(play_player), game), path, WEEK)
-    else:
-        write_partitioned(dedupe_player_plays(stored).checkpoint(), path, WEEK)
-    return spark.read.parquet(path).select(*play_player.columns)
+def store_deduped_player_plays(store: Store, play_player: DataFrame, game: DataFrame) -> DataFrame:
+    """Remove repeats from the stored ``play_player``, or store the given one without them."""
+    stored = store.table("play_player")
+    rows = with_weeks(play_player, game) if stored is None else stored
+    return store.write("play_player", dedupe_player_plays(rows), WEEK).select(*play_player.columns)
 
+
+# The whole store at once --------------------------------------------------------------
+
+def update_store(store: Store, source_dir: str, changes: PlayTables, mapping: Mapping[str, str]) -> DataFrame:
+    """Load a delivery, unify club codes, drop repeats, merge live scores and roster moves; account for every week.
+
+    Each step works on what the one before it wrote. Nothing shows until the
+    store is committed, so a stopped update leaves the last version whole.
+    """
+    load_play_by_play(store, source_dir)
+    rename_team_codes(store, PlayTables(), mapping)
+    plays = store.table("play")
+    player_plays = store_deduped_player_plays(store, store.table("play_player"), store.table("game"))
+    games = roster.store_game_state(store, store.table("game"), changes.game_feed)
+    roster.store_roster_changes(store, store.table("player"), changes.roster_change)
+
+    def per_week(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*WEEK).agg(F.count(F.lit(1)).alias(name))
+
+    score = F.coalesce("home_score", F.lit(0)) + F.coalesce("away_score", F.lit(0))
+    weeks = games.groupBy(*WEEK).agg(
+        F.count(F.lit(1)).alias("games"), F.count_if("finished").alias("finished_games"), F.sum(score).alias("points"))
+    counted = weeks.join(per_week(plays, "plays"), WEEK, "left").join(per_week(player_plays, "player_plays"), WEEK, "left")
+    return counted.select(*WEEK, "games", "finished_games", "points",
+                          *(F.coalesce(c, F.lit(0)).alias(c) for c in ("plays", "player_plays")))

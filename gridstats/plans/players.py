@@ -68,20 +68,22 @@ def _people(player: DataFrame, position: str | None) -> DataFrame:
     return people
 
 
-def _play_rows(
+def offense_rows(
     tables: PlayTables,
     *,
     year: int | None,
     season_type: str | None,
     week: int,
-    people: DataFrame | None,
+    people: DataFrame | None = None,
     play_columns: tuple[str, ...] = (),
+    player_columns: tuple[str, ...] = (),
 ) -> DataFrame:
     """Offensive player-play rows with game and play context.
 
     With ``people`` rows are cut to those players and
     carry their name and position before the play-key shuffle; without it
-    rows keep only ``player_id``.
+    rows keep only ``player_id``. ``play_columns`` and ``player_columns`` name
+    further columns of ``play`` and ``play_player`` to carry along.
     """
     game, play, agg_play, play_player = tables.require("game", "play", "agg_play", "play_player")
     games = context.season_games(
@@ -90,7 +92,7 @@ def _play_rows(
     )
     pp = context.restrict_to_season(
         play_player, games, year=year, season_type=season_type, week=week
-    ).select("gsis_id", "play_id", "player_id", "team", *PLAYER_COUNTERS)
+    ).select("gsis_id", "play_id", "player_id", "team", *PLAYER_COUNTERS, *player_columns)
     if people is not None:
         pp = pp.join(people, "player_id", "inner")
 
@@ -131,7 +133,7 @@ def player_plays(
     execution splits its hot keys.
     """
     people = _people(tables.require("player")[0], position)
-    rows = _play_rows(tables, year=year, season_type=season_type, week=week, people=people,
+    rows = offense_rows(tables, year=year, season_type=season_type, week=week, people=people,
                       play_columns=play_columns)
     return rows.select(*PLAYER_PLAY_COLUMNS, *play_columns)
 
@@ -172,7 +174,7 @@ def player_rollup(
     """
     people = _people(tables.require("player")[0], position)
     extra = [F.countDistinct("gsis_id").alias("games_played")] if games_played else []
-    rows = _play_rows(tables, year=year, season_type=season_type, week=week, people=None)
+    rows = offense_rows(tables, year=year, season_type=season_type, week=week, people=None)
     per_game = rows.groupBy("player_id", "team", "year", "season_type", "week", "gsis_id").agg(
         *[F.sum(m).alias(m) for m in MEASURES]
     )
@@ -225,6 +227,33 @@ def player_game_totals(tables: PlayTables) -> DataFrame:
     ).agg(*sum_measures(GAME_TOTAL_MEASURES))
 
 
+PASSING = ("passing_att", "passing_cmp", "passing_yds", "passing_tds", "passing_int", "passing_sk")
+
+
+def passer_rating() -> Column:
+    """The league's passer rating of summed passing counters: four parts of 0 to 2.375; NULL without an attempt."""
+    attempts = F.nullif("passing_att", F.lit(0))
+    parts = (
+        5 * (F.col("passing_cmp") / attempts - 0.3),
+        (F.col("passing_yds") / attempts - 3) / 4,
+        20 * F.col("passing_tds") / attempts,
+        2.375 - 25 * F.col("passing_int") / attempts,
+    )
+    # least and greatest skip NULLs, so the missing denominator is asked for by itself.
+    rating = 100 * sum(F.least(F.greatest(part, F.lit(0.0)), F.lit(2.375)) for part in parts) / 6
+    return F.when(attempts.isNotNull(), rating)
+
+
+def quarterback_week_ratings(
+    tables: PlayTables, *, year: int, week: int = 0, season_type: str = "Regular"
+) -> DataFrame:
+    """Weekly passing totals and passer rating per quarterback and team, also without an attempt."""
+    rows = offense_rows(tables, year=year, season_type=season_type, week=week, player_columns=PASSING)
+    per_player = rows.groupBy("player_id", "team", "year", "week").agg(*(F.sum(c).alias(c) for c in PASSING))
+    named = per_player.join(_people(tables.require("player")[0], "QB"), "player_id").where(F.col("full_name").isNotNull())
+    return named.groupBy(*WEEK_KEYS).agg(*sum_measures(PASSING)).withColumn("passer_rating", passer_rating())
+
+
 def depth_of_reception(
     tables: PlayTables, *, year: int, position: str | None, week: int = 0, season_type: str = "Regular"
 ) -> DataFrame:

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridstats.sources.tables import PlayTables, write_partitioned
+from gridstats.sources.store import write_partitioned
+from gridstats.sources.tables import PlayTables
 
 
 def _present(df: DataFrame, keys: list[str], flag: str) -> DataFrame:
@@ -46,7 +47,7 @@ def plays_missing_counters(tables: PlayTables) -> DataFrame:
     """Plays with no ``agg_play`` row on (gsis_id, drive_id, play_id), with their week."""
     play, agg_play, game = tables.require("play", "agg_play", "game")
     keys = ["gsis_id", "drive_id", "play_id"]
-    lonely = play.join(agg_play.select(*keys), keys, "left_anti")
+    lonely = play.select(*keys, "pos_team", "first_down").join(agg_play.select(*keys), keys, "left_anti")
     weeks = game.select("gsis_id", "season_year", "season_type", "week")
     return lonely.join(weeks, "gsis_id", "left").select(
         "gsis_id", "drive_id", "play_id", "pos_team", "first_down", "season_year", "season_type", "week"

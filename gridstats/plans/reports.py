@@ -17,9 +17,12 @@ from gridstats.functions import html
 from gridstats.operators.topk import order_desc
 from gridstats.plans import catalog
 from gridstats.plans.maintenance import refresh_weeks
-from gridstats.plans.players import WEEK_KEYS, player_week_totals
-from gridstats.plans.teams import REPORT_COLUMNS, team_offense_ranking
-from gridstats.sources.tables import PlayTables, read_store, write_partitioned
+from gridstats.plans.players import WEEK_KEYS, player_rollup, player_week_totals
+from gridstats.plans.teams import (
+    REPORT_COLUMNS, TEAM_REPORT_LIMIT, TEAM_WEEK_KEYS, rollup_team_plays, team_offense_ranking, team_plays,
+)
+from gridstats.sources.store import write_partitioned
+from gridstats.sources.tables import PlayTables, read_store
 
 # Report sections in display order: (section, ranked stat) for the player boards.
 PLAYER_SECTIONS = (
@@ -40,33 +43,35 @@ def _measure_pairs(names) -> Column:
     ])
 
 
-def player_sections(weekly: DataFrame, limit: int = catalog.BOARD_SIZE) -> DataFrame:
+def player_sections(weekly: DataFrame, limit: int = catalog.BOARD_SIZE, per: tuple[str, ...] = ()) -> DataFrame:
+    """The three player boards of one report, or of one report for each value of the ``per`` columns."""
     boards = [
         F.struct(F.lit(section).alias("section"), F.col(stat).cast("double").alias("sort_value"))
         for section, stat in PLAYER_SECTIONS
     ]
     fanned = weekly.withColumn("board", F.explode(F.array(*boards))).select("*", "board.*").drop("board")
-    window = Window.partitionBy("section").orderBy(*order_desc("sort_value", WEEK_KEYS))
+    window = Window.partitionBy(*per, "section").orderBy(*order_desc("sort_value", WEEK_KEYS))
     ranked = fanned.withColumn("rank", F.row_number().over(window).cast("int")).where(F.col("rank") <= limit)
     measures = None
     for section, stat in PLAYER_SECTIONS:
         pairs = _measure_pairs(catalog.board_columns(stat, REPORT_POSITION))
         measures = (F.when(F.col("section") == section, pairs) if measures is None
                     else measures.when(F.col("section") == section, pairs))
+    keys = [c for c in per if c not in ("year", "week")]
     long = ranked.select(
-        "section", "rank", F.col("full_name").alias("name"), "team", "year", "week",
+        *keys, "section", "rank", F.col("full_name").alias("name"), "team", "year", "week",
         F.explode(measures).alias("m"),
     )
-    return long.select("section", "rank", "m.measure", "name", "team", "year", "week", "m.value")
+    return long.select(*keys, "section", "rank", "m.measure", "name", "team", "year", "week", "m.value")
 
 
-def team_section(ranking: DataFrame) -> DataFrame:
+def team_section(ranking: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     long = ranking.select(
-        F.lit(TEAM_SECTION).alias("section"), "rank", F.lit(None).cast("string").alias("name"),
+        *keys, F.lit(TEAM_SECTION).alias("section"), "rank", F.lit(None).cast("string").alias("name"),
         F.col("pos_team").alias("team"), "year", "week",
         F.explode(_measure_pairs(REPORT_COLUMNS)).alias("m"),
     )
-    return long.select("section", "rank", "m.measure", "name", "team", "year", "week", "m.value")
+    return long.select(*keys, "section", "rank", "m.measure", "name", "team", "year", "week", "m.value")
 
 
 def weekly_report(tables: PlayTables, *, year: int, week: int, season_type: str = "Regular") -> DataFrame:
@@ -77,6 +82,19 @@ def weekly_report(tables: PlayTables, *, year: int, week: int, season_type: str
     return player_sections(weekly).unionByName(team_section(ranking)).select(*REPORT_COLUMNS_OUT)
 
 
+def weekly_reports(tables: PlayTables) -> DataFrame:
+    """The weekly reports of every week above 0 of every season, from one pass over the tables."""
+    week = ("year", "season_type", "week")
+    players = player_rollup(tables, keys=("full_name", "team", *week), year=None, season_type=None,
+                            position=REPORT_POSITION).where("week > 0")
+    offenses = rollup_team_plays(team_plays(tables, year=None, season_type=None), ("pos_team", *week)).where("week > 0")
+    order = Window.partitionBy(*week).orderBy(*order_desc("total_offense_yds", TEAM_WEEK_KEYS))
+    ranking = offenses.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= TEAM_REPORT_LIMIT)
+    rows = player_sections(players, per=week).unionByName(team_section(ranking, ("season_type",)))
+    return rows.select(F.col("year").alias("season_year"), "season_type", "week", "section", "rank", "measure", "name",
+                       "team", "value")
+
+
 # Report measures shown as ratios (two decimals); every other measure is a count.
 RATIO_MEASURES = (
     "yards_per_carry", "yards_per_tar", "avg_depth_of_tar", "yards_per_rec", "avg_depth_of_rec",

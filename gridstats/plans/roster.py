@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridstats.sources.schemas import WEEK_PARTITION
-from gridstats.sources.tables import read_stored, write_partitioned
+from gridstats.sources.store import Store
+from gridstats.sources.tables import PlayTables
 
 
 def latest_roster_change(roster_change: DataFrame) -> DataFrame:
@@ -26,18 +27,21 @@ def _merge_latest(players: DataFrame, latest: DataFrame) -> DataFrame:
     """All player columns with team, position and status taken from the latest change.
 
     A change with a NULL team keeps the player's team; players without a
-    change keep every value. ``changed_at`` of the applied change is added;
-    where ``players`` has that column, older changes are left out.
+    change keep every value. ``changed_at`` and ``change_id`` of the applied
+    change are added; where ``players`` has them, earlier changes are left out.
     """
-    if "changed_at" not in players.columns:
-        players = players.withColumn("changed_at", F.lit(None).cast("timestamp"))
+    for name, kind in (("changed_at", "timestamp"), ("change_id", "long")):
+        if name not in players.columns:
+            players = players.withColumn(name, F.lit(None).cast(kind))
     merged = players.join(latest, "player_id", "left")
-    has = F.col("c").isNotNull() & (F.col("changed_at").isNull() | (F.col("c.changed_at") >= F.col("changed_at")))
+    applied = F.struct("changed_at", F.coalesce("change_id", F.lit(-2**63)).alias("change_id"))
+    has = F.col("c").isNotNull() & (F.col("changed_at").isNull() | (F.struct("c.changed_at", "c.change_id") >= applied))
     updated = {
         "team": F.when(has, F.coalesce(F.col("c.team"), F.col("team"))).otherwise(F.col("team")),
         "position": F.when(has, F.col("c.position")).otherwise(F.col("position")),
         "status": F.when(has, F.col("c.status")).otherwise(F.col("status")),
         "changed_at": F.when(has, F.col("c.changed_at")).otherwise(F.col("changed_at")),
+        "change_id": F.when(has, F.col("c.change_id")).otherwise(F.col("change_id")),
     }
     return merged.select(*[updated[c].alias(c) if c in updated else F.col(c) for c in players.columns])
 
@@ -54,18 +58,15 @@ def apply_roster_changes(player: DataFrame, roster_change: DataFrame) -> DataFra
     return _merge_latest(player, latest_roster_change(roster_change)).select(*MERGED_COLUMNS)
 
 
-def store_roster_changes(spark: SparkSession, player: DataFrame, roster_change: DataFrame, path: str) -> DataFrame:
-    """Merge into the stored player table at ``path`` (seeded from ``player`` on first use).
+def store_roster_changes(store: Store, player: DataFrame, roster_change: DataFrame) -> DataFrame:
+    """Merge into the stored player table (seeded from ``player`` on first use).
 
-    The merged table is materialized with ``checkpoint`` before it
-    overwrites the table it was read from. It keeps the time of the change it
-    applied, so an older change that arrives later does not undo a newer one.
+    It keeps the time and id of the change it applied, so an earlier change
+    that arrives later does not undo it.
     """
-    stored = read_stored(spark, path)
+    stored = store.table("player")
     merged = _merge_latest(player if stored is None else stored, latest_roster_change(roster_change))
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-    return merged.select(*MERGED_COLUMNS)
+    return store.write("player", merged).select(*MERGED_COLUMNS)
 
 
 def player_roster_history(player: DataFrame, roster_change: DataFrame) -> DataFrame:
@@ -120,14 +121,34 @@ def upsert_game_state(game: DataFrame, game_feed: DataFrame) -> DataFrame:
     ])
 
 
-def store_game_state(spark: SparkSession, game: DataFrame, game_feed: DataFrame, path: str) -> DataFrame:
-    """Merge the feed into the stored game table at ``path`` (seeded from ``game`` on first use).
+def store_game_state(store: Store, game: DataFrame, game_feed: DataFrame) -> DataFrame:
+    """Merge the feed into the stored game table (seeded from ``game`` on first use), partitioned by week."""
+    stored = store.table("game")
+    merged = upsert_game_state(game if stored is None else stored, game_feed)
+    return store.write("game", merged, WEEK_PARTITION).where("gsis_id IS NOT NULL").select(*game.columns)
 
-    The merged table is materialized with ``checkpoint`` before it
-    overwrites the table it was read from, partitioned by week as loads store it.
+
+def roster_at_kickoff(tables: PlayTables) -> DataFrame:
+    """Club, position and status in force at kick-off, for everybody credited in a game.
+
+    One row per (player_id, gsis_id, team). Each roster entry is laid out over
+    the months in which it holds, and games look it up by player and month. So
+    the unidentified player, who is in every game, is spread over all months
+    instead of sitting in one task.
     """
-    stored = read_stored(spark, path)
-    current = game if stored is None else stored.select(*game.columns)
-    merged = upsert_game_state(current, game_feed).checkpoint(eager=True)
-    write_partitioned(merged, path, WEEK_PARTITION)
-    return merged
+    pp, game, player, roster_change = tables.require("play_player", "game", "player", "roster_change")
+    games = game.select("gsis_id", "start_time", *WEEK_PARTITION)
+    last = games.agg(F.max("start_time")).first()[0]
+    played = pp.select("player_id", "gsis_id", "team").distinct().join(games, "gsis_id").join(
+        player.select("player_id"), "player_id", "left_semi").withColumn("month", F.trunc("start_time", "month"))
+    until = F.least(F.coalesce("valid_to", F.lit(last)), F.lit(last))
+    months = F.sequence(F.trunc("valid_from", "month"), F.trunc(until, "month"), F.expr("interval 1 month"))
+    entries = player_roster_history(player, roster_change).where(F.col("valid_from") <= F.lit(last)).select(
+        F.col("player_id").alias("entry_player"), F.col("team").alias("roster_team"),
+        F.col("position").alias("roster_position"), F.col("status").alias("roster_status"),
+        F.col("valid_from").alias("roster_since"), "valid_to", F.explode(months).alias("entry_month"))
+    holds = ((F.col("player_id") == F.col("entry_player")) & (F.col("month") == F.col("entry_month"))
+             & (F.col("roster_since") <= F.col("start_time"))
+             & (F.col("valid_to").isNull() | (F.col("start_time") < F.col("valid_to"))))
+    return played.join(entries, holds, "left").select(
+        "player_id", "gsis_id", "team", *WEEK_PARTITION, "roster_team", "roster_position", "roster_status", "roster_since")

@@ -6,7 +6,7 @@ SELECT gsis_id, drive_id, play_id, year, week, pos_team,
        third_down_att, third_down_conv,
        counters.rushing_att, counters.rushing_yds, counters.rushing_tds, counters.passing_att,
        counters.passing_yds, counters.passing_tds, counters.receiving_yds, counters.receiving_tds,
-       counters.rushing_yds + counters.receiving_yds AS total_offense_yds,
-       counters.rushing_tds + counters.receiving_tds AS total_offense_tds
+       counters.receiving_yds + counters.rushing_yds AS total_offense_yds,
+       counters.receiving_tds + counters.rushing_tds AS total_offense_tds
 FROM season
-WHERE pos_team NOT IN ('UNK')
+WHERE pos_team <> 'UNK'

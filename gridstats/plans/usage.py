@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from gridstats.functions.ratios import ratio
 from gridstats.functions.yardline import GOAL_LINE_YARDS, RED_ZONE_YARDS, distance_to_goal
 from gridstats.plans.players import WEEK_KEYS, player_plays, player_week_totals
-from gridstats.plans.teams import team_plays
 from gridstats.sources.tables import PlayTables
 
 # Default scoring weights per summed stat, in the order points are added.
@@ -98,38 +97,6 @@ def target_share(tables: PlayTables, *, year: int, week: int = 0, season_type: s
     )
 
 
-def snap_share(tables: PlayTables, *, year: int, week: int = 0, season_type: str = "Regular") -> DataFrame:
-    """Share of the offense's scrimmage snaps on which each player was credited, overall and by down.
-
-    Snaps are plays with a down. A player's snaps are the distinct such plays
-    on which the play-by-play credits them with the offense; the team's are
-    its offensive plays in ``team_plays``.
-    """
-    rows = player_plays(tables, year=year, season_type=season_type, position=None, week=week,
-                        play_columns=("down",))
-    mine = rows.where(F.col("full_name").isNotNull() & F.col("down").isNotNull()).select(
-        *WEEK_KEYS, "gsis_id", "play_id", "down"
-    ).distinct()
-    downs = (1, 2, 3, 4)
-    player_snaps = mine.groupBy(*WEEK_KEYS).agg(
-        F.count(F.lit(1)).alias("snaps"),
-        *[F.count(F.when(F.col("down") == d, 1)).alias(f"_d{d}") for d in downs],
-    )
-    offense = team_plays(tables, year=year, season_type=season_type, week=week, play_columns=("down",))
-    team_snaps = offense.where(F.col("down").isNotNull()).groupBy(
-        F.col("pos_team").alias("team"), "year", "week"
-    ).agg(
-        F.count(F.lit(1)).alias("team_snaps"),
-        *[F.count(F.when(F.col("down") == d, 1)).alias(f"_t{d}") for d in downs],
-    )
-    joined = player_snaps.join(team_snaps, ["team", "year", "week"], "left")
-    return joined.select(
-        *WEEK_KEYS, "snaps", F.coalesce("team_snaps", F.lit(0)).alias("team_snaps"),
-        ratio("snaps", "team_snaps").alias("snap_share"),
-        *[ratio(f"_d{d}", f"_t{d}").alias(f"down{d}_share") for d in downs],
-    )
-
-
 # Stats whose week-over-week change is ranked, as player-week columns.
 CHANGE_STATS = ("rushing_att", "receiving_tar", "receiving_rec", "total_yds")
 

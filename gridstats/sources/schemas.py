@@ -92,6 +92,10 @@ ROSTER_CHANGE = _struct(
     ("source", _S), ("changed_at", _TS), ("received_at", _TS),
 )
 
+PARTICIPATION = _struct(("gsis_id", _S), ("play_id", _L), ("players", T.ArrayType(_S)))
+
+CARRY_CONTACT = _struct(("gsis_id", _S), ("play_id", _L), ("player_id", _S), ("yards_after_contact", _I))
+
 SCHEMAS: dict[str, T.StructType] = {
     "team": TEAM,
     "game": GAME,
@@ -101,6 +105,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "play_player": PLAY_PLAYER,
     "game_feed": GAME_FEED,
     "roster_change": ROSTER_CHANGE,
+    "participation": PARTICIPATION,
+    "carry_contact": CARRY_CONTACT,
 }
 
 # Key columns of each table; a row with a NULL here cannot be joined reliably.
@@ -116,4 +122,7 @@ KEYS: dict[str, tuple[str, ...]] = {
 # Columns a stored fact table carries from its game so that week filters prune files.
 WEEK_PARTITION = ("season_year", "season_type", "week")
 
+# The player id of everybody whom the feed could not identify.
+UNIDENTIFIED_PLAYER = "00-0000000"
+
 FACT_TABLES = ("game", "play", "agg_play", "play_player")

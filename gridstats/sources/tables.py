@@ -1,20 +1,19 @@
 """Readers that turn a folder of Parquet files (or a JDBC database) into tables.
 
 A folder of raw deliveries holds one ``<name>.parquet`` per table. A store
-written by :mod:`gridstats.plans.maintenance` holds one directory per table,
-with the fact tables partitioned by season year, season type and week; reading
-through :func:`read_store` keeps those partition columns, and the rollups use
-them to prune files before any join.
+(:mod:`gridstats.sources.store`) keeps fact tables partitioned by season year,
+season type and week; tables read from it have those columns, and the rollups
+use them to prune files before any join. :func:`read_tables` takes either.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, fields, replace
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from gridstats.sources import schemas
+from gridstats.sources.store import Store, read_stored
 
 PLAY_TABLES = ("game", "play", "agg_play", "play_player", "player", "team")
 
@@ -31,6 +30,8 @@ class PlayTables:
     team: DataFrame | None = None
     game_feed: DataFrame | None = None
     roster_change: DataFrame | None = None
+    participation: DataFrame | None = None
+    carry_contact: DataFrame | None = None
 
     def require(self, *names: str) -> tuple[DataFrame, ...]:
         missing = [n for n in names if getattr(self, n) is None]
@@ -49,40 +50,48 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read ``<source_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(schemas.SCHEMAS[name]).parquet(table_path(source_dir, name))
+def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame | None:
+    """Read ``<source_dir>/<name>.parquet`` with its declared schema; None if there is no such file.
+
+    A file that lacks a declared column is an error: read by that schema, the column would be NULL throughout.
+    """
+    path = table_path(source_dir, name)
+    found = read_stored(spark, path)
+    if found is None:
+        return None
+    if missing := [c for c in schemas.SCHEMAS[name].names if c not in found.columns]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return spark.read.schema(schemas.SCHEMAS[name]).parquet(path)
 
 
 def read_tables(
     spark: SparkSession, source_dir: str, names: tuple[str, ...] = PLAY_TABLES
 ) -> PlayTables:
-    """Lazily open the named tables of a raw delivery folder."""
-    return PlayTables(**{name: read_table(spark, source_dir, name) for name in names})
+    """Lazily open the named tables of a raw delivery folder, or of a store where it has no such file."""
+    delivered = {name: read_table(spark, source_dir, name) for name in names}
+    stored = tuple(name for name, table in delivered.items() if table is None)
+    return PlayTables(**delivered).with_tables(**_stored_tables(Store(spark, source_dir), stored) if stored else {})
 
 
-def read_store(
-    spark: SparkSession, store_dir: str, names: tuple[str, ...] = PLAY_TABLES
-) -> PlayTables:
-    """Open tables of a partitioned store written by ``load_play_by_play``.
+def _stored_tables(store: Store, names: tuple[str, ...]) -> dict[str, DataFrame]:
+    loaded = {name: store.table(name) for name in names}
+    if missing := [name for name, table in loaded.items() if table is None]:
+        raise FileNotFoundError(f"{store.folder} holds no table {', '.join(missing)}")
+    # Rows without a game only mark a week that was delivered without plays.
+    return {name: table.where("gsis_id IS NOT NULL") if "gsis_id" in table.columns else table
+            for name, table in loaded.items()}
 
-    Rows without a game only mark a week that was delivered without plays.
-    """
-    loaded = {}
-    for name in names:
-        table = spark.read.parquet(f"{store_dir.rstrip('/')}/{name}")
-        loaded[name] = table.where("gsis_id IS NOT NULL") if "gsis_id" in table.columns else table
-    return PlayTables(**loaded)
 
+def store_tables(store: Store, names: tuple[str, ...] = PLAY_TABLES) -> PlayTables:
+    """Tables of an open store, with what it has written since its last commit."""
+    return PlayTables(**_stored_tables(store, names))
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was ever stored there; a damaged table is an error."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+
+def read_store(
+    spark: SparkSession, store_dir: str, names: tuple[str, ...] = PLAY_TABLES
+) -> PlayTables:
+    """Open tables of a partitioned store written by ``load_play_by_play``."""
+    return store_tables(Store(spark, store_dir), names)
 
 
 def read_jdbc(
@@ -116,22 +125,3 @@ def read_jdbc(
             )
         loaded[name] = reader.load()
     return PlayTables(**loaded)
-
-
-def write_partitioned(
-    df: DataFrame, path: str, partition_cols: tuple[str, ...] | list[str], *, dynamic: bool = False
-) -> None:
-    """Overwrite ``path`` with ``df`` partitioned by ``partition_cols``.
-
-    Rows are first rebalanced on the partition columns, so each partition is
-    written by a few tasks rather than by every task that holds some of its
-    rows: adaptive execution splits large partitions and merges small ones to
-    the advisory partition size, which keeps the file count near data size /
-    file size instead of tasks x partitions. ``dynamic`` replaces only the
-    partitions present in ``df`` and keeps the others; otherwise the whole
-    table is replaced, whatever the session's default mode.
-    """
-    cols = list(partition_cols)
-    (df.hint("rebalance", *cols).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-     .partitionBy(*cols).parquet(path))

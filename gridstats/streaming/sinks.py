@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridstats.sources.tables import read_stored, write_partitioned
+from gridstats.sources.store import read_stored, write_partitioned
 
 
 def upsert_partitions(updates: DataFrame, path: str, keys: Sequence[str], partition_col: str) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridstats import jobs
 from gridstats.plans import maintenance, quality
-from gridstats.sources.tables import read_tables
+from gridstats.sources.tables import read_store, read_tables
 
 
 def _store():
@@ -30,11 +30,7 @@ def test_seed_is_idempotent_and_existing_rows_win(spark, sf_small):
 def test_rename_rewrites_tables_and_second_rename_changes_nothing(spark, sf_small):
     store = _store()
     summary = jobs.rename_team_codes(spark, sf_small, store_dir=store).collect()
-    renamed = read_tables(spark, sf_small, ()).with_tables(
-        game=spark.read.parquet(f"{store}/game"),
-        play=spark.read.parquet(f"{store}/play"),
-        play_player=spark.read.parquet(f"{store}/play_player"),
-    )
+    renamed = read_store(spark, store, ("game", "play", "play_player"))
     again = maintenance.code_rename_summary(renamed, maintenance.DEFAULT_CODE_MAP).collect()
     assert again == []
     legacy = renamed.game.where(F.col("home_team").isin(list(maintenance.DEFAULT_CODE_MAP))).count()
@@ -48,7 +44,7 @@ def test_load_accounts_for_every_row_and_rerun_gives_same_store(spark, odd_dir):
     for r in first.values():
         assert r.rows_read == r.rows_written + r.rows_quarantined
     assert first["play_player"].rows_quarantined > 0
-    stored_pp = spark.read.parquet(f"{store}/play_player")
+    stored_pp = read_store(spark, store, ("play_player",)).play_player
     assert {"season_year", "season_type", "week"} <= set(stored_pp.columns)
     second = {r.table_name: r for r in jobs.load_play_by_play(spark, odd_dir, store_dir=store).collect()}
     assert first == second
@@ -69,11 +65,11 @@ def test_full_load_replaces_weeks_the_new_delivery_lacks(spark, sf_small):
         getattr(tables, name).write.parquet(f"{delivery}/{name}.parquet")
     jobs.load_play_by_play(spark, delivery, store_dir=store).collect()
     for name in ("game", "play", "play_player"):
-        years = {r[0] for r in spark.read.parquet(f"{store}/{name}").select("season_year").distinct().collect()}
+        years = {r[0] for r in getattr(read_store(spark, store), name).select("season_year").distinct().collect()}
         assert years == {2018}, name
     # One file per week partition, not one per writing task and week.
-    weeks = spark.read.parquet(f"{store}/play_player").select("season_year", "season_type", "week").distinct()
-    assert len(spark.read.parquet(f"{store}/play_player").inputFiles()) == weeks.count()
+    stored = read_store(spark, store).play_player
+    assert len(stored.inputFiles()) == stored.select("season_year", "season_type", "week").distinct().count()
 
 
 def test_refresh_rejects_week_missing_a_stored_game(spark, sf_mid):
@@ -124,7 +120,7 @@ def test_game_state_merge_is_stored_and_a_second_merge_changes_nothing(spark, od
     first = sorted(jobs.upsert_game_state(spark, odd_dir, store_dir=store).collect())
     second = sorted(jobs.upsert_game_state(spark, odd_dir, store_dir=store).collect())
     assert first == second
-    assert sorted(spark.read.parquet(f"{store}/game").select(*first[0].asDict()).collect()) == first
+    assert sorted(read_store(spark, store, ("game",)).game.select(*first[0].asDict()).collect()) == first
     source = {r.gsis_id: r for r in read_tables(spark, odd_dir, ("game",)).game.collect()}
     assert len(first) == len(source)
     changed = [r for r in first if r.time_updated != source[r.gsis_id].time_updated]

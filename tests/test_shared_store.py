@@ -11,6 +11,7 @@ from gridstats import __main__ as command_line
 from gridstats import jobs
 from gridstats.plans import maintenance, reports, roster
 from gridstats.sources import schemas
+from gridstats.sources.store import Store
 from gridstats.sources.tables import read_store, read_tables
 
 WEEK = ["season_year", "season_type", "week"]
@@ -79,7 +80,7 @@ def test_team_rows_of_the_report_have_no_player_name(spark, sf_small):
 
 def test_a_late_roster_change_does_not_undo_a_newer_one(spark):
     # Made-up player and changes.
-    path = tempfile.mkdtemp(prefix="gridstats-roster-") + "/player"
+    store = Store(spark, tempfile.mkdtemp(prefix="gridstats-roster-"))
     player = spark.createDataFrame([("00-0000001", "Ann Lee", "AAA", "RB", "ACT")],
                                    "player_id string, full_name string, team string, position string, status string")
 
@@ -87,11 +88,12 @@ def test_a_late_roster_change_does_not_undo_a_newer_one(spark):
         at = dt.datetime(2018, 9, day)
         change = (change_id, "00-0000001", team, "RB", "ACT", "feed", at, at)
         log = spark.createDataFrame([change], schemas.SCHEMAS["roster_change"])
-        return [(r.team, r.changed_at.day) for r in roster.store_roster_changes(spark, player, log, path).collect()]
+        return [(r.team, r.changed_at.day) for r in roster.store_roster_changes(store, player, log).collect()]
 
     assert merge(2, "BBB", 9) == [("BBB", 9)]
     assert merge(1, "CCC", 3) == [("BBB", 9)]
-    assert merge(3, "DDD", 20) == [("DDD", 20)]
+    assert merge(9, "DDD", 20) == [("DDD", 20)]
+    assert merge(3, "EEE", 20) == [("DDD", 20)]
 
 
 def test_the_command_line_offers_only_jobs_that_return_tables():
