@@ -11,19 +11,21 @@ lower-cased, nothing else is.
 
 Contract for odd input: texts that are NULL or have no words contain nothing
 and match nothing; items with equal text all count; items without an id are
-found but not named; document ids must be distinct; other columns are ignored.
+found but not named; every row is judged by its own text, also where ids
+repeat; other columns are ignored.
 """
 
 from __future__ import annotations
 
 import string
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridstats.session import shared_dir
+
 NOT_A_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Windows up to this size in total are sent to every task; more are joined by shuffle.
-BROADCAST_BYTES = 64 << 20
 
 
 def _words(text: str) -> Column:
@@ -39,36 +41,37 @@ def _windows(benchmark: DataFrame, item_id: str, text: str, width: int) -> DataF
             .agg(F.collect_set("item").alias("items")))
 
 
+def _stored(table: DataFrame) -> DataFrame:
+    """``table`` written to the shared folder, so that Spark knows its size when it plans the joins with it."""
+    path = f"{shared_dir(table.sparkSession)}/benchmark-{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10, doc_id: str = "doc_id",
                        text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """``(doc_id, n_words, hit_words, items)``: positions of words inside benchmark windows, and the items found."""
-    windows = _windows(benchmark, item_id, item_text, width).checkpoint()
-    small = (windows.agg(F.sum(F.octet_length(F.array_join("window", " ")) + 64)).first()[0] or 0) <= BROADCAST_BYTES
-    send = F.broadcast if small else lambda table: table
+    windows = _stored(_windows(benchmark, item_id, item_text, width))
     texts = docs.select(F.col(doc_id).alias("doc_id"), _words(text).alias("words"))
 
     known = windows.select(F.explode("window").alias("word")).distinct()
-    frequency = texts.select(F.explode("words").alias("word")).join(send(known), "word").groupBy("word").count()
-    rarest = (windows.select("window", "items", F.posexplode("window").alias("shift", "word"))
-              .join(frequency, "word", "left")
-              .groupBy("window").agg(F.min_by(F.struct("word", "shift", "items"),
-                                              F.struct(F.coalesce("count", F.lit(0)), "word", "shift")).alias("anchor"))
-              .select("window", "anchor.*"))
-    # An empty word ends every document and matches this row, so that documents without passages are returned too.
-    end = windows.sparkSession.range(1).select(
-        F.lit(None).cast("array<string>").alias("window"), F.lit("").alias("word"), F.lit(0).alias("shift"),
-        F.lit(None).cast("array<string>").alias("items"))
-    anchors = rarest.union(end).withColumnRenamed("word", "anchor").checkpoint()
-
-    placed = texts.select("doc_id", "words", F.posexplode(F.array_append("words", F.lit(""))).alias("place", "word"))
-    found = placed.join(send(anchors), F.expr("""
-        word = anchor and (window is null or (place >= shift and place - shift + size(window) <= size(words)
-                                              and slice(words, place - shift + 1, size(window)) = window))"""))
-    return (found.select("doc_id", F.size("words").cast("long").alias("n_words"), "items",
-                         F.expr("if(window is null, null, struct(place - shift as first, size(window) as length))").alias("hit"))
-            .groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.collect_set("hit").alias("hits"),
-                                   F.collect_set("items").alias("items"))
-            .select("doc_id", "n_words",
-                    F.expr("array_distinct(flatten(transform(hits, h -> sequence(h.first, h.first + h.length - 1))))")
-                    .alias("hit_words"),
-                    F.array_sort(F.array_distinct(F.flatten("items"))).alias("items")))
+    frequency = texts.select(F.explode("words").alias("word")).join(known, "word").groupBy("word").count()
+    anchors = _stored(
+        windows.select("window", "items", F.posexplode("window").alias("shift", "word"))
+        .join(frequency, "word", "left")
+        .groupBy("window").agg(F.min_by(F.struct("word", "shift", "items"),
+                                        F.struct(F.coalesce("count", F.lit(0)), "word", "shift")).alias("anchor"))
+        .select("window", "anchor.*"))
+
+    # Only a word and its place meet the anchors; a document's text meets its own candidates once, afterwards.
+    placed = texts.select("doc_id", F.size("words").alias("n"), F.posexplode("words").alias("place", "word"))
+    candidates = _stored(
+        placed.join(anchors, "word").where("place >= shift and place - shift + size(window) <= n")
+        .groupBy("doc_id").agg(F.collect_set(F.struct((F.col("place") - F.col("shift")).alias("first"), "window", "items"))
+                               .alias("candidates")))
+    hits = "filter(candidates, c -> slice(words, c.first + 1, size(c.window)) = c.window)"
+    return texts.join(candidates, "doc_id", "left").select(
+        "doc_id", F.size("words").cast("long").alias("n_words"), F.coalesce(F.expr(hits), F.array()).alias("hits")).select(
+        "doc_id", "n_words",
+        F.expr("array_distinct(flatten(transform(hits, h -> sequence(h.first, h.first + size(h.window) - 1))))").alias("hit_words"),
+        F.array_sort(F.array_distinct(F.flatten("hits.items"))).alias("items"))
