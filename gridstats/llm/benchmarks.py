@@ -55,7 +55,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10, d
     texts = docs.select(F.col(doc_id).alias("doc_id"), _words(text).alias("words"))
 
     known = windows.select(F.explode("window").alias("word")).distinct()
-    frequency = texts.select(F.explode("words").alias("word")).join(known, "word").groupBy("word").count()
+    # Counted before the join, so that a frequent word is one row for each task and not one for each occurrence.
+    frequency = texts.select(F.explode("words").alias("word")).groupBy("word").count().join(known, "word")
     anchors = _stored(
         windows.select("window", "items", F.posexplode("window").alias("shift", "word"))
         .join(frequency, "word", "left")
