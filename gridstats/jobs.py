@@ -258,6 +258,13 @@ def fantasy_points_week(spark: SparkSession, source_dir: str, *, year: int = DEF
                                      weights=weights or usage.DEFAULT_FANTASY_WEIGHTS)
 
 
+def expected_fantasy_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fantasy points beside what the same carries and targets usually bring, per player season."""
+    from gridstats.plans import usage
+
+    return usage.expected_fantasy_points(read_tables(spark, source_dir, PLAYER_INPUTS))
+
+
 def situational_usage(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,
                       position: str = DEFAULT_POSITION, week: int = 0,
                       season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
@@ -523,6 +530,8 @@ REFERENCE_SQL: dict[str, tuple[str, dict]] = {
     "validate_play_keys": ("validate_play_keys", {}),
     "fantasy_points_week": ("fantasy_points_week", {**_PLAYER_DEFAULTS, "position": "*"}),
     "situational_usage": ("situational_usage", {**_PLAYER_DEFAULTS, "position": DEFAULT_POSITION}),
+    "expected_fantasy_points": ("expected_fantasy_points", {}),
+    "recover_unidentified_players": ("recover_unidentified_players", {}),
     "target_share": ("target_share", {**_PLAYER_DEFAULTS, "position": "*"}),
     "weekly_change_leaders": ("weekly_change_leaders", {**_PLAYER_DEFAULTS, "position": DEFAULT_POSITION,
                                                         "change_week": _LATEST_PLAYED_WEEK_SQL}),
@@ -640,6 +649,17 @@ def dedupe_player_plays(spark: SparkSession, source_dir: str, *, store_dir: str
     return deduped
 
 
+def recover_unidentified_players(spark: SparkSession, source_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Store ``play_player`` with unidentified runners and passers named from the charts; list who was found."""
+    from gridstats.plans import identities
+
+    store = Store(spark, job_dir(spark, "recover_unidentified_players", source_dir, store_dir))
+    tables = read_tables(spark, source_dir, ("game", "play_player", "player", "participation", "carry_contact"))
+    found = identities.recover_unidentified_players(store, tables)
+    store.commit()
+    return found
+
+
 # Reports --------------------------------------------------------------------
 
 def weekly_report(spark: SparkSession, source_dir: str, *, year: int = DEFAULT_YEAR,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gridstats.functions.ratios import ratio
 from gridstats.plans.context import season_condition
 from gridstats.plans.players import offense_rows
-from gridstats.plans.usage import DEFAULT_FANTASY_WEIGHTS
+from gridstats.plans.usage import DEFAULT_FANTASY_WEIGHTS, fantasy_points
 from gridstats.sources.store import write_partitioned
 from gridstats.sources.tables import PlayTables
 
@@ -31,10 +31,9 @@ def points_per_game(tables: PlayTables, *, year: int | None = None,
     """Fantasy points of running backs and receivers per player id, team and game, with the game's season and week."""
     rows = offense_rows(tables, year=year, season_type=None, week=0)
     sums = rows.groupBy("player_id", "team", "gsis_id", *SEASON, "week").agg(*(F.sum(stat).alias(stat) for stat in weights))
-    points = sum(F.lit(float(weight)) * F.coalesce(stat, F.lit(0)) for stat, weight in weights.items())
     people = tables.require("player")[0].where(F.col("position").isin(*POSITIONS)).select("player_id", "position")
     return sums.join(people, "player_id").select("player_id", "position", "team", "gsis_id", *SEASON, "week",
-                                                 points.alias("points"))
+                                                 fantasy_points(weights).alias("points"))
 
 
 # Start-or-sit sheet -----------------------------------------------------------------

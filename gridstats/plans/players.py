@@ -61,7 +61,8 @@ def derived_columns() -> dict[str, Column]:
     }
 
 
-def _people(player: DataFrame, position: str | None) -> DataFrame:
+def people_of(player: DataFrame, position: str | None = None) -> DataFrame:
+    """Id, name and position of all players, or of those at ``position``."""
     people = player.select("player_id", "full_name", "position")
     if position is not None:
         people = people.where(F.col("position") == F.lit(position))
@@ -132,7 +133,7 @@ def player_plays(
     Spark joins the player table by a shuffle on ``player_id``, adaptive
     execution splits its hot keys.
     """
-    people = _people(tables.require("player")[0], position)
+    people = people_of(tables.require("player")[0], position)
     rows = offense_rows(tables, year=year, season_type=season_type, week=week, people=people,
                       play_columns=play_columns)
     return rows.select(*PLAYER_PLAY_COLUMNS, *play_columns)
@@ -147,11 +148,14 @@ def ratio_columns(*, zero_div: str = "null") -> list[Column]:
     return [ratio(num, den, zero_div=zero_div).alias(name) for name, (num, den) in RATIOS.items()]
 
 
-def rollup_player_plays(rows: DataFrame, keys: tuple[str, ...], *, zero_div: str = "null", extra=()) -> DataFrame:
-    """Sum the 28 measures per ``keys`` and add the five ratios."""
-    named = rows.where(F.col("full_name").isNotNull())
-    sums = named.groupBy(*keys).agg(*extra, *sum_measures())
-    return sums.select(*sums.columns, *ratio_columns(zero_div=zero_div))
+def named_sums(rows: DataFrame, people: DataFrame, keys: tuple[str, ...], measures) -> DataFrame:
+    """Sums of ``measures`` per player id and ``keys``, with the columns of ``people``; only players with a name.
+
+    Partial aggregation collapses every hot id, such as the unidentified
+    player, before names are joined.
+    """
+    sums = rows.groupBy("player_id", *keys).agg(*(F.sum(m).alias(m) for m in measures))
+    return sums.join(people, "player_id", "inner").where(F.col("full_name").isNotNull())
 
 
 def player_rollup(
@@ -168,17 +172,12 @@ def player_rollup(
     """Sum the 28 measures of named offensive player-plays per ``keys``, with ratios.
 
     ``keys`` are drawn from full_name, team, position, year, season_type and
-    week. Rows are first summed per player id and game -- partial aggregation
-    collapses every hot id, such as the unidentified player, to one row per
-    game -- and names are joined to those sums.
+    week. Names are joined to sums per player id and game.
     """
-    people = _people(tables.require("player")[0], position)
+    people = people_of(tables.require("player")[0], position)
     extra = [F.countDistinct("gsis_id").alias("games_played")] if games_played else []
     rows = offense_rows(tables, year=year, season_type=season_type, week=week, people=None)
-    per_game = rows.groupBy("player_id", "team", "year", "season_type", "week", "gsis_id").agg(
-        *[F.sum(m).alias(m) for m in MEASURES]
-    )
-    named = per_game.join(people, "player_id", "inner").where(F.col("full_name").isNotNull())
+    named = named_sums(rows, people, ("team", "year", "season_type", "week", "gsis_id"), MEASURES)
     sums = named.groupBy(*keys).agg(*extra, *sum_measures())
     return sums.select(*sums.columns, *ratio_columns(zero_div=zero_div))
 
@@ -219,12 +218,14 @@ def player_game_totals(tables: PlayTables) -> DataFrame:
     """Offensive totals per (player_id, gsis_id) over every season.
 
     The unidentified-player placeholder is grouped like any other id; its rows
-    are spread over all games, so no single group becomes hot.
+    are spread over all games, so no single group becomes hot. Ids that
+    ``player`` lacks are left out.
     """
-    rows = player_plays(tables, year=None, season_type=None, position=None, week=0)
-    return rows.groupBy(
+    rows = offense_rows(tables, year=None, season_type=None, week=0)
+    sums = rows.groupBy(
         "player_id", "gsis_id", F.col("year").alias("season_year"), "season_type", "week"
     ).agg(*sum_measures(GAME_TOTAL_MEASURES))
+    return sums.join(tables.require("player")[0].select("player_id"), "player_id", "left_semi")
 
 
 PASSING = ("passing_att", "passing_cmp", "passing_yds", "passing_tds", "passing_int", "passing_sk")
@@ -249,8 +250,7 @@ def quarterback_week_ratings(
 ) -> DataFrame:
     """Weekly passing totals and passer rating per quarterback and team, also without an attempt."""
     rows = offense_rows(tables, year=year, season_type=season_type, week=week, player_columns=PASSING)
-    per_player = rows.groupBy("player_id", "team", "year", "week").agg(*(F.sum(c).alias(c) for c in PASSING))
-    named = per_player.join(_people(tables.require("player")[0], "QB"), "player_id").where(F.col("full_name").isNotNull())
+    named = named_sums(rows, people_of(tables.require("player")[0], "QB"), ("team", "year", "week"), PASSING)
     return named.groupBy(*WEEK_KEYS).agg(*sum_measures(PASSING)).withColumn("passer_rating", passer_rating())
 
 
@@ -312,12 +312,11 @@ def player_season_report(
     players = player.join(
         F.broadcast(wanted), normalized_name(player["full_name"]) == wanted["name"], "left_semi"
     )
-    rows = player_plays(
-        tables.with_tables(player=players), year=year, season_type=season_type, position=None, week=0
-    ).where(F.col("full_name").isNotNull())
+    rows = offense_rows(tables, year=year, season_type=season_type, week=0)
+    weekly = named_sums(rows, people_of(players), ("team", "year", "week"), REPORT_MEASURES)
     sums = sum_measures(REPORT_MEASURES)
     # rollup(keys, week) yields the weekly rows and the per-player total in one pass.
-    grouped = rows.rollup("full_name", "team", "year", "week").agg(
+    grouped = weekly.rollup("full_name", "team", "year", "week").agg(
         *sums, F.grouping_id().alias("_level")
     )
     return grouped.where(F.col("_level") <= 1).select(

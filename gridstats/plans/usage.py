@@ -1,7 +1,7 @@
 """Usage boards: fantasy points, situational usage, shares of team volume, weekly changes.
 
-Each starts from the offensive player-play rows and aggregates with partial
-sums; team totals for the share boards are window sums over the already
+Each sums the offensive player-play rows per player id before names are
+joined; team totals for the share boards are window sums over the already
 aggregated player-weeks, whose groups (one team-week) are small.
 """
 
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from gridstats.functions.ratios import ratio
 from gridstats.functions.yardline import GOAL_LINE_YARDS, RED_ZONE_YARDS, distance_to_goal
-from gridstats.plans.players import WEEK_KEYS, player_plays, player_week_totals
+from gridstats.plans.players import (
+    WEEK_KEYS, named_sums, offense_rows, people_of, player_week_totals, sum_measures,
+)
 from gridstats.sources.tables import PlayTables
 
 # Default scoring weights per summed stat, in the order points are added.
@@ -29,8 +31,12 @@ DEFAULT_FANTASY_WEIGHTS = {
 }
 
 
-def _total(col: Column | str) -> Column:
-    return F.coalesce(F.sum(col), F.lit(0)).cast("bigint")
+PLAYER_WEEK = ("team", "year", "week")
+
+
+def fantasy_points(weights: Mapping[str, float]) -> Column:
+    """Points of the summed stats; a missing sum counts as 0."""
+    return sum(F.lit(float(weight)) * F.coalesce(stat, F.lit(0)) for stat, weight in weights.items())
 
 
 def fantasy_points_week(
@@ -42,55 +48,74 @@ def fantasy_points_week(
     weights: Mapping[str, float] = DEFAULT_FANTASY_WEIGHTS,
 ) -> DataFrame:
     """Weekly fantasy points per player, ranked 1, 2, 3... within position and week."""
-    rows = player_plays(tables, year=year, season_type=season_type, position=None, week=week)
+    rows = offense_rows(tables, year=year, season_type=season_type, week=week)
+    people = people_of(tables.require("player")[0])
     keys = ("full_name", "team", "position", "year", "week")
-    sums = rows.where(F.col("full_name").isNotNull()).groupBy(*keys).agg(
-        *[_total(stat).alias(stat) for stat in weights]
-    )
-    points = None
-    for stat, weight in weights.items():
-        term = F.lit(float(weight)) * F.col(stat).cast("double")
-        points = term if points is None else points + term
-    scored = sums.select(*keys, points.alias("points"))
+    sums = named_sums(rows, people, PLAYER_WEEK, weights).groupBy(*keys).agg(*sum_measures(weights))
+    scored = sums.select(*keys, fantasy_points(weights).alias("points"))
     window = Window.partitionBy("position", "year", "week").orderBy(
         F.col("points").desc(), F.col("full_name").asc(), F.col("team").asc()
     )
     return scored.withColumn("rank", F.row_number().over(window).cast("int"))
 
 
+def expected_fantasy_points(
+    tables: PlayTables, *, weights: Mapping[str, float] = DEFAULT_FANTASY_WEIGHTS
+) -> DataFrame:
+    """Each player season's fantasy points beside what its carries and targets usually bring.
+
+    A carry or target is worth the mean points of all carries or targets from
+    the same distance to the goal, over every season; plays of unknown distance
+    are compared with each other. A credit that is both is a carry. Points and
+    expected points therefore have the same total.
+    """
+    rows = offense_rows(tables, year=None, season_type=None, week=0, play_columns=("yardline",))
+    kind = F.when(F.col("rushing_att") > 0, "carry").when(F.col("receiving_tar") > 0, "target")
+    season = ("player_id", "year", "season_type")
+    spot = ("kind", "to_goal")
+    # -1 stands for an unknown distance, so that such plays meet in the join below.
+    to_goal = F.coalesce(distance_to_goal(F.col("yardline")), F.lit(-1))
+    touches = rows.withColumns({"kind": kind, "to_goal": to_goal}).where(F.col("kind").isNotNull())
+    sums = touches.groupBy(*season, *spot).agg(F.count(F.lit(1)).alias("touches"), *sum_measures(weights))
+    known = sums.join(people_of(tables.require("player")[0]), "player_id").withColumn("points", fantasy_points(weights))
+    usual = known.groupBy(*spot).agg((F.sum("points") / F.sum("touches")).alias("usual_points"))
+    count_of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("touches")).otherwise(0))
+    return known.join(usual, list(spot)).groupBy(
+        "player_id", "full_name", "position", F.col("year").alias("season_year"), "season_type"
+    ).agg(count_of("carry").alias("carries"), count_of("target").alias("targets"), F.sum("points").alias("points"),
+          F.sum(F.col("touches") * F.col("usual_points")).alias("expected_points"))
+
+
 def situational_usage(
     tables: PlayTables, *, year: int, position: str | None, week: int = 0, season_type: str = "Regular"
 ) -> DataFrame:
     """Third-down, red-zone and goal-line carries, targets and touches per player-week."""
-    rows = player_plays(tables, year=year, season_type=season_type, position=position, week=week,
-                        play_columns=("down", "yardline"))
-    rows = rows.where(F.col("full_name").isNotNull()).withColumn("_to_goal", distance_to_goal(F.col("yardline")))
+    rows = offense_rows(tables, year=year, season_type=season_type, week=week, play_columns=("down", "yardline"))
+    to_goal = distance_to_goal(F.col("yardline"))
     situations = {
         "third_down": F.col("down") == 3,
-        "red_zone": F.col("_to_goal") <= RED_ZONE_YARDS,
-        "goal_line": F.col("_to_goal") <= GOAL_LINE_YARDS,
+        "red_zone": to_goal <= RED_ZONE_YARDS,
+        "goal_line": to_goal <= GOAL_LINE_YARDS,
     }
-    aggs = []
-    for name, cond in situations.items():
-        carries = _total(F.when(cond, F.col("rushing_att")))
-        targets = _total(F.when(cond, F.col("receiving_tar")))
-        catches = _total(F.when(cond, F.col("receiving_rec")))
-        aggs += [carries.alias(f"{name}_carries"), targets.alias(f"{name}_targets"),
-                 (carries + catches).alias(f"{name}_touches")]
-    return rows.groupBy(*WEEK_KEYS).agg(*aggs)
+    counted = {"carries": "rushing_att", "targets": "receiving_tar", "catches": "receiving_rec"}
+    usage = {f"{name}_{what}": F.when(cond, F.col(stat))
+             for name, cond in situations.items() for what, stat in counted.items()}
+    people = people_of(tables.require("player")[0], position)
+    weekly = named_sums(rows.withColumns(usage), people, PLAYER_WEEK, usage).groupBy(*WEEK_KEYS).agg(*sum_measures(usage))
+    return weekly.select(*WEEK_KEYS, *(column for name in situations for column in (
+        f"{name}_carries", f"{name}_targets",
+        (F.col(f"{name}_carries") + F.col(f"{name}_catches")).alias(f"{name}_touches"))))
 
 
 def target_share(tables: PlayTables, *, year: int, week: int = 0, season_type: str = "Regular") -> DataFrame:
     """Each player's share of the team's targets and carries in a week."""
-    rows = player_plays(tables, year=year, season_type=season_type, position=None, week=week)
-    weekly = rows.where(F.col("full_name").isNotNull()).groupBy(*WEEK_KEYS).agg(
-        _total("receiving_tar").alias("targets"), _total("rushing_att").alias("carries")
-    )
+    rows = offense_rows(tables, year=year, season_type=season_type, week=week).withColumnsRenamed(
+        {"receiving_tar": "targets", "rushing_att": "carries"})
+    volume = ("targets", "carries")
+    people = people_of(tables.require("player")[0])
+    weekly = named_sums(rows, people, PLAYER_WEEK, volume).groupBy(*WEEK_KEYS).agg(*sum_measures(volume))
     team_week = Window.partitionBy("team", "year", "week")
-    shared = weekly.withColumns({
-        "team_targets": F.sum("targets").over(team_week),
-        "team_carries": F.sum("carries").over(team_week),
-    })
+    shared = weekly.withColumns({f"team_{v}": F.sum(v).over(team_week) for v in volume})
     return shared.select(
         *WEEK_KEYS, "targets", "team_targets", ratio("targets", "team_targets").alias("target_share"),
         "carries", "team_carries", ratio("carries", "team_carries").alias("carry_share"),

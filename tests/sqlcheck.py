@@ -7,7 +7,8 @@ import math
 
 import duckdb
 
-TABLES = ("team", "game", "player", "play", "agg_play", "play_player", "game_feed", "roster_change")
+TABLES = ("team", "game", "player", "play", "agg_play", "play_player", "game_feed", "roster_change",
+          "participation", "carry_contact")
 
 
 def duck_connection(source_dir: str):

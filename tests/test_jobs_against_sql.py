@@ -36,7 +36,8 @@ def test_quality_checks_match_reference_sql_on_odd_rows(spark, odd_dir, name):
 
 FEEDS = ["apply_roster_changes", "player_roster_history", "upsert_game_state", "game_box_score",
          "season_standings", "description_play_facts", "roster_at_kickoff", "apply_stat_corrections", "drive_summary",
-         "quarterback_week_ratings", "matchup_sheet", "nightly_store_update"]
+         "quarterback_week_ratings", "matchup_sheet", "nightly_store_update", "expected_fantasy_points",
+         "recover_unidentified_players", "fantasy_points_week", "situational_usage", "target_share"]
 
 
 @pytest.mark.parametrize("name", FEEDS)

@@ -54,6 +54,15 @@ def test_stored_fact_tables_are_shuffled_once_each_on_the_play_key(spark, sf_sma
     assert any("HashAggregate(keys=[player_id" in line for line in lines[join_at:])
 
 
+@pytest.mark.parametrize("name", ["fantasy_points_week", "situational_usage", "target_share", "player_game_totals",
+                                  "expected_fantasy_points"])
+def test_players_are_joined_to_sums_not_to_raw_rows(spark, sf_small, no_auto_broadcast, name):
+    lines = plan_text(getattr(jobs, name)(spark, sf_small), "simple").splitlines()
+    player_join = next(i for i, line in enumerate(lines) if "SortMergeJoin [player_id" in line)
+    play_join = next(i for i, line in enumerate(lines) if "SortMergeJoin [gsis_id" in line)
+    assert any("HashAggregate(keys=[player_id" in line for line in lines[player_join:play_join])
+
+
 def test_single_board_uses_top_k_without_a_global_sort(spark, sf_mid):
     plan = plan_text(jobs.top_total_yds_rb(spark, sf_mid), "simple")
     assert "TakeOrderedAndProject" in plan
