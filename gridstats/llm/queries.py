@@ -65,9 +65,7 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Eight shards of nearly equal bytes, with a checksum of each text to verify what was written."""
-    docs = _table(spark, source_dir, "documents")
-    checksums = docs.select("doc_id", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
-    return shard_documents(docs, levels=3).join(checksums, "doc_id").select(
+    return shard_documents(_table(spark, source_dir, "documents"), levels=3).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"))
 

@@ -8,7 +8,7 @@ gathered, however many rows one value of a dimension has.
 
 Contract for odd input: NULL in a dimension sorts before all values; rows with
 equal values are split by a hash of their id; an empty table has no shards;
-ids must be distinct.
+rows that share an id are placed one by one, and each appears once.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ def _dimension(value: Column) -> Column:
     return F.least(F.coalesce((value * 2**VALUE_BITS).cast("long"), F.lit(0)), F.lit(2**VALUE_BITS - 1))
 
 
-def kd_shards(rows: DataFrame, weight: Column, dimensions: list[Column], levels: int, row_id: str) -> DataFrame:
-    """``(row_id, weight, shard)`` with ``2**levels`` shards of nearly equal weight.
+def kd_shards(rows: DataFrame, weight: Column, dimensions: list[Column], levels: int, row_id: str,
+              carried: tuple[str, ...] = ()) -> DataFrame:
+    """``(row_id, *carried, weight, shard)`` with ``2**levels`` shards of nearly equal weight.
 
     ``dimensions`` are numbers from 0 to 1. Half of a node's weight goes to
     either side, give or take one row. The cuts have one row for each node, at
@@ -35,7 +36,7 @@ def kd_shards(rows: DataFrame, weight: Column, dimensions: list[Column], levels:
     """
     axes = [f"axis{k}" for k in range(len(dimensions))]
     tied = F.pmod(F.xxhash64(row_id), F.lit(2**(KEY_BITS - VALUE_BITS)))
-    points = rows.select(F.lit(0).cast("long").alias("node"), F.col(row_id), weight.cast("long").alias("weight"), tied.alias("tied"),
+    points = rows.select(F.lit(0).cast("long").alias("node"), row_id, *carried, weight.cast("long").alias("weight"), tied.alias("tied"),
                          *(_dimension(d).alias(a) for d, a in zip(dimensions, axes))).checkpoint()
     for _ in range(levels):
         spread = [(F.max(a) - F.min(a)).alias(a) for a in axes]
@@ -54,7 +55,7 @@ def kd_shards(rows: DataFrame, weight: Column, dimensions: list[Column], levels:
                     .select("node", "total", "axis", F.col("first.bin").alias("prefix"), "first.below").checkpoint())
         points = points.join(F.broadcast(cuts.select("node", "axis", "prefix")), "node").withColumn(
             "node", F.col("node") * 2 + (key > F.col("prefix")).cast("long")).drop("axis", "prefix")
-    return points.select(row_id, "weight", F.col("node").cast("int").alias("shard"))
+    return points.select(row_id, *carried, "weight", F.col("node").cast("int").alias("shard"))
 
 
 def with_slots(rows: DataFrame, shard: str, row_id: str, bin_rows: int = 20_000) -> DataFrame:
@@ -71,7 +72,9 @@ def with_slots(rows: DataFrame, shard: str, row_id: str, bin_rows: int = 20_000)
 
 
 def shard_documents(docs: DataFrame, levels: int = 3, target_bytes: int | None = None) -> DataFrame:
-    """``docs (doc_id, text, lang, source)`` with ``size`` in bytes, ``shard`` and ``slot``.
+    """``(doc_id, text_crc32, size, shard, slot)`` of ``docs (doc_id, text, lang, source)``.
+
+    ``size`` is in bytes, and the checksum serves to verify written shards.
 
     Dimensions are the logarithm of the length, the language and the source,
     so that a shard holds similar documents. With ``target_bytes``, nodes are
@@ -80,10 +83,12 @@ def shard_documents(docs: DataFrame, levels: int = 3, target_bytes: int | None =
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     share = lambda name: F.crc32(F.col(name).cast("string")) / F.lit(2.0**32)
-    measured = docs.select("doc_id", size.cast("long").alias("size"), share("lang").alias("lang"),
+    measured = docs.select("doc_id", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+                           size.cast("long").alias("size"), share("lang").alias("lang"),
                            share("source").alias("source"))
     if target_bytes is not None:
         total = measured.agg(F.sum("size")).first()[0] or 1
         levels = (-(-total // target_bytes) - 1).bit_length()
-    placed = kd_shards(measured, F.col("size"), [F.log2("size") / 32, F.col("lang"), F.col("source")], levels, "doc_id")
+    placed = kd_shards(measured, F.col("size"), [F.log2("size") / 32, F.col("lang"), F.col("source")], levels, "doc_id",
+                       ("text_crc32",))
     return with_slots(placed.withColumnRenamed("weight", "size").checkpoint(), "shard", "doc_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 from collections import defaultdict
 
 from gridstats.llm.packing import CAPACITIES, pack_documents
@@ -34,6 +35,13 @@ def test_shards_are_balanced_and_numbered(spark):
     assert max(totals.values()) - min(totals.values()) <= 2 * 70_001
 
 
+def test_each_row_of_a_shared_id_is_placed_once(spark):
+    rows = [(1, "one", "en", "s"), (1, "one", "en", "s"), (1, "other", "en", "s"), (2, None, None, None)]
+    got = shard_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    want = [(i, len(t or "") + 1, zlib.crc32((t or "").encode())) for i, t, _, _ in rows]
+    assert sorted((r.doc_id, r.size, r.text_crc32) for r in got) == sorted(want)
+
+
 def test_shards_reach_the_target_size(spark):
     docs = spark.range(2000).selectExpr("id as doc_id", "repeat('x', 99) as text", "'en' as lang", "'s' as source")
     for target, shards in ((300_000, 1), (200_000, 1), (60_000, 4), (13_000, 16)):

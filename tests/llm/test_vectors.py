@@ -30,5 +30,24 @@ def test_matches_all_pairs(spark):
     assert {r.vec_id: r.n_links for r in got} == dict(enumerate(linked.sum(axis=1)))
 
 
+def test_deep_trees_of_double_vectors_lose_no_group(spark):
+    rng = np.random.default_rng(4)
+    rows = [center + rng.standard_normal(12) * 0.02 for center in rng.standard_normal((2500, 12)) for _ in range(2)]
+    vectors = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>")
+    unit = np.array(rows) / np.linalg.norm(rows, axis=1, keepdims=True)
+    close = unit @ unit.T >= 0.95
+    # Fitted on few rows, so that Spark has to split the leaves several times before a task gets one.
+    got = near_duplicate_vectors(vectors, sample_rows=64, task_rows=300).collect()
+    found = sum(r.n_links for r in got)
+    assert found <= close.sum() - len(rows)
+    assert found >= 0.99 * (close.sum() - len(rows))
+
+
+def test_rows_that_share_an_id_are_each_returned_once(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0]), (2, [1.0, 0.01]), (3, [-1.0, 0.0])]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert sorted(r.vec_id for r in got) == [1, 1, 2, 2, 3]
+
+
 def test_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
