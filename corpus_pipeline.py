@@ -3,8 +3,9 @@
 Each stage reads what the one before it kept, does its whole work on that, and
 its result is written as Parquet before the next one starts. A stage is a
 function ``(spark, docs, source_dir)``; all but the last return documents.
+Given a work folder, a stopped run goes on after its last finished stage.
 
-    python corpus_pipeline.py /data/corpus
+    python corpus_pipeline.py /data/corpus /data/work
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from gridstats.llm.packing import pack_documents
 from gridstats.llm.personal import mask_personal_data
 from gridstats.llm.quality import score_quality
 from gridstats.session import build_session, shared_dir
+from gridstats.sources.store import Store
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -60,19 +62,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, source_dir: str) -> DataFrame:
+def run(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply all stages to ``documents`` and return the packed sequences.
 
-    Stage results go to a new folder below the session's checkpoint folder.
+    Stages that ``work_dir`` holds from an earlier run are not repeated, so use
+    one folder for each state of the corpus. Without it, results go to a new
+    folder below the session's checkpoint folder.
     """
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
-    folder = f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
-    for number, (_, stage) in enumerate(STAGES, 1):
-        stage(spark, docs, source_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+    store = Store(spark, work_dir or f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}")
+    for name, stage in STAGES:
+        table = name.replace(" ", "_")
+        if table not in store.paths:
+            store.write(table, stage(spark, docs, source_dir))
+            store.commit()
+        docs = store.table(table)
     return docs
 
 
 if __name__ == "__main__":
-    run(build_session(app_name="corpus-pipeline"), sys.argv[1]).groupBy("capacity").agg(
+    run(build_session(app_name="corpus-pipeline"), *sys.argv[1:3]).groupBy("capacity").agg(
         F.count_distinct("sequence").alias("sequences"), F.sum("length").alias("characters")).show()
