@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -31,3 +33,26 @@ def test_empty_and_missing_texts(spark, odd_dir):
         for rows in (docs.limit(0), docs):
             result = stage(spark, rows, odd_dir)
             assert result.count() <= rows.count()
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, sf_small, monkeypatch):
+    calls = []
+
+    def first(spark, docs, source_dir):
+        calls.append("first")
+        return docs.where("doc_id % 2 = 0")
+
+    def second(spark, docs, source_dir):
+        calls.append("second")
+        if calls.count("second") == 1:
+            raise RuntimeError("stopped")
+        return docs.select("doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first one", first), ("second", second)])
+    folder = tempfile.mkdtemp(prefix="corpus-")
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.run(spark, sf_small, folder)
+    kept = corpus_pipeline.run(spark, sf_small, folder)
+    assert calls == ["first", "second", "second"]
+    want = spark.read.parquet(f"{sf_small}/documents.parquet").where("doc_id % 2 = 0").count()
+    assert kept.columns == ["doc_id"] and kept.count() == want
