@@ -7,6 +7,7 @@ import tempfile
 import pytest
 
 from gridstats import jobs
+from playdata import credit, frame, game, person, play
 from sqlcheck import assert_matches_sql
 
 STREAMS = ["live_scoreboard_stream", "live_team_week_stream", "live_player_week_stream"]
@@ -22,7 +23,6 @@ def test_stream_result_matches_sql_and_restart_is_a_no_op(spark, odd_dir, name):
     assert sorted(again.collect()) == before
 
 
-
 def _deliver(table, landing: str, parts: range, size: int) -> None:
     """Write slices of an Arrow ``table`` (in arrival order) as separate delivery files."""
     import pyarrow.parquet as pq
@@ -31,6 +31,21 @@ def _deliver(table, landing: str, parts: range, size: int) -> None:
         pq.write_table(table.slice(i * size, size), f"{landing}/delivery-{i:03d}.parquet")
 
 
+def _part_files(spark, **rows) -> str:
+    """A delivery folder whose tables are folders of part files."""
+    folder = tempfile.mkdtemp(prefix="gridstats-parts-")
+    for name, given in rows.items():
+        frame(spark, name, given).repartition(2).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_player_weeks_read_credits_of_part_files(spark):
+    folder = _part_files(spark, game=[game("g1")], play=[play("g1", n) for n in (1, 2)], player=[person("p1", "Ann Able")],
+                         play_player=[credit("g1", n, "p1", rushing_yds=n) for n in (1, 2, 2)])
+    weeks = jobs.live_player_week_stream(spark, folder, store_dir=tempfile.mkdtemp(prefix="gridstats-stream-"))
+    assert [(r.player_id, r.rushing_yds) for r in weeks.collect()] == [("p1", 3)]
+
+
 def test_scoreboard_over_many_batches_with_a_restart(spark, odd_dir):
     from gridstats.sources.tables import read_tables
     from gridstats.streaming import scoreboard
