@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from gridstats import jobs
-from playdata import credit, frame, game, person, play
+from playdata import KICKOFF, credit, frame, game, person, play
 from sqlcheck import assert_matches_sql
 
 STREAMS = ["live_scoreboard_stream", "live_team_week_stream", "live_player_week_stream"]
@@ -46,6 +46,14 @@ def test_player_weeks_read_credits_of_part_files(spark):
     assert [(r.player_id, r.rushing_yds) for r in weeks.collect()] == [("p1", 3)]
 
 
+def test_scoreboard_reads_a_feed_of_part_files(spark):
+    at = {"gsis_id": "g1", "received_at": KICKOFF, "updated_at": KICKOFF, "finished": False}
+    folder = _part_files(spark, game=[game("g1")], game_feed=[
+        {**at, "event_id": 1, "home_score": 0}, {**at, "event_id": 2, "home_score": 7}, {**at, "event_id": 3, "home_score": 10}])
+    board = jobs.live_scoreboard_stream(spark, folder, store_dir=tempfile.mkdtemp(prefix="gridstats-stream-"))
+    assert [(r.gsis_id, r.home_score, r.events) for r in board.collect()] == [("g1", 10, 3)]
+
+
 def test_scoreboard_over_many_batches_with_a_restart(spark, odd_dir):
     from gridstats.sources.tables import read_tables
     from gridstats.streaming import scoreboard
