@@ -54,6 +54,13 @@ def test_scoreboard_reads_a_feed_of_part_files(spark):
     assert [(r.gsis_id, r.home_score, r.events) for r in board.collect()] == [("g1", 10, 3)]
 
 
+def test_team_weeks_read_plays_of_part_files(spark):
+    folder = _part_files(spark, game=[game("g1")], play=[play("g1", n) for n in (1, 2, 3)],
+                         agg_play=[{"gsis_id": "g1", "drive_id": 1, "play_id": n, "rushing_yds": n} for n in (1, 2, 3)])
+    weeks = jobs.live_team_week_stream(spark, folder, store_dir=tempfile.mkdtemp(prefix="gridstats-stream-"))
+    assert [(r.pos_team, r.play_count, r.rushing_yds) for r in weeks.collect()] == [("AAA", 3, 6)]
+
+
 def test_scoreboard_over_many_batches_with_a_restart(spark, odd_dir):
     from gridstats.sources.tables import read_tables
     from gridstats.streaming import scoreboard
