@@ -346,8 +346,12 @@ def materialize_weekly_tables(tables: PlayTables, store_dir: str) -> DataFrame:
 # Repeated deliveries ---------------------------------------------------------------
 
 def dedupe_player_plays(play_player: DataFrame) -> DataFrame:
-    """One row per distinct ``play_player`` row (all columns compared, NULL equal to NULL)."""
-    return play_player.dropDuplicates()
+    """One row per distinct ``play_player`` row (all columns compared, NULL equal to NULL).
+
+    Copies meet by their play first: few rows have one, so a task that reads
+    the table would only fill its memory with the rows it has seen.
+    """
+    return play_player.repartition("gsis_id", "play_id").dropDuplicates()
 
 
 def store_deduped_player_plays(store: Store, play_player: DataFrame, game: DataFrame) -> DataFrame:
