@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from gridstats.plans import maintenance
+from gridstats.sources.store import MOST_TASK_BYTES, TASK_SIZE, small_tasks
 from playdata import credit, frame
 
 
@@ -11,3 +12,16 @@ def test_repeats_are_not_collected_before_copies_meet(spark):
     assert deduped.count() == 1
     plan = deduped._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" not in plan.rsplit("Exchange", 1)[1]
+
+
+def test_small_tasks_hold_only_while_active_and_keep_smaller_settings(spark):
+    before = spark.conf.get(TASK_SIZE, None)
+    with small_tasks(spark):
+        assert int(spark.conf.get(TASK_SIZE)) == MOST_TASK_BYTES
+    assert spark.conf.get(TASK_SIZE, None) == before
+    spark.conf.set(TASK_SIZE, "8m")
+    try:
+        with small_tasks(spark):
+            assert spark.conf.get(TASK_SIZE) == "8m"
+    finally:
+        spark.conf.unset(TASK_SIZE)
