@@ -21,7 +21,7 @@ from gridstats.plans.players import WEEK_KEYS, player_rollup, player_week_totals
 from gridstats.plans.teams import (
     REPORT_COLUMNS, TEAM_REPORT_LIMIT, TEAM_WEEK_KEYS, rollup_team_plays, team_offense_ranking, team_plays,
 )
-from gridstats.sources.store import write_partitioned
+from gridstats.sources.store import small_tasks, write_partitioned
 from gridstats.sources.tables import PlayTables, read_store
 
 # Report sections in display order: (section, ranked stat) for the player boards.
@@ -216,7 +216,8 @@ def nightly_report_job(
     refresh_weeks(spark, delivery, store_dir).collect()
     stored = read_store(spark, store_dir, ("game", "play", "agg_play", "play_player"))
     tables = stored.with_tables(player=delivery.player, team=delivery.team)
-    report = weekly_report(tables, year=year, week=week, season_type=season_type).checkpoint(eager=True)
+    with small_tasks(spark):
+        report = weekly_report(tables, year=year, week=week, season_type=season_type).checkpoint(eager=True)
     stored = store_report(report, store_dir, year=year, week=week, season_type=season_type)
     store_report_html(report_html(report), store_dir, year=year, week=week, season_type=season_type)
     return stored
