@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridstats.plans.maintenance import WEEK, with_weeks
 from gridstats.sources.schemas import UNIDENTIFIED_PLAYER
-from gridstats.sources.store import Store
+from gridstats.sources.store import Store, small_tasks
 from gridstats.sources.tables import PlayTables
 
 PLAY = ["gsis_id", "play_id"]
@@ -31,7 +31,7 @@ def unidentified_roles(tables: PlayTables) -> DataFrame:
     unknown = F.col("player_id") == UNIDENTIFIED_PLAYER
     credit = F.struct(*play_player.columns)
     roles = F.explode(F.array_compact(F.array(*(F.when(F.expr(cond), F.lit(role)) for role, cond in ROLES.items()))))
-    credits = play_player.select(*PLAY, "player_id", roles.alias("role"), credit.alias("credit")).groupBy(*PLAY, "role").agg(
+    credits = play_player.repartition(*PLAY).select(*PLAY, "player_id", roles.alias("role"), credit.alias("credit")).groupBy(*PLAY, "role").agg(
         F.min(F.when(unknown, F.col("credit"))).alias("first"), F.max(F.when(unknown, F.col("credit"))).alias("last"),
         F.collect_set(F.when(~unknown, F.col("player_id"))).alias("credited"),
     ).where("first IS NOT NULL").select(*PLAY, "role", "credited", (F.col("first") == F.col("last")).alias("alone"))
@@ -77,6 +77,7 @@ def recover_unidentified_players(store: Store, tables: PlayTables) -> DataFrame:
 
     The result is as of before the write; it is kept so that it can be read after it.
     """
-    roles = unidentified_roles(tables).checkpoint()
+    with small_tasks(store.spark):
+        roles = unidentified_roles(tables).checkpoint()
     store.write("play_player", with_found_players(with_weeks(tables.play_player, tables.game), roles), WEEK)
     return roles.drop("alone")
