@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstats.plans import players as player_plans
@@ -151,78 +151,58 @@ def _null_key(name: str):
     return cond
 
 
-def _quarantine(df: DataFrame, table_name: str, reason: str) -> DataFrame:
-    return df.select(
-        F.lit(table_name).alias("table_name"), F.lit(reason).alias("reason"),
-        F.to_json(F.struct(*df.columns)).alias("row"),
-    )
+ACCEPTED = "accepted"
+
+
+def _judged(rows: DataFrame, name: str, *problems: tuple[Column, str]) -> DataFrame:
+    """``rows`` with the ``reason`` for which each is quarantined, or ``ACCEPTED``; only accepted rows keep a week."""
+    reason = F.when(_null_key(name), "null_key")
+    for problem, why in problems:
+        reason = reason.when(problem, why)
+    judged = rows.withColumn("reason", reason.otherwise(ACCEPTED))
+    if name == "game":
+        return judged
+    return judged.withColumns({c: F.when(F.col("reason") == ACCEPTED, F.col(c)) for c in WEEK if c in rows.columns})
 
 
-def split_delivery(tables: PlayTables) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Split each delivered table into rows to store and quarantined rows.
+def store_delivery(store: Store, tables: PlayTables) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Store the accepted rows of each delivered table; return them and all quarantined rows.
 
     Quarantined: rows with a NULL key; plays whose game is missing;
     ``agg_play`` rows and ``play_player`` rows with no stored play; and every
     copy of an exactly repeated ``play_player`` row after the first. Stored
-    play rows carry the season, season type and week of their game.
+    play rows carry the season, season type and week of their game. Each table
+    is joined once, to the keys of a table stored before it, and one write
+    separates its accepted from its quarantined rows.
     """
-    quarantined = []
-    game = tables.game
-    quarantined.append(_quarantine(game.where(_null_key("game")), "game", "null_key"))
-    game_ok = game.where(~_null_key("game"))
-    game_weeks = game_ok.select("gsis_id", *WEEK)
-
-    play = tables.play
-    quarantined.append(_quarantine(play.where(_null_key("play")), "play", "null_key"))
-    play_keyed = play.where(~_null_key("play"))
-    quarantined.append(_quarantine(play_keyed.join(game_weeks, "gsis_id", "left_anti"), "play", "no_game"))
-    play_ok = play_keyed.join(game_weeks, "gsis_id", "inner")
-
-    play_keys3 = play_ok.select("gsis_id", "drive_id", "play_id", *WEEK).dropDuplicates(
-        ["gsis_id", "drive_id", "play_id"])
-    agg = tables.agg_play
-    quarantined.append(_quarantine(agg.where(_null_key("agg_play")), "agg_play", "null_key"))
-    agg_keyed = agg.where(~_null_key("agg_play"))
-    quarantined.append(_quarantine(
-        agg_keyed.join(play_keys3, ["gsis_id", "drive_id", "play_id"], "left_anti"), "agg_play", "no_play"
-    ))
-    agg_ok = agg_keyed.join(play_keys3, ["gsis_id", "drive_id", "play_id"], "inner")
-
-    pp = tables.play_player
-    cols = pp.columns
-    quarantined.append(_quarantine(pp.where(_null_key("play_player")), "play_player", "null_key"))
-    pp_keyed = pp.where(~_null_key("play_player"))
-    play_keys2 = play_ok.select("gsis_id", "play_id", *WEEK).dropDuplicates(["gsis_id", "play_id"])
-    quarantined.append(_quarantine(
-        pp_keyed.join(play_keys2, ["gsis_id", "play_id"], "left_anti"), "play_player", "no_play"
-    ))
-    pp_linked = pp_keyed.join(play_keys2, ["gsis_id", "play_id"], "inner")
-    # One aggregate finds exact repeats: each distinct row is stored once and
-    # its extra copies are regenerated for the quarantine.
-    counted = pp_linked.groupBy(*cols, *WEEK).agg(F.count(F.lit(1)).alias("_copies"))
-    pp_ok = counted.drop("_copies")
-    repeats = counted.where(F.col("_copies") > 1).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(2), F.col("_copies").cast("int")))
-    ).select(*cols)
-    quarantined.append(_quarantine(repeats, "play_player", "repeat"))
-
-    player = tables.player
-    quarantined.append(_quarantine(player.where(_null_key("player")), "player", "null_key"))
-    team = tables.team
-    quarantined.append(_quarantine(team.where(_null_key("team")), "team", "null_key"))
-
-    stored = {
-        "game": game_ok,
-        "play": play_ok,
-        "agg_play": agg_ok,
-        "play_player": pp_ok,
-        "player": player.where(~_null_key("player")),
-        "team": team.where(~_null_key("team")),
-    }
-    out = quarantined[0]
-    for q in quarantined[1:]:
-        out = out.unionByName(q)
-    return stored, out
+    stored, quarantined = {}, []
+    found = F.lit(True).alias("_found")
+
+    def put(name: str, judged: DataFrame) -> None:
+        stored[name], held = store.write_split(name, judged, WEEK if name in PARTITIONED else (), by="reason", keep=ACCEPTED)
+        quarantined.append(held.select(F.lit(name).alias("table_name"), "reason",
+                                       F.to_json(F.struct(*getattr(tables, name).columns)).alias("row")))
+
+    for name in ("game", "player", "team"):
+        put(name, _judged(getattr(tables, name), name))
+
+    plays = tables.play.join(stored["game"].select("gsis_id", *WEEK, found), "gsis_id", "left")
+    put("play", _judged(plays, "play", (F.col("_found").isNull(), "no_game")).drop("_found"))
+
+    def with_play(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.join(stored["play"].select(*keys, *WEEK, found).dropDuplicates(keys), keys, "left")
+
+    no_play = (F.col("_found").isNull(), "no_play")
+    counters = with_play(tables.agg_play, ["gsis_id", "drive_id", "play_id"])
+    put("agg_play", _judged(counters, "agg_play", no_play).drop("_found"))
+
+    # One aggregate finds exact repeats; it runs where the join has already brought a play's rows together.
+    credits = with_play(tables.play_player.repartition("gsis_id", "play_id"), ["gsis_id", "play_id"])
+    copies = credits.groupBy(*credits.columns).agg(F.count(F.lit(1)).alias("_copies")).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    put("play_player", _judged(copies, "play_player", no_play, (F.col("_copy") > 1, "repeat")).drop(
+        "_found", "_copies", "_copy"))
+    return stored, reduce(DataFrame.unionByName, quarantined)
 
 
 LOAD_ORDER = ("game", "play", "agg_play", "play_player", "player", "team")
@@ -237,8 +217,7 @@ def load_play_by_play(store: Store, source_dir: str) -> DataFrame:
     tables = PlayTables(**{
         n: spark.read.schema(schemas.SCHEMAS[n]).parquet(table_path(source_dir, n)) for n in LOAD_ORDER
     })
-    accepted, quarantined = split_delivery(tables)
-    stored = {name: store.write(name, accepted[name], WEEK if name in PARTITIONED else ()) for name in LOAD_ORDER}
+    stored, quarantined = store_delivery(store, tables)
     held = store.write("quarantine", quarantined, ("table_name",))
 
     def rows_of(parts: Mapping[str, DataFrame], count: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from gridstats.plans import maintenance
-from gridstats.sources.store import MOST_TASK_BYTES, TASK_SIZE, small_tasks
+from gridstats.sources.store import MOST_TASK_BYTES, TASK_SIZE, Store, small_tasks
 from playdata import credit, frame
 
 
@@ -25,3 +25,13 @@ def test_small_tasks_hold_only_while_active_and_keep_smaller_settings(spark):
             assert spark.conf.get(TASK_SIZE) == "8m"
     finally:
         spark.conf.unset(TASK_SIZE)
+
+
+def test_one_write_separates_the_rows_left_out(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    rows = spark.createDataFrame([(1, 7, "ok"), (2, 7, "bad")], "id int, week int, reason string")
+    kept, others = store.write_split("numbers", rows, ["week"], by="reason", keep="ok")
+    assert [tuple(r) for r in kept.collect()] == [(1, 7)]
+    assert [(r.id, r.reason) for r in others.collect()] == [(2, "bad")]
+    none, _ = store.write_split("numbers", rows.where("reason = 'bad'"), by="reason", keep="ok")
+    assert none.count() == 0
