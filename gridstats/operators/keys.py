@@ -11,10 +11,17 @@ once, on the same two keys, and the three-way join runs in one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PLAY_KEY = ("gsis_id", "play_id")
+ROWS_PER_TASK = 300_000
+
+
+def by_play(rows: DataFrame) -> DataFrame:
+    """``rows`` shuffled by play into tasks of about ``ROWS_PER_TASK`` rows at most, so that none grows with the table."""
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(usual, -(-rows.count() // ROWS_PER_TASK)), *PLAY_KEY)
 
 
 def residual_equal(left: Column, right: Column) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridstats.operators.keys import by_play
 from gridstats.sources.store import write_partitioned
 from gridstats.sources.tables import PlayTables
 
@@ -108,7 +109,7 @@ def counter_consistency(tables: PlayTables) -> DataFrame:
     the per-play sums and the join to ``agg_play`` all reuse that partitioning.
     """
     pp, agg_play = tables.require("play_player", "agg_play")
-    keyed = pp.repartition("gsis_id", "play_id")
+    keyed = by_play(pp)
     sums = keyed.dropDuplicates().groupBy("gsis_id", "play_id").agg(
         *[F.sum(c).alias(f"_sum_{c}") for c in CHECKED_COUNTERS]
     )

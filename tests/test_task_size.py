@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from gridstats.operators import keys
 from gridstats.plans import maintenance
 from gridstats.sources.store import MOST_TASK_BYTES, TASK_SIZE, Store, small_tasks
 from playdata import credit, frame
@@ -27,6 +28,12 @@ def test_small_tasks_hold_only_while_active_and_keep_smaller_settings(spark):
         spark.conf.unset(TASK_SIZE)
 
 
+def test_tasks_by_play_grow_in_number(spark, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 2)
+    rows = frame(spark, "play_player", [credit("g1", n, "p1") for n in range(50)])
+    assert keys.by_play(rows).rdd.getNumPartitions() == 25
+
+
 def test_one_write_separates_the_rows_left_out(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     rows = spark.createDataFrame([(1, 7, "ok"), (2, 7, "bad")], "id int, week int, reason string")
