@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridstats.operators.keys import by_play
+from gridstats.operators.keys import by_play, residual_equal
 from gridstats.sources.store import write_partitioned
 from gridstats.sources.tables import PlayTables
 
@@ -182,23 +182,26 @@ def key_violations(tables: PlayTables) -> DataFrame:
     """Offending rows of every key rule: (rule, table_name, row as JSON).
 
     Repeats are the rows beyond the first per key; dangling rows are found
-    with anti joins against the partner's distinct keys. Rows with a NULL key have no partner, so they count as dangling.
+    with anti joins. Rows with a NULL key have no partner, so they count as dangling.
+    Plays and player plays are shuffled once, by play, for all rules that compare whole plays.
     """
     game, play, agg_play, pp, player = tables.require("game", "play", "agg_play", "play_player", "player")
 
-    def dangling(df: DataFrame, partner: DataFrame, keys: list[str]) -> DataFrame:
-        present = partner.select(*keys)
-        for k in keys:
-            present = present.where(F.col(k).isNotNull())
-        return df.join(present.distinct(), keys, "left_anti")
+    plays, counters, credits = (rows.repartition("gsis_id", "play_id") for rows in (play, agg_play, pp))
+
+    def dangling(df: DataFrame, partner: DataFrame, keys: list[str], also: tuple[str, ...] = ()) -> DataFrame:
+        """Rows of ``df`` without a partner; columns ``also`` must be equal too, but do not decide the shuffle."""
+        present = partner.select(*(F.col(k).alias(f"_{k}") for k in (*keys, *also))).dropna()
+        same = [F.col(k) == F.col(f"_{k}") for k in keys] + [residual_equal(F.col(k), F.col(f"_{k}")) for k in also]
+        return df.join(present, same, "left_anti")
 
     parts = [
-        _as_violation(_copies_beyond_first(play, ["gsis_id", "play_id"]), "play_key_repeat", "play"),
-        _as_violation(_copies_beyond_first(agg_play, ["gsis_id", "drive_id", "play_id"]), "agg_key_repeat",
+        _as_violation(_copies_beyond_first(plays, ["gsis_id", "play_id"]), "play_key_repeat", "play"),
+        _as_violation(_copies_beyond_first(counters, ["gsis_id", "drive_id", "play_id"]), "agg_key_repeat",
                       "agg_play"),
-        _as_violation(_exact_copies_beyond_first(pp), "player_play_exact_repeat", "play_player"),
-        _as_violation(dangling(pp, play, ["gsis_id", "play_id"]), "player_play_no_play", "play_player"),
-        _as_violation(dangling(play, agg_play, ["gsis_id", "drive_id", "play_id"]), "play_no_agg", "play"),
+        _as_violation(_exact_copies_beyond_first(credits), "player_play_exact_repeat", "play_player"),
+        _as_violation(dangling(credits, play, ["gsis_id", "play_id"]), "player_play_no_play", "play_player"),
+        _as_violation(dangling(plays, agg_play, ["gsis_id", "play_id"], ("drive_id",)), "play_no_agg", "play"),
         _as_violation(dangling(play, game, ["gsis_id"]), "play_no_game", "play"),
         _as_violation(dangling(pp, player, ["player_id"]), "player_play_no_player", "play_player"),
     ]
