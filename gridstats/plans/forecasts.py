@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridstats.functions.ratios import ratio
+from gridstats.operators.keys import ROWS_PER_TASK
 from gridstats.plans.context import season_condition
 from gridstats.plans.players import offense_rows
 from gridstats.plans.usage import DEFAULT_FANTASY_WEIGHTS, fantasy_points
@@ -24,6 +25,7 @@ from gridstats.sources.tables import PlayTables
 
 POSITIONS = ("RB", "WR")
 SEASON = ["year", "season_type"]
+LARGE_SHEET = 10_000_000
 
 
 def points_per_game(tables: PlayTables, *, year: int | None = None,
@@ -46,21 +48,37 @@ def _before(weekly: DataFrame, keys: list[str], games: DataFrame) -> DataFrame:
         *keys, *SEASON, F.col("game_week").alias("week")).agg(*(F.sum(m).alias(m) for m in measures))
 
 
-def matchup_sheet(tables: PlayTables, *, year: int = 0, week: int = 0) -> DataFrame:
+def _sides(game: DataFrame, year: int) -> DataFrame:
+    """Each game once for either club, with the other as ``opponent``."""
+    return game.where(season_condition(year or None, None)).select(
+        "gsis_id", F.col("season_year").alias("year"), "season_type", "week", F.explode(F.array(
+            F.struct(F.col("home_team").alias("team"), F.col("away_team").alias("opponent")),
+            F.struct(F.col("away_team").alias("team"), F.col("home_team").alias("opponent")))).alias("side")
+    ).select("gsis_id", *SEASON, "week", "side.*")
+
+
+def sheet_tasks(tables: PlayTables, *, year: int = 0, week: int = 0) -> int:
+    """How many tasks a matchup sheet above ``LARGE_SHEET`` rows needs; 0 for a smaller one, which Spark places itself."""
+    game, player = tables.require("game", "player")
+    sides = _sides(game, year).where(season_condition(None, None, week)).groupBy("team").agg(F.count("*").alias("sides"))
+    people = player.where(F.col("position").isin(*POSITIONS)).groupBy("team").agg(F.count("*").alias("people"))
+    rows = sides.join(people, "team").agg(F.sum(F.col("sides") * F.col("people"))).first()[0] or 0
+    return -(-rows // ROWS_PER_TASK) if rows > LARGE_SHEET else 0
+
+
+def matchup_sheet(tables: PlayTables, *, year: int = 0, week: int = 0, tasks: int = 0) -> DataFrame:
     """Each back's and receiver's form before a game beside what the opponent has allowed to that position.
 
     Games need not have been played. ``year`` and ``week`` of 0 mean all.
+    With ``tasks``, at least so many build the sheet, each all of some clubs' weeks.
     """
     game, player, play = tables.require("game", "player", "play")
-    sides = game.where(season_condition(year or None, None)).select(
-        "gsis_id", F.col("season_year").alias("year"), "season_type", "week", F.explode(F.array(
-            F.struct(F.col("home_team").alias("team"), F.col("away_team").alias("opponent")),
-            F.struct(F.col("away_team").alias("team"), F.col("home_team").alias("opponent")))).alias("side")
-    ).select("gsis_id", *SEASON, "week", "side.*")
+    sides = _sides(game, year)
     people = player.where(F.col("position").isin(*POSITIONS)).select("player_id", "full_name", "position", "team", "status")
-    sheet = sides.where(season_condition(None, None, week)).join(people, "team")
+    listed = sides.where(season_condition(None, None, week))
 
-    points = points_per_game(tables, year=year or None)
+    # Read twice below; only the sums per game are kept, so the play tables are joined once.
+    points = points_per_game(tables, year=year or None).checkpoint()
     form = points.groupBy("player_id", *SEASON, "week").agg(
         F.count_distinct("gsis_id").alias("games"), F.sum("points").alias("points"))
     by_side = points.groupBy("gsis_id", F.col("team").alias("scored_by")).pivot("position", list(POSITIONS)).agg(F.sum("points"))
@@ -71,8 +89,17 @@ def matchup_sheet(tables: PlayTables, *, year: int = 0, week: int = 0) -> DataFr
     allowed = against.groupBy("opponent", *SEASON, "week").agg(
         F.count_distinct("gsis_id").alias("opp_games"), *(F.sum(p).alias(p) for p in POSITIONS))
 
-    joined = sheet.join(_before(form, ["player_id"], sheet), ["player_id", *SEASON, "week"], "left").join(
-        _before(allowed, ["opponent"], sheet), ["opponent", *SEASON, "week"], "left")
+    # Every game of a club meets every player of it, so both sides are complete before they meet. A struct of
+    # NULLs equals another, which keeps games without a season or week.
+    slot = F.struct(*SEASON, "week").alias("slot")
+    squads = listed.select("team", *SEASON, "week").distinct().join(people, "team")
+    squads = squads.join(_before(form, ["player_id"], squads), ["player_id", *SEASON, "week"], "left").select(
+        "team", slot, "player_id", "full_name", "position", "status", "games", "points")
+    opposed = listed.join(_before(allowed, ["opponent"], listed), ["opponent", *SEASON, "week"], "left").select(
+        "team", slot, "gsis_id", *SEASON, "week", "opponent", "opp_games", *POSITIONS)
+    if tasks:
+        opposed, squads = (rows.repartition(tasks, "team", "slot") for rows in (opposed, squads.hint("merge")))
+    joined = opposed.join(squads, ["team", "slot"])
     conceded = F.coalesce(*(F.when(F.col("position") == p, F.col(p)) for p in POSITIONS), F.lit(0.0))
     return joined.select(
         "gsis_id", "year", "season_type", "week", "player_id", "full_name", "position", "team", "opponent", "status",
@@ -80,9 +107,12 @@ def matchup_sheet(tables: PlayTables, *, year: int = 0, week: int = 0) -> DataFr
         F.coalesce("opp_games", F.lit(0)).alias("opp_games"), ratio(conceded, "opp_games").alias("opp_allowed_per_game"))
 
 
-def store_matchup_sheet(sheet: DataFrame, path: str, *, year: int = 0, week: int = 0) -> DataFrame:
-    """Replace the sheet's weeks in the table at ``path``; return them as stored."""
-    write_partitioned(sheet, path, (*SEASON, "week"), dynamic=True)
+def store_matchup_sheet(sheet: DataFrame, path: str, *, year: int = 0, week: int = 0, tasks: int = 0) -> DataFrame:
+    """Replace the sheet's weeks in the table at ``path``; return them as stored.
+
+    A sheet built by ``tasks`` is written where it is, with at most one file for each club and week.
+    """
+    write_partitioned(sheet, path, (*SEASON, "week"), dynamic=True, gathered=tasks > 0)
     stored = sheet.sparkSession.read.schema(sheet.schema).parquet(path)
     return stored.where(season_condition(year or None, None, week, year_col="year")).select(*sheet.columns)
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from gridstats.operators import keys
-from gridstats.plans import maintenance
+from gridstats.plans import forecasts, maintenance
 from gridstats.sources.store import MOST_TASK_BYTES, TASK_SIZE, Store, small_tasks
-from playdata import credit, frame
+from gridstats.sources.tables import PlayTables
+from playdata import credit, frame, game, person, play
 
 
 def test_repeats_are_not_collected_before_copies_meet(spark):
@@ -42,3 +43,15 @@ def test_one_write_separates_the_rows_left_out(spark, tmp_path):
     assert [(r.id, r.reason) for r in others.collect()] == [(2, "bad")]
     none, _ = store.write_split("numbers", rows.where("reason = 'bad'"), by="reason", keep="ok")
     assert none.count() == 0
+
+
+def test_a_large_matchup_sheet_is_not_shuffled_once_built(spark, monkeypatch):
+    rows = {"game": [game("g1"), game("g2", week=2)], "play": [play("g1", 1)], "player": [person("p1", "Ann Able")] * 2,
+            "play_player": [credit("g1", 1, "p1", rushing_yds=30)], "agg_play": [{"gsis_id": "g1", "drive_id": 1, "play_id": 1}]}
+    tables = PlayTables(**{name: frame(spark, name, given) for name, given in rows.items()})
+    assert forecasts.sheet_tasks(tables) == 0
+    monkeypatch.setattr(forecasts, "LARGE_SHEET", 0)
+    large = forecasts.matchup_sheet(tables, tasks=forecasts.sheet_tasks(tables))
+    assert "Exchange" not in large._jdf.queryExecution().executedPlan().toString().split("Join", 1)[0]
+    small = forecasts.matchup_sheet(tables)
+    assert large.count() == 4 and sorted(map(str, large.collect())) == sorted(map(str, small.collect()))
