@@ -14,8 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridstats.sources.schemas import WEEK_PARTITION
+
 PLAY_KEY = ("gsis_id", "play_id")
 ROWS_PER_TASK = 300_000
+WEEK_PART = "_week_part"
+TASKS_PER_PART = 100
 
 
 def by_play(rows: DataFrame) -> DataFrame:
@@ -24,6 +28,18 @@ def by_play(rows: DataFrame) -> DataFrame:
     return rows.repartition(max(usual, -(-rows.count() // ROWS_PER_TASK)), *PLAY_KEY)
 
 
+def by_week(rows: DataFrame) -> DataFrame:
+    """``rows`` shuffled so that few tasks hold rows of a week and one task holds all rows of a game.
+
+    Tasks get about ``ROWS_PER_TASK`` rows. So that no week outgrows them, its
+    games are dealt into more parts as the table grows; the part is added as
+    column ``WEEK_PART``.
+    """
+    tasks = 1 + rows.count() // ROWS_PER_TASK
+    part = F.pmod(F.xxhash64("gsis_id"), F.lit(1 + tasks // TASKS_PER_PART))
+    return rows.withColumn(WEEK_PART, part).repartition(tasks, *WEEK_PARTITION, WEEK_PART)
+
+
 def residual_equal(left: Column, right: Column) -> Column:
     """``left = right`` (NULL never equal) kept out of the join keys.
 

@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridstats.operators.keys import WEEK_PART, by_week
 from gridstats.plans import players as player_plans
 from gridstats.plans import roster
 from gridstats.plans import teams as team_plans
@@ -117,18 +118,22 @@ def code_rename_summary(tables: PlayTables, mapping: Mapping[str, str]) -> DataF
     return out
 
 
-def rename_team_codes(store: Store, tables: PlayTables, mapping: Mapping[str, str]) -> None:
-    """Write ``game``, ``play`` and ``play_player`` with legacy codes replaced.
+RENAMED = ("game", "play", "play_player")
+
+
+def rename_team_codes(store: Store, tables: PlayTables, mapping: Mapping[str, str],
+                      names: Iterable[str] = RENAMED) -> None:
+    """Write ``game``, ``play`` and ``play_player``, or those in ``names``, with legacy codes replaced.
 
     Tables that the store lacks come from ``tables``, partitioned by week like
-    every stored fact table. Renaming an already renamed store changes no
-    further rows.
+    every stored fact table. Stored ones lie by week and stay so without a
+    shuffle. Renaming an already renamed store changes no further rows.
     """
-    targets = {"game": ("home_team", "away_team"), "play": ("pos_team",), "play_player": ("team",)}
-    for name, columns in targets.items():
+    for name in names:
         stored = store.table(name)
         rows = with_weeks(getattr(tables, name), tables.game) if stored is None else stored
-        store.write(name, renamed_codes(rows, columns, mapping), WEEK)
+        columns = [column for table, column in CODE_COLUMNS if table == name]
+        store.write(name, renamed_codes(rows, columns, mapping), WEEK, gathered=stored is not None)
 
 
 # Load with quarantine --------------------------------------------------------
@@ -327,17 +332,26 @@ def materialize_weekly_tables(tables: PlayTables, store_dir: str) -> DataFrame:
 def dedupe_player_plays(play_player: DataFrame) -> DataFrame:
     """One row per distinct ``play_player`` row (all columns compared, NULL equal to NULL).
 
-    Copies meet by their play first: few rows have one, so a task that reads
-    the table would only fill its memory with the rows it has seen.
+    Copies meet first, by their play or, where rows carry it, by their week:
+    few rows have one, so a task that reads the table would only fill its
+    memory with the rows it has seen.
     """
-    return play_player.repartition("gsis_id", "play_id").dropDuplicates()
+    if not set(WEEK) <= set(play_player.columns):
+        return play_player.repartition("gsis_id", "play_id").dropDuplicates()
+    return by_week(play_player).dropDuplicates().drop(WEEK_PART)
 
 
-def store_deduped_player_plays(store: Store, play_player: DataFrame, game: DataFrame) -> DataFrame:
-    """Remove repeats from the stored ``play_player``, or store the given one without them."""
+def store_deduped_player_plays(store: Store, play_player: DataFrame, game: DataFrame,
+                               mapping: Mapping[str, str] | None = None) -> DataFrame:
+    """Remove repeats from the stored ``play_player``, or store the given one without them.
+
+    With ``mapping``, legacy club codes are replaced first, in the same write.
+    """
     stored = store.table("play_player")
     rows = with_weeks(play_player, game) if stored is None else stored
-    return store.write("play_player", dedupe_player_plays(rows), WEEK).select(*play_player.columns)
+    if mapping:
+        rows = renamed_codes(rows, ["team"], mapping)
+    return store.write("play_player", dedupe_player_plays(rows), WEEK, gathered=True).select(*play_player.columns)
 
 
 # The whole store at once --------------------------------------------------------------
@@ -349,9 +363,10 @@ def update_store(store: Store, source_dir: str, changes: PlayTables, mapping: Ma
     store is committed, so a stopped update leaves the last version whole.
     """
     load_play_by_play(store, source_dir)
-    rename_team_codes(store, PlayTables(), mapping)
+    # Player plays can only turn out equal once their codes are, so one write does both.
+    rename_team_codes(store, PlayTables(), mapping, ("game", "play"))
     plays = store.table("play")
-    player_plays = store_deduped_player_plays(store, store.table("play_player"), store.table("game"))
+    player_plays = store_deduped_player_plays(store, store.table("play_player"), store.table("game"), mapping)
     games = roster.store_game_state(store, store.table("game"), changes.game_feed)
     roster.store_roster_changes(store, store.table("player"), changes.roster_change)
 

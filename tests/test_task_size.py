@@ -55,3 +55,12 @@ def test_a_large_matchup_sheet_is_not_shuffled_once_built(spark, monkeypatch):
     assert "Exchange" not in large._jdf.queryExecution().executedPlan().toString().split("Join", 1)[0]
     small = forecasts.matchup_sheet(tables)
     assert large.count() == 4 and sorted(map(str, large.collect())) == sorted(map(str, small.collect()))
+
+
+def test_codes_and_repeats_are_mended_in_one_shuffle_and_write(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    rows = frame(spark, "play_player", [credit("g1", 1, "p1", team=team) for team in ("OLD", "NEW", "NEW")])
+    stored = maintenance.store_deduped_player_plays(store, rows, frame(spark, "game", [game("g1")]), {"OLD": "NEW"})
+    assert [r.team for r in stored.collect()] == ["NEW"]
+    again = maintenance.dedupe_player_plays(store.table("play_player"))
+    assert again._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
