@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridstats.operators.keys import WEEK_PART, by_week
@@ -183,8 +183,9 @@ def store_delivery(store: Store, tables: PlayTables) -> tuple[dict[str, DataFram
     stored, quarantined = {}, []
     found = F.lit(True).alias("_found")
 
-    def put(name: str, judged: DataFrame) -> None:
-        stored[name], held = store.write_split(name, judged, WEEK if name in PARTITIONED else (), by="reason", keep=ACCEPTED)
+    def put(name: str, judged: DataFrame, gathered: bool = False) -> None:
+        stored[name], held = store.write_split(name, judged, WEEK if name in PARTITIONED else (), by="reason", keep=ACCEPTED,
+                                               gathered=gathered)
         quarantined.append(held.select(F.lit(name).alias("table_name"), "reason",
                                        F.to_json(F.struct(*getattr(tables, name).columns)).alias("row")))
 
@@ -194,19 +195,26 @@ def store_delivery(store: Store, tables: PlayTables) -> tuple[dict[str, DataFram
     plays = tables.play.join(stored["game"].select("gsis_id", *WEEK, found), "gsis_id", "left")
     put("play", _judged(plays, "play", (F.col("_found").isNull(), "no_game")).drop("_found"))
 
+    weeks = stored["game"].select("gsis_id", *WEEK).dropDuplicates(["gsis_id"])
+
     def with_play(rows: DataFrame, keys: list[str]) -> DataFrame:
-        return rows.join(stored["play"].select(*keys, *WEEK, found).dropDuplicates(keys), keys, "left")
+        """``rows`` by week, with ``_found`` where a stored play has their ``keys``; one shuffle for that and the write."""
+        plays = stored["play"].select(*keys, found)
+        both = rows.withColumn("_row", F.lit(True)).unionByName(plays, allowMissingColumns=True)
+        same_play = Window.partitionBy(*WEEK, WEEK_PART, *keys)
+        placed = by_week(both.join(weeks, "gsis_id", "left"))
+        return placed.withColumn("_found", F.max("_found").over(same_play)).where("_row").drop("_row")
 
     no_play = (F.col("_found").isNull(), "no_play")
     counters = with_play(tables.agg_play, ["gsis_id", "drive_id", "play_id"])
-    put("agg_play", _judged(counters, "agg_play", no_play).drop("_found"))
+    put("agg_play", _judged(counters, "agg_play", no_play).drop("_found", WEEK_PART), gathered=True)
 
-    # One aggregate finds exact repeats; it runs where the join has already brought a play's rows together.
-    credits = with_play(tables.play_player.repartition("gsis_id", "play_id"), ["gsis_id", "play_id"])
+    # One aggregate finds exact repeats; it runs where a week's rows have already been brought together.
+    credits = with_play(tables.play_player, ["gsis_id", "play_id"])
     copies = credits.groupBy(*credits.columns).agg(F.count(F.lit(1)).alias("_copies")).withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
     put("play_player", _judged(copies, "play_player", no_play, (F.col("_copy") > 1, "repeat")).drop(
-        "_found", "_copies", "_copy"))
+        "_found", "_copies", "_copy", WEEK_PART), gathered=True)
     return stored, reduce(DataFrame.unionByName, quarantined)
 
 

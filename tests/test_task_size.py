@@ -64,3 +64,25 @@ def test_codes_and_repeats_are_mended_in_one_shuffle_and_write(spark, tmp_path):
     assert [r.team for r in stored.collect()] == ["NEW"]
     again = maintenance.dedupe_player_plays(store.table("play_player"))
     assert again._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_a_load_judges_rows_in_the_week_where_they_are_written(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 2)
+    plans = {}
+
+    class Watched(Store):
+        def write_split(self, name, rows, *args, **options):
+            if options.get("gathered"):
+                plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+            return super().write_split(name, rows, *args, **options)
+
+    rows = {"game": [game("g1")], "play": [play("g1", 1)], "player": [], "team": [],
+            "agg_play": [{"gsis_id": "g1", "drive_id": 1, "play_id": n} for n in (1, 2)],
+            "play_player": [credit("g1", n, "p1") for n in (1, 1, 2)] + [credit("g9", 1, "p1")]}
+    tables = PlayTables(**{name: frame(spark, name, given) for name, given in rows.items()})
+    stored, held = maintenance.store_delivery(Watched(spark, str(tmp_path)), tables)
+    assert stored["agg_play"].count() == stored["play_player"].count() == 1
+    assert sorted((r.table_name, r.reason) for r in held.collect()) == [
+        ("agg_play", "no_play"), ("play_player", "no_play"), ("play_player", "no_play"), ("play_player", "repeat")]
+    for name in ("agg_play", "play_player"):
+        assert keys.WEEK_PART in plans[name].split("Exchange", 1)[1].splitlines()[0]
