@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from gridstats.operators import keys
-from gridstats.plans import forecasts, maintenance
+from gridstats.plans import forecasts, maintenance, reports
+from gridstats.sources import store as stores
 from gridstats.sources.store import MOST_TASK_BYTES, TASK_SIZE, Store, small_tasks
-from gridstats.sources.tables import PlayTables
+from gridstats.sources.tables import PlayTables, read_tables
 from playdata import credit, frame, game, person, play
 
 
@@ -29,6 +30,29 @@ def test_small_tasks_hold_only_while_active_and_keep_smaller_settings(spark):
         spark.conf.unset(TASK_SIZE)
 
 
+def test_plays_of_other_positions_are_dropped_before_the_shuffle(spark, monkeypatch, tmp_path):
+    """Made-up credits of two backs, a receiver, an unknown player and none; the archive ranks backs only."""
+    people = [person("p1", "Ann Able"), person("p2", "Bo Best", "WR"), person("p3", None), person(None, "Cy Cole")]
+    credits = [credit("g1", 1, who, rushing_att=1, rushing_yds=3) for who in ("p1", "p1", "p2", "p3", "p9", None)]
+    rows = {"game": [game("g1")], "play": [play("g1", 1)], "agg_play": [{"gsis_id": "g1", "drive_id": 1, "play_id": 1}],
+            "play_player": credits, "player": people, "team": [{"team_id": "AAA"}]}
+    for name, given in rows.items():
+        frame(spark, name, given).write.parquet(f"{tmp_path}/{name}.parquet")
+    tables = read_tables(spark, str(tmp_path))
+    usual = reports.weekly_reports(tables)
+    plan = usual._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(stores, "LEAST_FILTERED", "0")
+    before = spark.conf.get(stores.FILTERED_SIZE)
+    with stores.early_filters(spark):
+        early = reports.weekly_reports(tables)
+        filtered = early._jdf.queryExecution().optimizedPlan().toString()
+        found = sorted(map(str, early.collect()))
+    assert spark.conf.get(stores.FILTERED_SIZE) == before
+    assert "xxhash64(player_id" not in plan and "xxhash64(player_id" in filtered.split("bloom_filter_agg")[0]
+    assert found == sorted(map(str, usual.collect()))
+    assert {r.name for r in usual.collect() if r.name} == {"Ann Able"}
+
+
 def test_tasks_by_play_grow_in_number(spark, monkeypatch):
     monkeypatch.setattr(keys, "ROWS_PER_TASK", 2)
     rows = frame(spark, "play_player", [credit("g1", n, "p1") for n in range(50)])
