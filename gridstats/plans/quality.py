validate_play_keys: read and shuffle each table once for all its rules

Symptom: validate_play_keys read plays and player plays several times and shuffled both whole tables twice.
Evidence: Over 0.12 GB it read 21.3 million rows for 7.1 million in the tables, and shuffled 680 MB; every rule scanned its table anew.
Fix: Partners are marked by left joins instead of one anti join for each rule, so a row is held against all rules of its table in one pass; of partner tables only the keys are read again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1170 -> 1009 s, shuffle 7.66 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 1.24 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5097 -> 4383 s, shuffle 45.96 -> 27.54 GB, spill 0.00 -> 0.00 GB, read 20.31 -> 7.45 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 805 -> 520 MB; with hot keys, at 1 GB of input CPU 998 -> 956 s, shuffle 7.87 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 1.24 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -9,7 +9,9 @@ over the full tables: partner keys are reduced to distinct key sets first
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridstats.operators.keys import by_play, residual_equal
@@ -152,63 +154,68 @@ KEY_RULES = (
 )
 
 
-def _as_violation(df: DataFrame, rule: str, table_name: str) -> DataFrame:
-    return df.select(
-        F.lit(rule).alias("rule"), F.lit(table_name).alias("table_name"), F.to_json(F.struct(*df.columns)).alias("row")
-    )
+def _as_violation(df: DataFrame, rules: dict[str, Column], table_name: str, columns: list[str]) -> DataFrame:
+    """A row for each of ``rules`` whose condition a row of ``df`` meets, with its ``columns`` as JSON."""
+    broken = F.array_compact(F.array(*(F.when(condition, F.lit(rule)) for rule, condition in rules.items())))
+    return df.withColumn("rule", F.explode(broken)).select(
+        "rule", F.lit(table_name).alias("table_name"), F.to_json(F.struct(*columns)).alias("row"))
 
 
-def _copies_beyond_first(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows after the first of each ``keys`` group (first by the row's own JSON text)."""
-    # Only rows whose key repeats are ordered and, later, turned into JSON.
-    copies = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    df = df.withColumn("_copies", copies).where(F.col("_copies") > 1).drop("_copies")
-    ranked = df.withColumn("_row", F.to_json(F.struct(*df.columns))).withColumn(
-        "_n", F.row_number().over(Window.partitionBy(*keys).orderBy("_row"))
-    )
-    return ranked.where(F.col("_n") > 1).drop("_row", "_n")
+def _with_copies(df: DataFrame, keys: list[str]) -> DataFrame:
+    """``df`` with the number of rows that share each row's ``keys``."""
+    return df.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
 
 
-def _exact_copies_beyond_first(df: DataFrame) -> DataFrame:
-    """Every copy of an identical row after the first, from one aggregate over all columns."""
-    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    extra = counted.where(F.col("_copies") > 1).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(2), F.col("_copies").cast("int")))
-    )
-    return extra.select(*df.columns)
+def _copies_beyond_first(counted: DataFrame, keys: list[str], columns: list[str], also: Column) -> DataFrame:
+    """Rows of repeated ``keys``, numbered ``_n`` by the JSON text of their ``columns``, and rows that meet ``also``."""
+    # Only these rows are ordered and turned into JSON.
+    suspects = counted.where((F.col("_copies") > 1) | also).withColumn("_row", F.to_json(F.struct(*columns)))
+    return suspects.withColumn("_n", F.row_number().over(Window.partitionBy(*keys).orderBy("_row")))
+
+
+def _exact_copies_numbered(df: DataFrame, keys: list[str]) -> DataFrame:
+    """``df`` with the copies of an identical row numbered ``_n``; it is sorted by ``keys`` first."""
+    row = [*keys, *(c for c in df.columns if c not in keys)]
+    return df.withColumn("_n", F.row_number().over(Window.partitionBy(*row).orderBy(*keys)))
 
 
 def key_violations(tables: PlayTables) -> DataFrame:
     """Offending rows of every key rule: (rule, table_name, row as JSON).
 
-    Repeats are the rows beyond the first per key; dangling rows are found
-    with anti joins. Rows with a NULL key have no partner, so they count as dangling.
-    Plays and player plays are shuffled once, by play, for all rules that compare whole plays.
+    Repeats are the rows beyond the first per key. Rows with a NULL key have
+    no partner, so they count as dangling. Each table is read and shuffled
+    once, by play, and its rows are held against all of its rules together;
+    of partner tables only the keys are read.
     """
     game, play, agg_play, pp, player = tables.require("game", "play", "agg_play", "play_player", "player")
+    play_key = ["gsis_id", "play_id"]
+    repeat = F.col("_n") > 1
+    no_game, no_agg, no_play, no_player = (F.col(c).isNull() for c in ("_game", "_agg", "_play", "_player"))
 
-    plays, counters, credits = (rows.repartition("gsis_id", "play_id") for rows in (play, agg_play, pp))
-
-    def dangling(df: DataFrame, partner: DataFrame, keys: list[str], also: tuple[str, ...] = ()) -> DataFrame:
-        """Rows of ``df`` without a partner; columns ``also`` must be equal too, but do not decide the shuffle."""
-        present = partner.select(*(F.col(k).alias(f"_{k}") for k in (*keys, *also))).dropna()
+    def marked(df: DataFrame, partner: DataFrame, keys: list[str], flag: str, also: tuple[str, ...] = ()) -> DataFrame:
+        """``df`` with ``flag`` where it has a partner; columns ``also`` must be equal too, but do not decide the shuffle."""
+        present = _present(partner, [*keys, *also], flag).withColumnsRenamed({k: f"_{k}" for k in (*keys, *also)})
         same = [F.col(k) == F.col(f"_{k}") for k in keys] + [residual_equal(F.col(k), F.col(f"_{k}")) for k in also]
-        return df.join(present, same, "left_anti")
-
-    parts = [
-        _as_violation(_copies_beyond_first(plays, ["gsis_id", "play_id"]), "play_key_repeat", "play"),
-        _as_violation(_copies_beyond_first(counters, ["gsis_id", "drive_id", "play_id"]), "agg_key_repeat",
-                      "agg_play"),
-        _as_violation(_exact_copies_beyond_first(credits), "player_play_exact_repeat", "play_player"),
-        _as_violation(dangling(credits, play, ["gsis_id", "play_id"]), "player_play_no_play", "play_player"),
-        _as_violation(dangling(plays, agg_play, ["gsis_id", "play_id"], ("drive_id",)), "play_no_agg", "play"),
-        _as_violation(dangling(play, game, ["gsis_id"]), "play_no_game", "play"),
-        _as_violation(dangling(pp, player, ["player_id"]), "player_play_no_player", "play_player"),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        return df.join(present, same, "left").drop(*(f"_{k}" for k in (*keys, *also)))
+
+    plays = _with_copies(marked(play, game, ["gsis_id"], "_game").repartition(*play_key), play_key)
+    plays = marked(plays, agg_play.repartition(*play_key), play_key, "_agg", ("drive_id",))
+    plays = _copies_beyond_first(plays, play_key, play.columns, no_agg | no_game)
+
+    counter_key = [*play_key, "drive_id"]
+    counters = _with_copies(agg_play.repartition(*play_key), counter_key)
+    counters = _copies_beyond_first(counters, counter_key, agg_play.columns, F.lit(False))
+
+    credits = _exact_copies_numbered(marked(pp, player, ["player_id"], "_player").repartition(*play_key), play_key)
+    credits = marked(credits, play.repartition(*play_key), play_key, "_play")
+
+    return reduce(DataFrame.unionByName, (
+        _as_violation(plays, {"play_key_repeat": repeat, "play_no_agg": no_agg, "play_no_game": no_game}, "play",
+                      play.columns),
+        _as_violation(counters, {"agg_key_repeat": repeat}, "agg_play", agg_play.columns),
+        _as_violation(credits, {"player_play_exact_repeat": repeat, "player_play_no_play": no_play,
+                                "player_play_no_player": no_player}, "play_player", pp.columns),
+    ))
 
 
 def count_violations(violations: DataFrame) -> DataFrame:

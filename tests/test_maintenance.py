@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from gridstats import jobs
 from gridstats.plans import maintenance, quality
 from gridstats.sources.tables import read_store, read_tables
+from playdata import credit, frame, game, person, play
 
 
 def _store():
@@ -115,6 +117,30 @@ def test_key_validation_quarantines_exactly_the_counted_rows(spark, odd_dir):
     assert all(h.table_name == counts[h.rule].table_name for h in held.select("rule", "table_name").distinct().collect())
 
 
+def test_key_rules_on_odd_rows_with_one_scan_of_each_table(spark, tmp_path):
+    """Made-up rows with repeated and missing keys; a row can break several rules."""
+    rows = {
+        "game": [game("g1"), game("g1"), game(None)],
+        "play": [play("g1", 1, description="a"), play("g1", 1, description="b"), play("g1", 2), play("g2", 1),
+                 play(None, 3), play(None, 3), play("g1", None)],
+        "agg_play": [{"gsis_id": g, "drive_id": d, "play_id": 1} for g, d in (("g1", 1), ("g1", 1), ("g1", 2), (None, 1))],
+        "play_player": [credit("g1", 1, "p1")] * 3 + [credit("g1", 1, "p1", rushing_yds=5), credit("g1", 9, "p1"),
+                                                      credit(None, 3, "p9"), credit(None, 3, "p9"), credit("g1", 2, None)],
+        "player": [person("p1", "Ann Able"), person("p1", "Ann Able"), person(None, "Bo Best")],
+    }
+    for name, given in rows.items():
+        frame(spark, name, given).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = quality.key_violations(read_tables(spark, str(tmp_path), tuple(rows)))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet [^\n]*,description#", plan)) == 1
+    held = [(r.rule, r.table_name) for r in found.collect()]
+    assert {rule: held.count((rule, table)) for rule, table in quality.KEY_RULES} == {
+        "play_key_repeat": 2, "agg_key_repeat": 1, "player_play_exact_repeat": 3, "player_play_no_play": 3,
+        "play_no_agg": 5, "play_no_game": 3, "player_play_no_player": 3}
+    # Of two plays with one key, the one with the later text is the repeat.
+    assert found.where("rule = 'play_key_repeat' AND row LIKE '%\"description\":\"b\"%'").count() == 1
+
+
 def test_game_state_merge_is_stored_and_a_second_merge_changes_nothing(spark, odd_dir):
     store = _store()
     first = sorted(jobs.upsert_game_state(spark, odd_dir, store_dir=store).collect())
